@@ -42,8 +42,11 @@ def select_parameters(df: DataFrame, parameters: Sequence[str] = TARGET_PARAMETE
     return df.where(F.col("parameter").isin(list(parameters)))
 
 
-def type_readings(df: DataFrame, strict: bool = False) -> DataFrame:
-    """Normalise ids, parse time and value, and drop rows lacking any of them."""
+def type_readings(df: DataFrame, strict: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+    """Normalise ids, parse time and value, and drop rows lacking any of them.
+
+    ``carry`` names extra columns passed through unchanged.
+    """
     parsed_time = parse_reading_time("date_time")
     if strict:
         value = parse_strict_value("value", parsed_time.isNotNull())
@@ -55,6 +58,7 @@ def type_readings(df: DataFrame, strict: bool = False) -> DataFrame:
         normalize_text("parameter").alias("parameter"),
         parsed_time.alias("date_time"),
         value.alias("value"),
+        *carry,
     )
     return typed.where(
         F.col("date_time").isNotNull()
