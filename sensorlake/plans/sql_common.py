@@ -50,3 +50,43 @@ clean AS (
   SELECT * FROM typed
   WHERE date_time IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) AND parameter IS NOT NULL
 )"""
+
+
+def response_reason_sql(status: str = "status", body: str = "body") -> str:
+    """Failure reason of a logged response; NULL when usable."""
+    return (
+        f"CASE WHEN {status} IS NULL THEN 'timeout' WHEN {status} <> 200 THEN 'http_error' "
+        f"WHEN {body} IS NULL OR NOT json_valid({body}) THEN 'malformed' "
+        f"WHEN json_type({body}) <> 'OBJECT' OR json_type({body}, '$.items') IS DISTINCT FROM 'ARRAY' THEN 'no_items' END"
+    )
+
+
+def catalog_items_cte() -> str:
+    """CTE ``catalog_items``: one row per item of each usable catalog response."""
+    return f"""
+usable_catalogs AS (SELECT * FROM measure_responses WHERE ({response_reason_sql()}) IS NULL),
+catalog_pos AS (
+  SELECT *, unnest(generate_series(0, CAST(json_array_length(body, '$.items') AS BIGINT) - 1)) AS item_pos
+  FROM usable_catalogs
+),
+catalog_items AS (
+  SELECT request_id, requested_at, station_id, CAST(item_pos AS INTEGER) AS item_pos,
+         json_extract(body, '$.items[' || item_pos || ']') ->> '@id' AS measure_id,
+         json_extract(body, '$.items[' || item_pos || ']') ->> 'parameter' AS parameter,
+         json_extract(body, '$.items[' || item_pos || ']') ->> 'unitName' AS unit_name,
+         json_extract(body, '$.items[' || item_pos || '].station') ->> 'label' AS station_name
+  FROM catalog_pos
+)"""
+
+
+def latest_catalog_cte() -> str:
+    """CTE ``latest_catalog`` (needs ``catalog_items_cte``): each station's newest usable catalog."""
+    return """
+newest_catalog AS (
+  SELECT upper(station_id) AS station_key, request_id FROM usable_catalogs
+  QUALIFY row_number() OVER (PARTITION BY upper(station_id) ORDER BY requested_at DESC, request_id DESC) = 1
+),
+latest_catalog AS (
+  SELECT n.station_key AS station_id, c.item_pos, c.request_id, c.measure_id, c.parameter, c.unit_name, c.station_name
+  FROM newest_catalog n JOIN catalog_items c USING (request_id)
+)"""
