@@ -11,6 +11,7 @@ from sensorlake.functions import format_stored_time, normalize_text, utc_date
 from sensorlake.operators import TARGET_PARAMETERS, clean_readings, type_readings
 from sensorlake.operators.dedup import keep_last_arrival
 from sensorlake.plans.common import broadcast_if_small, lenient_clean, seeded_warehouse
+from sensorlake.plans.sql_common import clean_rows_cte, lenient_value_sql, normalized_sql, parsed_time_sql
 from sensorlake.sources import read_landed_readings
 from sensorlake.sources.landed import read_measurement_facts, read_station_dim, read_station_updates
 from sensorlake.warehouse import Warehouse, insert_new_facts, load_star_schema
@@ -267,3 +268,125 @@ def dimension_case_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.size("spellings") >= 2)
     )
+
+
+# --- reference SQL ------------------------------------------------------------------
+
+_TARGETS = "parameter IN ('DISSOLVED OXYGEN', 'CONDUCTIVITY')"
+_TOP10 = "QUALIFY row_number() OVER (PARTITION BY station_id, parameter ORDER BY date_time DESC, ingest_seq) <= 10"
+
+
+def _inserted_sql(existing: str | None, leading: str = "") -> str:
+    """CTEs turning ``offered`` into ``inserted`` (first write wins, dense ids)."""
+    lead = f"{leading}, " if leading else ""
+    not_stored = (
+        f"""WHERE NOT EXISTS (SELECT 1 FROM {existing} m WHERE m.station_id IS NOT DISTINCT FROM f.station_id
+             AND m.parameter IS NOT DISTINCT FROM f.parameter AND m.date_time IS NOT DISTINCT FROM f.stored)"""
+        if existing
+        else ""
+    )
+    start = f"(SELECT coalesce(max(id), 0) FROM {existing})" if existing else "0"
+    return f"""
+keyed AS (SELECT *, strftime(date_time, '%Y-%m-%d %H:%M:%S') AS stored FROM offered),
+firsts AS (
+  SELECT * FROM keyed
+  QUALIFY row_number() OVER (PARTITION BY station_id, parameter, stored ORDER BY {lead}date_time DESC, ingest_seq) = 1
+),
+new_rows AS (SELECT * FROM firsts f {not_stored}),
+inserted AS (
+  SELECT {start} + row_number() OVER (ORDER BY {lead}station_id, parameter, date_time DESC, ingest_seq) AS id,
+         station_id, parameter, stored AS date_time, value
+  FROM new_rows
+)"""
+
+
+def _flagship_offered() -> str:
+    return f"{clean_rows_cte(_TARGETS)}, offered AS (SELECT * FROM clean {_TOP10})"
+
+
+def _lenient_offered(cut: bool = True) -> str:
+    return f"{clean_rows_cte()}, offered AS (SELECT * FROM clean {_TOP10 if cut else ''})"
+
+
+INSERT_NEW_FACTS_SQL = f"WITH {_flagship_offered()}, {_inserted_sql('measurement_facts')} SELECT * FROM inserted"
+ASSIGN_FACT_IDS_SQL = f"WITH {_flagship_offered()}, {_inserted_sql(None)} SELECT * FROM inserted"
+LOAD_STAR_SCHEMA_SQL = (
+    f"WITH {_lenient_offered()}, {_inserted_sql('measurement_facts')} "
+    "SELECT * FROM measurement_facts UNION ALL SELECT * FROM inserted"
+)
+BACKFILL_ALL_CLEAN_READINGS_SQL = f"WITH {_lenient_offered(cut=False)}, {_inserted_sql(None)} SELECT * FROM inserted"
+INCREMENTAL_LOAD_NEW_READINGS_SQL = f"""
+WITH {clean_rows_cte()},
+marks AS (SELECT station_id, parameter, max(date_time) AS watermark FROM measurement_facts GROUP BY ALL),
+offered AS (
+  SELECT c.* FROM clean c LEFT JOIN marks m USING (station_id, parameter)
+  WHERE m.watermark IS NULL OR strftime(c.date_time, '%Y-%m-%d %H:%M:%S') > m.watermark
+),
+{_inserted_sql('measurement_facts')}
+SELECT * FROM inserted
+"""
+LOAD_ROW_COUNTS_SQL = f"""
+WITH {_lenient_offered()}, {_inserted_sql('measurement_facts')},
+o AS (SELECT station_id, count(*) AS offered FROM offered GROUP BY 1),
+i AS (SELECT station_id, count(*) AS inserted FROM inserted GROUP BY 1)
+SELECT o.station_id, o.offered, coalesce(i.inserted, 0) AS inserted, o.offered - coalesce(i.inserted, 0) AS ignored
+FROM o LEFT JOIN i USING (station_id)
+"""
+REPLAY_DAILY_LOADS_SQL = f"""
+WITH landed AS (SELECT *, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS day FROM readings_landed),
+dedup AS (
+  SELECT * FROM landed
+  QUALIFY row_number() OVER (PARTITION BY day, station_id, parameter, date_time ORDER BY ingest_seq DESC) = 1
+),
+typed AS (
+  SELECT ingest_seq, day, {normalized_sql('station_id')} AS station_id, {normalized_sql('parameter')} AS parameter,
+         {parsed_time_sql('date_time')} AS date_time, {lenient_value_sql('value')} AS value
+  FROM dedup
+),
+offered AS (
+  SELECT * FROM typed
+  WHERE date_time IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) AND parameter IS NOT NULL
+),
+{_inserted_sql('measurement_facts', leading='day')}
+SELECT * FROM measurement_facts UNION ALL SELECT * FROM inserted
+"""
+UPSERT_STATION_DIMENSION_SQL = f"""
+WITH latest AS (
+  SELECT {normalized_sql('station_id')} AS station_id, arg_max_null(station_name, change_seq) AS station_name
+  FROM station_updates GROUP BY 1
+)
+SELECT * FROM station_dim WHERE station_id NOT IN (SELECT station_id FROM latest)
+UNION ALL SELECT * FROM latest
+"""
+INIT_STAR_SCHEMA_SQL = """
+SELECT 'stations' AS table_name, count(*) AS rows FROM station_dim
+UNION ALL SELECT 'measurements', count(*) FROM measurement_facts
+"""
+SCAN_FACT_TABLE_SQL = "SELECT * FROM measurement_facts"
+PREVIEW_FACTS_SQL = "SELECT * FROM measurement_facts ORDER BY id LIMIT 5"
+FACT_STATION_LOOKUP_SQL = """
+SELECT f.id, f.station_id, d.station_name, d.station_id IS NULL AS orphan
+FROM measurement_facts f LEFT JOIN station_dim d ON d.station_id = f.station_id
+"""
+FACTS_BY_MONTH_SQL = """
+SELECT station_id, parameter, substr(date_time, 1, 7) AS month, count(*) AS facts,
+       min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
+FROM measurement_facts GROUP BY 1, 2, 3
+"""
+IGNORED_CORRECTIONS_SQL = f"""
+WITH {clean_rows_cte()}
+SELECT f.id, c.ingest_seq, f.station_id, f.parameter, f.date_time, f.value AS stored_value, c.value AS landed_value
+FROM measurement_facts f JOIN clean c
+  ON c.station_id = f.station_id AND c.parameter = f.parameter
+ AND strftime(c.date_time, '%Y-%m-%d %H:%M:%S') = f.date_time
+WHERE f.value IS DISTINCT FROM c.value
+"""
+DIMENSION_CASE_CONFLICTS_SQL = """
+WITH ids AS (
+  SELECT station_id, 1 AS d, 0 AS f FROM station_dim
+  UNION ALL SELECT station_id, 0, 1 FROM measurement_facts
+)
+SELECT lower(station_id) AS station_key, list_sort(list(DISTINCT station_id)) AS spellings,
+       sum(d) AS dim_rows, sum(f) AS fact_rows
+FROM ids GROUP BY 1 HAVING count(DISTINCT station_id) >= 2
+"""
