@@ -290,28 +290,33 @@ def fetch_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_raw(read_measure_responses(spark, data_dir), read_reading_responses(spark, data_dir))
 
 
-FETCH_RAW_READINGS_SQL = f"""
-WITH {catalog_items_cte()}, {latest_catalog_cte()},
-usable AS (SELECT * FROM reading_responses WHERE ({response_reason_sql()}) IS NULL),
-newest AS (
-  SELECT * FROM usable
+def fetch_raw_cte() -> str:
+    """CTE ``raw``: the live-path raw rows (``ingest_seq, station_id, parameter, date_time, value``)."""
+    return f"""{catalog_items_cte()}, {latest_catalog_cte()},
+usable_readings AS (SELECT * FROM reading_responses WHERE ({response_reason_sql()}) IS NULL),
+newest_readings AS (
+  SELECT * FROM usable_readings
   QUALIFY row_number() OVER (PARTITION BY measure_id ORDER BY requested_at DESC, request_id DESC) = 1
 ),
-pos AS (
+reading_pos AS (
   SELECT *, unnest(generate_series(0, least(CAST(json_array_length(body, '$.items') AS BIGINT), 10) - 1)) AS reading_pos
-  FROM newest
+  FROM newest_readings
 ),
-rows AS (
+raw_unnumbered AS (
   SELECT c.station_id, c.item_pos, p.reading_pos, c.parameter,
          json_extract(p.body, '$.items[' || p.reading_pos || ']') ->> 'dateTime' AS date_time,
          TRY_CAST(json_extract(p.body, '$.items[' || p.reading_pos || ']') ->> 'value' AS DOUBLE) AS value
-  FROM latest_catalog c JOIN pos p ON p.measure_id = c.measure_id
+  FROM latest_catalog c JOIN reading_pos p ON p.measure_id = c.measure_id
   WHERE c.parameter IN ('DISSOLVED OXYGEN', 'CONDUCTIVITY')
-)
-SELECT row_number() OVER (ORDER BY station_id, item_pos, reading_pos) AS ingest_seq,
-       station_id, parameter, date_time, value
-FROM rows
-"""
+),
+raw AS (
+  SELECT row_number() OVER (ORDER BY station_id, item_pos, reading_pos) AS ingest_seq,
+         station_id, parameter, date_time, value
+  FROM raw_unnumbered
+)"""
+
+
+FETCH_RAW_READINGS_SQL = f"WITH {fetch_raw_cte()} SELECT * FROM raw"
 
 
 # --- failures, health, retries and requests ---------------------------------------------

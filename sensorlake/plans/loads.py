@@ -276,7 +276,7 @@ _TARGETS = "parameter IN ('DISSOLVED OXYGEN', 'CONDUCTIVITY')"
 _TOP10 = "QUALIFY row_number() OVER (PARTITION BY station_id, parameter ORDER BY date_time DESC, ingest_seq) <= 10"
 
 
-def _inserted_sql(existing: str | None, leading: str = "") -> str:
+def inserted_rows_sql(existing: str | None, leading: str = "") -> str:
     """CTEs turning ``offered`` into ``inserted`` (first write wins, dense ids)."""
     lead = f"{leading}, " if leading else ""
     not_stored = (
@@ -308,13 +308,13 @@ def _lenient_offered(cut: bool = True) -> str:
     return f"{clean_rows_cte()}, offered AS (SELECT * FROM clean {_TOP10 if cut else ''})"
 
 
-INSERT_NEW_FACTS_SQL = f"WITH {_flagship_offered()}, {_inserted_sql('measurement_facts')} SELECT * FROM inserted"
-ASSIGN_FACT_IDS_SQL = f"WITH {_flagship_offered()}, {_inserted_sql(None)} SELECT * FROM inserted"
+INSERT_NEW_FACTS_SQL = f"WITH {_flagship_offered()}, {inserted_rows_sql('measurement_facts')} SELECT * FROM inserted"
+ASSIGN_FACT_IDS_SQL = f"WITH {_flagship_offered()}, {inserted_rows_sql(None)} SELECT * FROM inserted"
 LOAD_STAR_SCHEMA_SQL = (
-    f"WITH {_lenient_offered()}, {_inserted_sql('measurement_facts')} "
+    f"WITH {_lenient_offered()}, {inserted_rows_sql('measurement_facts')} "
     "SELECT * FROM measurement_facts UNION ALL SELECT * FROM inserted"
 )
-BACKFILL_ALL_CLEAN_READINGS_SQL = f"WITH {_lenient_offered(cut=False)}, {_inserted_sql(None)} SELECT * FROM inserted"
+BACKFILL_ALL_CLEAN_READINGS_SQL = f"WITH {_lenient_offered(cut=False)}, {inserted_rows_sql(None)} SELECT * FROM inserted"
 INCREMENTAL_LOAD_NEW_READINGS_SQL = f"""
 WITH {clean_rows_cte()},
 marks AS (SELECT station_id, parameter, max(date_time) AS watermark FROM measurement_facts GROUP BY ALL),
@@ -322,11 +322,11 @@ offered AS (
   SELECT c.* FROM clean c LEFT JOIN marks m USING (station_id, parameter)
   WHERE m.watermark IS NULL OR strftime(c.date_time, '%Y-%m-%d %H:%M:%S') > m.watermark
 ),
-{_inserted_sql('measurement_facts')}
+{inserted_rows_sql('measurement_facts')}
 SELECT * FROM inserted
 """
 LOAD_ROW_COUNTS_SQL = f"""
-WITH {_lenient_offered()}, {_inserted_sql('measurement_facts')},
+WITH {_lenient_offered()}, {inserted_rows_sql('measurement_facts')},
 o AS (SELECT station_id, count(*) AS offered FROM offered GROUP BY 1),
 i AS (SELECT station_id, count(*) AS inserted FROM inserted GROUP BY 1)
 SELECT o.station_id, o.offered, coalesce(i.inserted, 0) AS inserted, o.offered - coalesce(i.inserted, 0) AS ignored
@@ -347,7 +347,7 @@ offered AS (
   SELECT * FROM typed
   WHERE date_time IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) AND parameter IS NOT NULL
 ),
-{_inserted_sql('measurement_facts', leading='day')}
+{inserted_rows_sql('measurement_facts', leading='day')}
 SELECT * FROM measurement_facts UNION ALL SELECT * FROM inserted
 """
 UPSERT_STATION_DIMENSION_SQL = f"""

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from sensorlake.config import new_run_dir
 from sensorlake.functions import normalize_text
 from sensorlake.operators import TARGET_PARAMETERS
-from sensorlake.plans.catalog import fetch_raw, latest_catalog
+from sensorlake.plans.catalog import fetch_raw, fetch_raw_cte, latest_catalog
+from sensorlake.plans.loads import inserted_rows_sql
+from sensorlake.plans.sql_common import normalized_sql, parsed_time_sql
 from sensorlake.plans.common import seeded_warehouse
 from sensorlake.plans.transform import run_transform
 from sensorlake.sources import read_measure_responses, read_reading_responses
@@ -101,3 +103,39 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of each stage of the whole run."""
     _, report = _run(spark, data_dir)
     return spark.createDataFrame(report.as_rows(), "stage string, rows bigint")
+
+
+
+
+def _run_sql_ctes() -> str:
+    return f"""{fetch_raw_cte()},
+raw_last AS (
+  SELECT * FROM raw
+  QUALIFY row_number() OVER (PARTITION BY station_id, parameter, date_time ORDER BY ingest_seq DESC) = 1
+),
+typed AS (
+  SELECT ingest_seq, {normalized_sql('station_id')} AS station_id, {normalized_sql('parameter')} AS parameter,
+         {parsed_time_sql('date_time')} AS date_time, value
+  FROM raw_last
+),
+offered AS (
+  SELECT * FROM typed
+  WHERE date_time IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) AND parameter IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id, parameter ORDER BY date_time DESC, ingest_seq) <= 10
+),
+{inserted_rows_sql('measurement_facts')}"""
+
+
+RUN_STATION_ETL_SQL = f"WITH {_run_sql_ctes()} SELECT * FROM measurement_facts UNION ALL SELECT * FROM inserted"
+
+STAGE_ROW_COUNTS_SQL = f"""
+WITH {_run_sql_ctes()}
+SELECT 'measures_found' AS stage, (SELECT count(*) FROM latest_catalog) AS rows
+UNION ALL SELECT 'measures_selected',
+  (SELECT count(*) FROM latest_catalog WHERE parameter IN ('DISSOLVED OXYGEN', 'CONDUCTIVITY'))
+UNION ALL SELECT 'raw_rows', (SELECT count(*) FROM raw)
+UNION ALL SELECT 'clean_rows', (SELECT count(*) FROM offered)
+UNION ALL SELECT 'facts_offered', (SELECT count(*) FROM offered)
+UNION ALL SELECT 'facts_inserted', (SELECT count(*) FROM inserted)
+UNION ALL SELECT 'stations_written', (SELECT count(DISTINCT {normalized_sql('station_id')}) FROM raw)
+"""

@@ -27,7 +27,14 @@ from sensorlake.operators import (
 )
 from sensorlake.operators.series import previous_in_series, trailing_stats
 from sensorlake.plans.common import broadcast_if_small, finite, lenient_clean
-from sensorlake.plans.sql_common import clean_rows_cte, lenient_value_sql, normalized_sql, parsed_time_sql
+from sensorlake.plans.sql_common import (
+    DECIMAL_PATTERN,
+    clean_rows_cte,
+    lenient_value_sql,
+    normalized_sql,
+    parsed_time_sql,
+    trimmed_sql,
+)
 from sensorlake.sources import read_landed_readings
 from sensorlake.sources.landed import read_parameter_rules, read_station_updates
 
@@ -353,6 +360,15 @@ def normalize_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.select(*cols)
 
 
+NORMALIZE_TEXT_COLUMNS_SQL = f"""
+SELECT ingest_seq, {normalized_sql('file_name')} AS file_name, {normalized_sql('station_id')} AS station_id,
+       {normalized_sql('measure_id')} AS measure_id, {normalized_sql('parameter')} AS parameter,
+       {normalized_sql('unit_name')} AS unit_name, {normalized_sql('date_time')} AS date_time, value,
+       {normalized_sql('quality')} AS quality, landed_at
+FROM readings_landed
+"""
+
+
 def parse_reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct landed time text with its parsed wall-clock timestamp."""
     texts = read_landed_readings(spark, data_dir).select("date_time").distinct()
@@ -374,6 +390,17 @@ def cast_reading_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CAST_READING_VALUES_SQL = f"""
+SELECT value,
+       CASE WHEN regexp_matches({trimmed_sql('value')}, '{DECIMAL_PATTERN}') THEN TRY_CAST({trimmed_sql('value')} AS DOUBLE)
+            WHEN lower({trimmed_sql('value')}) IN ('nan', 'infinity', '-infinity') THEN CAST(lower({trimmed_sql('value')}) AS DOUBLE)
+       END AS number,
+       regexp_matches({trimmed_sql('value')}, '{DECIMAL_PATTERN}')
+         OR lower({trimmed_sql('value')}) IN ('nan', 'infinity', '-infinity') AS valid
+FROM (SELECT DISTINCT value FROM readings_landed WHERE value IS NOT NULL)
+"""
+
+
 def format_reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct parseable time text with its stored form ``YYYY-MM-DD HH:MM:SS``."""
     texts = read_landed_readings(spark, data_dir).select("date_time").distinct()
@@ -413,6 +440,17 @@ def profile_landed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return one.select(F.explode(F.array(*per_column)).alias("c")).select("c.*")
 
 
+PROFILE_LANDED_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, count(*) AS rows, "
+    f"count({c}) AS non_null, count(DISTINCT {c}) AS distinct_values FROM readings_landed"
+    for i, (c, t) in enumerate(
+        [("ingest_seq", "bigint"), ("file_name", "string"), ("station_id", "string"), ("measure_id", "string"),
+         ("parameter", "string"), ("unit_name", "string"), ("date_time", "string"), ("value", "string"),
+         ("quality", "string"), ("landed_at", "timestamp")]
+    )
+)
+
+
 def scan_landed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: rows, distinct and extreme sequence numbers, landing span, stations."""
     landed = read_landed_readings(spark, data_dir)
@@ -479,6 +517,18 @@ def number_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+NUMBER_CLEAN_ROWS_SQL = f"""
+WITH {clean_rows_cte("parameter IN ('DISSOLVED OXYGEN', 'CONDUCTIVITY')")},
+top AS (
+  SELECT * FROM clean
+  QUALIFY row_number() OVER (PARTITION BY station_id, parameter ORDER BY date_time DESC, ingest_seq) <= 10
+)
+SELECT row_number() OVER (ORDER BY station_id, parameter, date_time DESC, ingest_seq) - 1 AS row_pos,
+       ingest_seq, station_id, parameter, strftime(date_time, '%Y-%m-%d %H:%M:%S') AS date_time, value
+FROM top
+"""
+
+
 def sort_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship rows sorted by parameter, newest first, stably; the order as ``sort_pos``."""
     order = [F.col("parameter").asc_nulls_last(), F.col("date_time").desc(), F.col("ingest_seq").asc()]
@@ -488,6 +538,18 @@ def sort_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SORT_READINGS_SQL = f"""
+WITH {clean_rows_cte("parameter IN ('DISSOLVED OXYGEN', 'CONDUCTIVITY')")},
+top AS (
+  SELECT * FROM clean
+  QUALIFY row_number() OVER (PARTITION BY station_id, parameter ORDER BY date_time DESC, ingest_seq) <= 10
+)
+SELECT row_number() OVER (ORDER BY parameter NULLS LAST, date_time DESC, ingest_seq) - 1 AS sort_pos,
+       ingest_seq, station_id, parameter, strftime(date_time, '%Y-%m-%d %H:%M:%S') AS date_time, value
+FROM top
+"""
+
+
 def second_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows that share a stored key because stored times keep whole seconds."""
     clean = lenient_clean(spark, data_dir, None).withColumn("stored", format_stored_time("date_time"))
@@ -558,3 +620,14 @@ def empty_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("clean_rows", F.lit(0)).cast("long").alias("clean_rows"),
         (raw_rows > 0).alias("writes"),
     )
+
+
+EMPTY_INPUT_GUARD_SQL = f"""
+WITH {clean_rows_cte()},
+stations AS (SELECT DISTINCT upper(trim(station_id)) AS station_id FROM station_updates),
+raw AS (SELECT upper(trim(station_id)) AS station_id, count(*) AS raw_rows FROM readings_landed GROUP BY 1),
+cl AS (SELECT station_id AS clean_id, count(*) AS clean_rows FROM clean GROUP BY 1)
+SELECT s.station_id, coalesce(r.raw_rows, 0) AS raw_rows, coalesce(c.clean_rows, 0) AS clean_rows,
+       coalesce(r.raw_rows, 0) > 0 AS writes
+FROM stations s LEFT JOIN raw r USING (station_id) LEFT JOIN cl c ON c.clean_id = lower(s.station_id)
+"""
