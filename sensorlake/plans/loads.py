@@ -390,3 +390,26 @@ SELECT lower(station_id) AS station_key, list_sort(list(DISTINCT station_id)) AS
        sum(d) AS dim_rows, sum(f) AS fact_rows
 FROM ids GROUP BY 1 HAVING count(DISTINCT station_id) >= 2
 """
+
+
+def station_register_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of each register station: the change with the highest change_seq wins."""
+    updates = read_station_updates(spark, data_dir)
+    latest = F.max_by(
+        F.struct("station_name", "river_name", "latitude", "longitude", "status", "updated_at"), "change_seq"
+    )
+    return (
+        updates.groupBy(F.upper(F.trim("station_id")).alias("station_id"))
+        .agg(latest.alias("s"), F.count(F.lit(1)).alias("changes"))
+        .select("station_id", "s.*", "changes")
+    )
+
+
+STATION_REGISTER_CURRENT_SQL = """
+SELECT upper(trim(station_id)) AS station_id,
+       arg_max_null(station_name, change_seq) AS station_name, arg_max_null(river_name, change_seq) AS river_name,
+       arg_max_null(latitude, change_seq) AS latitude, arg_max_null(longitude, change_seq) AS longitude,
+       arg_max_null(status, change_seq) AS status, arg_max_null(updated_at, change_seq) AS updated_at,
+       count(*) AS changes
+FROM station_updates GROUP BY 1
+"""

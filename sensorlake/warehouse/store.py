@@ -21,8 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import schemas
-
-MARKER = "_COMMITTED"
+from sensorlake.warehouse.fs import Folders
 
 
 class Warehouse:
@@ -31,27 +30,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    # -- file system helpers -------------------------------------------------
-    def _exists(self, path: str) -> bool:
-        return bool(self._fs.exists(self._Path(path)))
-
-    def _children(self, path: str) -> list[str]:
-        p = self._Path(path)
-        if not self._fs.exists(p):
-            return []
-        return sorted(
-            s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory() and not s.getPath().getName().startswith(("_", "."))
-        )
-
-    def _mark(self, path: str) -> None:
-        self._fs.create(self._Path(f"{path}/{MARKER}"), True).close()
-
-    def _committed(self, path: str) -> bool:
-        return self._exists(f"{path}/{MARKER}")
+        self.folders = Folders(spark, self.root)
 
     @property
     def stations_dir(self) -> str:
@@ -63,7 +42,7 @@ class Warehouse:
 
     # -- creation ------------------------------------------------------------
     def exists(self) -> bool:
-        return bool(self._station_versions()) and self._exists(self.measurements_dir)
+        return bool(self._station_versions()) and self.folders.exists(self.measurements_dir)
 
     def init(self) -> bool:
         """Create both tables empty when absent; existing tables are left untouched.
@@ -74,21 +53,25 @@ class Warehouse:
         if not self._station_versions():
             self._write_station_version(self.spark.createDataFrame([], schemas.STATIONS))
             created = True
-        if not self._exists(self.measurements_dir):
-            self._fs.mkdirs(self._Path(self.measurements_dir))
+        if not self.folders.exists(self.measurements_dir):
+            self.folders.mkdirs(self.measurements_dir)
             created = True
         return created
 
     # -- dimension -----------------------------------------------------------
     def _station_versions(self) -> list[str]:
-        return [v for v in self._children(self.stations_dir) if v.startswith("v") and self._committed(f"{self.stations_dir}/{v}")]
+        return [
+            v
+            for v in self.folders.children(self.stations_dir)
+            if v.startswith("v") and self.folders.committed(f"{self.stations_dir}/{v}")
+        ]
 
     def _write_station_version(self, df: DataFrame) -> str:
-        versions = self._children(self.stations_dir)
-        number = 1 + max((int(v[1:]) for v in versions if v[1:].isdigit()), default=0)
+        versions = self.folders.children(self.stations_dir)
+        number = 1 + max((_number(v) for v in versions), default=0)
         path = f"{self.stations_dir}/v{number:09d}"
         df.select(*schemas.STATIONS.fieldNames()).write.mode("errorifexists").parquet(path)
-        self._mark(path)
+        self.folders.mark(path)
         return path
 
     def read_stations(self) -> DataFrame:
@@ -104,33 +87,44 @@ class Warehouse:
     # -- facts ---------------------------------------------------------------
     def _batch_paths(self) -> list[str]:
         paths = []
-        for b in self._children(self.measurements_dir):
+        for b in self.folders.children(self.measurements_dir):
             base = f"{self.measurements_dir}/{b}"
-            if self._committed(base):
+            if self.folders.committed(base):
                 paths.append(base)
-            for sub in self._children(base):
-                if self._committed(f"{base}/{sub}"):
+            for sub in self.folders.children(base):
+                if self.folders.committed(f"{base}/{sub}"):
                     paths.append(f"{base}/{sub}")
         return paths
 
+    def has_batch(self, tag: str) -> bool:
+        """True when a committed batch was written with ``tag``."""
+        return any(p.rstrip("/").split("/")[-1].endswith(f"-{tag}") for p in self._batch_paths())
+
     def read_facts(self) -> DataFrame:
         paths = self._batch_paths()
         if not paths:
             return self.spark.createDataFrame([], schemas.MEASUREMENTS)
         return self.spark.read.schema(schemas.MEASUREMENTS).parquet(*paths)
 
-    def new_batch_path(self) -> str:
-        batches = self._children(self.measurements_dir)
-        number = 1 + max((int(b[1:]) for b in batches if b[1:].isdigit()), default=0)
-        return f"{self.measurements_dir}/b{number:09d}"
-
-    def write_batch(self, df: DataFrame, commit: bool = True, partition_by: str | None = None) -> str:
+    def new_batch_path(self, tag: str | None = None) -> str:
+        batches = self.folders.children(self.measurements_dir)
+        number = 1 + max((_number(b) for b in batches), default=0)
+        return f"{self.measurements_dir}/b{number:09d}" + (f"-{tag}" if tag else "")
+
+    def write_batch(
+        self,
+        df: DataFrame,
+        commit: bool = True,
+        partition_by: str | None = None,
+        tag: str | None = None,
+    ) -> str:
         """Write fact rows as a new batch; visible once committed.
 
         With ``partition_by`` the batch holds one sub-folder per value, each
-        committed on its own, in ascending value order.
+        committed on its own, in ascending value order.  ``tag`` names the
+        batch so a retried writer can tell it is already committed.
         """
-        path = self.new_batch_path()
+        path = self.new_batch_path(tag)
         out = df.select(*schemas.MEASUREMENTS.fieldNames(), *([partition_by] if partition_by else []))
         writer = out.write.mode("errorifexists")
         if partition_by:
@@ -138,17 +132,22 @@ class Warehouse:
         writer.parquet(path)
         if commit:
             if partition_by:
-                for sub in self._children(path):
-                    self._mark(f"{path}/{sub}")
+                for sub in self.folders.children(path):
+                    self.folders.mark(f"{path}/{sub}")
             else:
-                self._mark(path)
+                self.folders.mark(path)
         return path
 
     def commit_batch(self, path: str) -> None:
-        self._mark(path)
+        self.folders.mark(path)
 
     def seed(self, stations: DataFrame, facts: DataFrame) -> None:
         """Fill a fresh warehouse with existing tables (one dimension version, one batch)."""
         self.init()
         self.replace_stations(stations)
         self.write_batch(facts)
+
+
+def _number(name: str) -> int:
+    digits = name[1:].split("-")[0]
+    return int(digits) if digits.isdigit() else 0
