@@ -22,14 +22,20 @@ def _col(col: Column | str) -> Column:
 
 
 def parse_reading_time(col: Column | str) -> Column:
-    """Text -> TIMESTAMP_NTZ (wall clock), NULL when the text is not accepted."""
+    """Text -> TIMESTAMP_NTZ (wall clock), NULL when the text is not accepted.
+
+    One regular-expression test checks the layout; the offset is then cut
+    off by position (the layout is known) and the wall clock cast, which
+    rejects impossible dates such as 30 February.
+    """
     c = _col(col)
-    wall = F.concat(
-        F.regexp_extract(c, READING_TIME_PATTERN, 1),
-        F.lit(" "),
-        F.regexp_extract(c, READING_TIME_PATTERN, 2),
+    n = F.length(c)
+    offset_len = (
+        F.when(F.substring(c, -1, 1).isin("Z", "z"), F.lit(1))
+        .when(F.substring(c, -6, 1).isin("+", "-"), F.lit(6))
+        .otherwise(F.lit(0))
     )
-    # try_cast rejects impossible dates such as 30 February.
+    wall = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, F.lit(12), n - 11 - offset_len))
     return F.when(c.rlike(READING_TIME_PATTERN), wall.try_cast("timestamp_ntz"))
 
 

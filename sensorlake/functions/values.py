@@ -12,41 +12,58 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
+# Characters a decimal number may contain.  Text made only of these is a
+# decimal exactly when Java's double parser accepts it (no suffix, hex,
+# Infinity or NaN forms can be spelled with them).
+DECIMAL_CHARS = "0123456789+-.eE"
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def _trimmed(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
+
+
+def _only_decimal_chars(t: Column) -> Column:
+    return (F.length(t) > 0) & (F.translate(t, DECIMAL_CHARS, "") == "")
+
 
+def _decimal(t: Column) -> Column:
+    """The number of trimmed text that is a decimal, else NULL."""
+    return F.when(_only_decimal_chars(t), t.try_cast("double"))
 
-def _special(t: Column) -> Column:
-    low = F.lower(t)
-    return (
-        F.when(low == "infinity", F.lit(float("inf")))
-        .when(low == "-infinity", F.lit(float("-inf")))
-        .when(low == "nan", F.lit(float("nan")))
-    )
+
+def parse_decimal(col: Column | str) -> Column:
+    """Text -> double when, trimmed, it is a decimal number; NULL otherwise (no NaN or Infinity)."""
+    return _decimal(_trimmed(col))
 
 
 def parse_number_text(col: Column | str) -> Column:
-    """Text -> double for decimals, NaN and +-Infinity; NULL for anything else."""
+    """Text -> double for decimals, NaN and +-Infinity; NULL for anything else.
+
+    Spark's cast reads ``infinity``, ``-infinity`` and ``nan`` in any case, so
+    one cast serves both forms once the text is known to be one of them.
+    """
     t = _trimmed(col)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")).otherwise(_special(t))
+    special = F.lower(t).isin("infinity", "-infinity", "nan")
+    return F.when(_only_decimal_chars(t) | special, t.try_cast("double"))
 
 
 def is_strict_number(col: Column | str) -> Column:
     """True when the text is a decimal, NaN or +-Infinity (any case)."""
-    t = _trimmed(col)
-    return t.rlike(DECIMAL_PATTERN) | F.lower(t).isin("nan", "infinity", "-infinity")
+    return F.coalesce(parse_number_text(col).isNotNull(), F.lit(False))
 
 
 def is_lenient_number(col: Column | str) -> Column:
     """True when the text is a decimal or +-Infinity; NaN and junk are missing."""
-    t = _trimmed(col)
-    return F.coalesce(t.rlike(DECIMAL_PATTERN) | F.lower(t).isin("infinity", "-infinity"), F.lit(False))
+    v = parse_number_text(col)
+    return F.coalesce(v.isNotNull() & ~F.isnan(v), F.lit(False))
 
 
 def parse_lenient_value(col: Column | str) -> Column:
     """Text -> double; anything that is not a decimal or +-Infinity is NULL."""
-    return F.when(is_lenient_number(col), parse_number_text(col))
+    v = parse_number_text(col)
+    return F.when(~F.isnan(v), v)
 
 
 def parse_strict_value(col: Column | str, has_time: Column) -> Column:
@@ -55,8 +72,9 @@ def parse_strict_value(col: Column | str, has_time: Column) -> Column:
     NULL text gives NULL.  NaN parses (it is dropped later as missing).
     """
     c = F.col(col) if isinstance(col, str) else col
-    bad = c.isNotNull() & ~is_strict_number(c) & has_time
+    v = parse_number_text(c)
+    bad = c.isNotNull() & v.isNull() & has_time
     return F.when(
         bad,
         F.raise_error(F.concat(F.lit("value is not a number: "), c)).cast("double"),
-    ).otherwise(parse_number_text(c))
+    ).otherwise(v)
