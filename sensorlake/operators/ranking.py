@@ -36,35 +36,50 @@ def dense_positions(
     start: int = 0,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: the row's position ``start, start+1, ...`` in ``order``.
+    """Add ``name``: the row's position ``start, start+1, ...`` in ``order``."""
+    return dense_positions_counted(df, order, name, start, num_partitions)[0]
+
+
+def dense_positions_counted(
+    df: DataFrame,
+    order: Sequence[Column],
+    name: str = "pos",
+    start: int = 0,
+    num_partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """:func:`dense_positions`, also returning the number of rows.
 
     ``order`` must be a total order.  Instead of a window without partitions
     (which sends every row through one task), the rows are range-partitioned
     and sorted on ``order``; each row's position is its partition's offset
-    (a running total over per-partition counts, one small row per partition)
-    plus its index within the partition.  The sorted, tagged rows are
-    checkpointed so a lost executor cannot renumber them.
+    (a running total of the per-partition counts, one small number per
+    partition collected to the driver) plus its index within the partition.
+    The sorted, tagged rows are checkpointed first, so a lost executor
+    cannot renumber them.
     """
+    from sensorlake.config import work_root
+
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work_root(spark)
     tagged = (
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+        .withColumn("_part", F.shiftright("_mid", 33))
     )
-    from sensorlake.config import work_root
-
-    work_root(spark)
-    tagged = tagged.checkpoint(eager=True)
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    counts = sorted((r[0], r[1]) for r in tagged.groupBy("_part").count().collect())
+    offsets, running = [], 0
+    for part, n in counts:
+        offsets.append((part, running))
+        running += n
     # One row per partition: bounded by the partition count, safe to broadcast.
-    return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(start)).cast("long"))
-        .drop("_mid", "_part", "_local", "_offset")
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part long, _offset long")
+    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = (
+        tagged.join(F.broadcast(offset_df), "_part")
+        .withColumn(name, (F.col("_offset") + local + F.lit(start)).cast("long"))
+        .drop("_mid", "_part", "_offset")
     )
+    return numbered, running

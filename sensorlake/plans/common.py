@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.config import new_run_dir
+from sensorlake.config import new_run_dir, table_path
 from sensorlake.operators import all_clean_readings, clean_readings
 from sensorlake.sources import read_landed_readings
-from sensorlake.sources.landed import read_measurement_facts, read_station_dim
+from sensorlake.sources.landed import read_station_dim
 from sensorlake.warehouse import Warehouse
 
 
@@ -36,7 +36,8 @@ def seeded_warehouse(spark: SparkSession, data_dir: str, job: str, empty: bool =
     if empty:
         wh.init()
     else:
-        wh.seed(read_station_dim(spark, data_dir), read_measurement_facts(spark, data_dir))
+        # The stored facts are attached in place (never copied or written to).
+        wh.seed(read_station_dim(spark, data_dir), table_path(data_dir, "measurement_facts"))
     return wh
 
 

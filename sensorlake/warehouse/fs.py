@@ -39,3 +39,18 @@ class Folders:
 
     def committed(self, path: str) -> bool:
         return self.exists(f"{path}/{MARKER}")
+
+    def write_text(self, path: str, text: str) -> None:
+        out = self._fs.create(self._Path(path), True)
+        out.writeUTF(text)
+        out.close()
+
+    def read_text(self, path: str) -> str | None:
+        p = self._Path(path)
+        if not self._fs.exists(p):
+            return None
+        inp = self._fs.open(p)
+        try:
+            return inp.readUTF()
+        finally:
+            inp.close()

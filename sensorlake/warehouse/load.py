@@ -22,11 +22,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions import format_stored_time, normalize_text
-from sensorlake.operators.ranking import dense_positions, stored_order
+from sensorlake.operators.ranking import dense_positions_counted, stored_order
 from sensorlake.warehouse.store import Warehouse
 
 FACT_KEY = ("station_id", "parameter", "date_time")
@@ -69,13 +70,16 @@ def first_per_key(offered: DataFrame, leading: Sequence[Column] = ()) -> DataFra
     return keyed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def _not_stored(candidates: DataFrame, existing: DataFrame, n_candidates: int) -> DataFrame:
+def _not_stored(candidates: DataFrame, existing: DataFrame) -> DataFrame:
     cand = candidates.alias("c")
     keys = candidates.select(
         "station_id", "parameter", F.col("stored_time").alias("date_time")
     )
-    bounds = keys.agg(F.min("date_time").alias("lo"), F.max("date_time").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    bounds = keys.agg(
+        F.count(F.lit(1)).alias("n"), F.min("date_time").alias("lo"), F.max("date_time").alias("hi")
+    ).first()
+    n_candidates = bounds["n"]
+    if n_candidates == 0:
         return candidates.limit(0)
     # Pushed into the Parquet scan: only stored facts in the batch's time range.
     stored = existing.select(*FACT_KEY).where(F.col("date_time").between(bounds["lo"], bounds["hi"]))
@@ -110,17 +114,19 @@ def insert_new_facts(
     the ``carry`` columns.  ``leading`` sorts before the stored order, both
     for first-write-wins and for numbering.
     """
-    candidates = first_per_key(offered, leading).checkpoint(eager=True)
-    n_candidates = candidates.count()
+    # Persisted, not checkpointed: its lineage is deterministic, so a lost
+    # block is recomputed to the same rows.  Numbering checkpoints below.
+    candidates = first_per_key(offered, leading).persist(StorageLevel.MEMORY_AND_DISK)
     if id_start is None:
         max_id = existing.agg(F.max("id")).first()[0]
         id_start = (max_id or 0) + 1
-    new = _not_stored(candidates, existing, n_candidates)
-    numbered = dense_positions(new, [*leading, *stored_order()], name="id", start=id_start)
+    new = _not_stored(candidates, existing)
+    numbered, n = dense_positions_counted(new, [*leading, *stored_order()], name="id", start=id_start)
+    candidates.unpersist()
     rows = numbered.select(
         "id", "station_id", "parameter", F.col("stored_time").alias("date_time"), "value", "ingest_seq", *carry
     )
-    return rows, rows.count()
+    return rows, n
 
 
 def stations_for_load(station_ids: DataFrame, station_updates: DataFrame) -> DataFrame:
@@ -161,7 +167,7 @@ def load_star_schema(
     crash at that point would leave it; a rerun completes the load.
     """
     warehouse.init()
-    offered = offered.checkpoint(eager=True)
+    offered = offered.persist(StorageLevel.MEMORY_AND_DISK)
     ids = dimension_stations if dimension_stations is not None else offered.select("station_id")
     dim_rows = stations_for_load(ids, station_updates)
     current = warehouse.read_stations()

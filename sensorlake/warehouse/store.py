@@ -96,12 +96,29 @@ class Warehouse:
                     paths.append(f"{base}/{sub}")
         return paths
 
+    @property
+    def _base_file(self) -> str:
+        return f"{self.measurements_dir}/_BASE"
+
+    def attach_facts(self, path: str) -> None:
+        """Use an existing fact table at ``path`` as the read-only first batch, without copying it.
+
+        Loads only ever append new batches, so the attached table is never
+        written to.
+        """
+        self.init()
+        self.folders.write_text(self._base_file, path)
+
+    def _base_paths(self) -> list[str]:
+        text = self.folders.read_text(self._base_file)
+        return [text] if text else []
+
     def has_batch(self, tag: str) -> bool:
         """True when a committed batch was written with ``tag``."""
         return any(p.rstrip("/").split("/")[-1].endswith(f"-{tag}") for p in self._batch_paths())
 
     def read_facts(self) -> DataFrame:
-        paths = self._batch_paths()
+        paths = self._base_paths() + self._batch_paths()
         if not paths:
             return self.spark.createDataFrame([], schemas.MEASUREMENTS)
         return self.spark.read.schema(schemas.MEASUREMENTS).parquet(*paths)
@@ -141,11 +158,18 @@ class Warehouse:
     def commit_batch(self, path: str) -> None:
         self.folders.mark(path)
 
-    def seed(self, stations: DataFrame, facts: DataFrame) -> None:
-        """Fill a fresh warehouse with existing tables (one dimension version, one batch)."""
+    def seed(self, stations: DataFrame, facts: DataFrame | str) -> None:
+        """Fill a fresh warehouse with existing tables.
+
+        The dimension is copied as the first version; the facts are copied as
+        the first batch, or attached in place when given as a path.
+        """
         self.init()
         self.replace_stations(stations)
-        self.write_batch(facts)
+        if isinstance(facts, str):
+            self.attach_facts(facts)
+        else:
+            self.write_batch(facts)
 
 
 def _number(name: str) -> int:
