@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +37,10 @@ def with_preceding_context(
     rows carry the chunk they serve as ``_chunk``.  ``time_col`` must order
     the rows of a series totally.
     """
-    rows = df.withColumn(CHUNK, F.to_date(time_col))
+    # Read three times below (tails, chunk summary, the rows themselves):
+    # persisted once so the input is computed once.  Its lineage is
+    # deterministic, so lost blocks are recomputed to the same rows.
+    rows = df.withColumn(CHUNK, F.to_date(time_col)).persist(StorageLevel.MEMORY_AND_DISK)
     # Last k rows of every chunk (planned with a partial WindowGroupLimit).
     from_end = Window.partitionBy(*series, CHUNK).orderBy(F.col(time_col).desc())
     tails = rows.withColumn("_r_end", F.row_number().over(from_end)).where(F.col("_r_end") <= k)

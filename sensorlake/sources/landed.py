@@ -14,9 +14,26 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def spread_scan(df: DataFrame, key: str) -> DataFrame:
+    """Spread a scan that yields fewer partitions than there are cores.
+
+    A landing of many files already scans in parallel and is returned
+    unchanged.  A large file holding one Parquet row group scans as one
+    task, and every per-row step before the first shuffle would run there;
+    one hash exchange on ``key`` (no sort, unlike a round-robin exchange)
+    lets the cores share that work.  Filters still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def read_landed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw landed readings; ``date_time`` and ``value`` stay text."""
-    return read_table(spark, table_path(data_dir, "readings_landed"), schemas.LANDED_READINGS)
+    return spread_scan(
+        read_table(spark, table_path(data_dir, "readings_landed"), schemas.LANDED_READINGS), "ingest_seq"
+    )
 
 
 def read_station_updates(spark: SparkSession, data_dir: str) -> DataFrame:
