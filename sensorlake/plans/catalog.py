@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from sensorlake import schemas
 from sensorlake.functions import utc_date
 from sensorlake.functions.urls import catalog_url, readings_url
-from sensorlake.operators import TARGET_PARAMETERS, dense_positions
+from sensorlake.operators import TARGET_PARAMETERS
+from sensorlake.operators.ranking import dense_positions_counted
 from sensorlake.operators.dedup import distinct_arrivals
 from sensorlake.plans.common import broadcast_if_small
 from sensorlake.plans.sql_common import catalog_items_cte, latest_catalog_cte, response_reason_sql
@@ -259,14 +260,23 @@ WHERE c.parameter IN ('DISSOLVED OXYGEN', 'CONDUCTIVITY')
 """
 
 
-def fetch_raw(measure_responses: DataFrame, reading_responses: DataFrame, limit: int = 10) -> DataFrame:
-    """Live-path raw rows: newest catalogs, parameter selection, newest readings per measure.
-
-    Returns ``ingest_seq, station_id, parameter, date_time, value`` with
-    ``ingest_seq`` numbering rows 1, 2, ... by station, catalog position and
-    reading position.
+def fetch_raw_counted(
+    measure_responses: DataFrame,
+    reading_responses: DataFrame,
+    limit: int = 10,
+    catalog: DataFrame | None = None,
+) -> tuple[DataFrame, int]:
+    """Live-path raw rows and their number.
+
+    Newest usable catalog per station, its oxygen and conductivity measures,
+    the first ``limit`` items of each measure's newest usable readings
+    response.  Returns ``ingest_seq, station_id, parameter, date_time,
+    value`` with ``ingest_seq`` numbering rows 1, 2, ... by station, catalog
+    position and reading position.  ``catalog`` may pass in an already
+    computed :func:`latest_catalog`.
     """
-    selected = latest_catalog(measure_responses).where(F.col("parameter").isin(list(TARGET_PARAMETERS)))
+    current = catalog if catalog is not None else latest_catalog(measure_responses)
+    selected = current.where(F.col("parameter").isin(list(TARGET_PARAMETERS)))
     classified = classify_responses(reading_responses, schemas.READING_ITEM)
     newest = newest_usable(classified, F.col("measure_id"), "measure_key").select(
         F.col("measure_key").alias("measure_id"), "items"
@@ -281,8 +291,13 @@ def fetch_raw(measure_responses: DataFrame, reading_responses: DataFrame, limit:
         F.col("item")["value"].alias("value"),
     )
     order = [F.col("station_id").asc(), F.col("catalog_pos").asc(), F.col("reading_pos").asc()]
-    numbered = dense_positions(rows, order, name="ingest_seq", start=1)
-    return numbered.select("ingest_seq", "station_id", "parameter", "date_time", "value")
+    numbered, n = dense_positions_counted(rows, order, name="ingest_seq", start=1)
+    return numbered.select("ingest_seq", "station_id", "parameter", "date_time", "value"), n
+
+
+def fetch_raw(measure_responses: DataFrame, reading_responses: DataFrame, limit: int = 10) -> DataFrame:
+    """Live-path raw rows (see :func:`fetch_raw_counted`)."""
+    return fetch_raw_counted(measure_responses, reading_responses, limit)[0]
 
 
 def fetch_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.config import new_run_dir
 from sensorlake.functions import normalize_text
 from sensorlake.operators import TARGET_PARAMETERS
-from sensorlake.plans.catalog import fetch_raw, fetch_raw_cte, latest_catalog
+from sensorlake.plans.catalog import fetch_raw_counted, fetch_raw_cte, latest_catalog
 from sensorlake.plans.loads import inserted_rows_sql
 from sensorlake.plans.sql_common import normalized_sql, parsed_time_sql
 from sensorlake.plans.common import seeded_warehouse
@@ -59,15 +60,20 @@ def run_station_pipeline(
 ) -> RunReport:
     """Run the whole pipeline and return per-stage row counts."""
     report = RunReport()
-    catalog = latest_catalog(measure_responses)
-    report.counts["measures_found"] = catalog.count()
-    report.counts["measures_selected"] = catalog.where(F.col("parameter").isin(list(TARGET_PARAMETERS))).count()
-
-    raw = fetch_raw(measure_responses, reading_responses, readings_limit)
+    catalog = latest_catalog(measure_responses).persist(StorageLevel.MEMORY_AND_DISK)
+    found = catalog.agg(
+        F.count(F.lit(1)).alias("found"),
+        F.count(F.when(F.col("parameter").isin(list(TARGET_PARAMETERS)), 1)).alias("selected"),
+    ).first()
+    report.counts["measures_found"] = found["found"]
+    report.counts["measures_selected"] = found["selected"]
+
+    raw, n_raw = fetch_raw_counted(measure_responses, reading_responses, readings_limit, catalog=catalog)
+    catalog.unpersist()
     # The double, as the shortest text that reads back to the same value.
     raw = raw.withColumn("value", F.col("value").cast("string"))
-    report.counts["raw_rows"] = raw.count()
-    if report.counts["raw_rows"] == 0:
+    report.counts["raw_rows"] = n_raw
+    if n_raw == 0:
         return report
 
     out = run_transform(raw, out_dir, strict=False, per_series_limit=per_series_limit)
