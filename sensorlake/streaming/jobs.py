@@ -182,7 +182,9 @@ def landed_to_facts(
         tag = f"e{epoch}"
         if warehouse.has_batch(tag):
             return
-        rows, n = insert_new_facts(all_clean_readings(batch), warehouse.read_facts())
+        rows, n = insert_new_facts(
+            all_clean_readings(batch), warehouse.read_facts(), id_start=warehouse.max_fact_id() + 1
+        )
         if n:
             warehouse.write_batch(rows, tag=tag)
 

@@ -33,9 +33,9 @@ class Folders:
             if s.isDirectory() and not s.getPath().getName().startswith(("_", "."))
         )
 
-    def mark(self, path: str) -> None:
-        """Make the folder visible to readers: write its commit marker."""
-        self._fs.create(self._Path(f"{path}/{MARKER}"), True).close()
+    def mark(self, path: str, note: str = "") -> None:
+        """Make the folder visible to readers: write its commit marker (holding ``note``)."""
+        self.write_text(f"{path}/{MARKER}", note)
 
     def committed(self, path: str) -> bool:
         return self.exists(f"{path}/{MARKER}")

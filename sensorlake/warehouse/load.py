@@ -174,7 +174,7 @@ def load_star_schema(
     warehouse.replace_stations(upsert_stations(current, dim_rows))
 
     existing = warehouse.read_facts()
-    rows, inserted = insert_new_facts(offered, existing)
+    rows, inserted = insert_new_facts(offered, existing, id_start=warehouse.max_fact_id() + 1)
     path = None
     if inserted:
         path = warehouse.write_batch(rows, commit=not stop_before_fact_commit)

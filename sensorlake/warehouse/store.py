@@ -19,9 +19,10 @@ reader sees either all of a batch or none of it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.warehouse.fs import Folders
+from sensorlake.warehouse.fs import MARKER, Folders
 
 
 class Warehouse:
@@ -113,6 +114,29 @@ class Warehouse:
         text = self.folders.read_text(self._base_file)
         return [text] if text else []
 
+    def max_fact_id(self) -> int:
+        """Largest stored id (0 when empty), from the per-batch id notes.
+
+        Every committed batch records its largest id next to its marker, so
+        no fact data is scanned; a batch or attached table without a note is
+        scanned once and the result noted in the warehouse.
+        """
+        best = 0
+        for path in self._base_paths():
+            note = f"{self.measurements_dir}/_BASE_MAX_ID"
+            best = max(best, self._noted_max(path, note))
+        for path in self._batch_paths():
+            best = max(best, self._noted_max(path, f"{path}/{MARKER}"))
+        return best
+
+    def _noted_max(self, data_path: str, note: str) -> int:
+        text = self.folders.read_text(note)
+        if text:
+            return int(text)
+        value = self.spark.read.schema(schemas.MEASUREMENTS).parquet(data_path).agg(F.max("id")).first()[0] or 0
+        self.folders.write_text(note, str(value))
+        return value
+
     def has_batch(self, tag: str) -> bool:
         """True when a committed batch was written with ``tag``."""
         return any(p.rstrip("/").split("/")[-1].endswith(f"-{tag}") for p in self._batch_paths())
@@ -146,17 +170,23 @@ class Warehouse:
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
+        if partition_by:
+            # One small aggregate gives every sub-folder's largest id.
+            maxima = {f"{partition_by}={r[0]}": r[1] for r in out.groupBy(partition_by).agg(F.max("id")).collect()}
         writer.parquet(path)
         if commit:
             if partition_by:
-                for sub in self.folders.children(path):
-                    self.folders.mark(f"{path}/{sub}")
+                for sub in sorted(maxima):
+                    self.commit_batch(f"{path}/{sub}", maxima[sub])
             else:
-                self.folders.mark(path)
+                self.commit_batch(path)
         return path
 
-    def commit_batch(self, path: str) -> None:
-        self.folders.mark(path)
+    def commit_batch(self, path: str, max_id: int | None = None) -> None:
+        """Make the batch visible; its marker holds the batch's largest id."""
+        if max_id is None:
+            max_id = self.spark.read.schema(schemas.MEASUREMENTS).parquet(path).agg(F.max("id")).first()[0] or 0
+        self.folders.mark(path, str(max_id))
 
     def seed(self, stations: DataFrame, facts: DataFrame | str) -> None:
         """Fill a fresh warehouse with existing tables.
