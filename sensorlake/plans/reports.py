@@ -631,3 +631,37 @@ SELECT s.station_id, coalesce(r.raw_rows, 0) AS raw_rows, coalesce(c.clean_rows,
        coalesce(r.raw_rows, 0) > 0 AS writes
 FROM stations s LEFT JOIN raw r USING (station_id) LEFT JOIN cl c ON c.clean_id = lower(s.station_id)
 """
+
+
+def stale_series(spark: SparkSession, data_dir: str, silence_hours: int = 24) -> DataFrame:
+    """Series whose newest clean reading is more than ``silence_hours`` older than
+    their station's latest landing: sensors that stopped while the station still reports.
+
+    The wall-clock reading time is read as UTC; the station is the normalised
+    station code of the clean rows.
+    """
+    landed = read_landed_readings(spark, data_dir)
+    last_landing = landed.groupBy(normalize_text("station_id").alias("station_id")).agg(
+        F.max("landed_at").alias("station_last_landed")
+    )
+    clean = lenient_clean(spark, data_dir, None)
+    newest = clean.groupBy("station_id", "parameter").agg(F.max("date_time").alias("last_reading"))
+    silent_micros = F.unix_micros("station_last_landed") - ntz_to_epoch_micros("last_reading")
+    return (
+        newest.join(last_landing, "station_id")
+        .withColumn("silent_hours", silent_micros / F.lit(3600.0 * 1000000))
+        .where(F.col("silent_hours") > silence_hours)
+        .select("station_id", "parameter", "last_reading", "station_last_landed", "silent_hours")
+    )
+
+
+STALE_SERIES_SQL = f"""
+WITH {clean_rows_cte()},
+landing AS (SELECT {normalized_sql('station_id')} AS station_id, max(landed_at) AS station_last_landed
+            FROM readings_landed GROUP BY 1),
+newest AS (SELECT station_id, parameter, max(date_time) AS last_reading FROM clean GROUP BY 1, 2)
+SELECT n.station_id, n.parameter, n.last_reading, l.station_last_landed,
+       (epoch_us(l.station_last_landed) - epoch_us(n.last_reading)) / 3600000000.0 AS silent_hours
+FROM newest n JOIN landing l USING (station_id)
+WHERE (epoch_us(l.station_last_landed) - epoch_us(n.last_reading)) / 3600000000.0 > 24
+"""

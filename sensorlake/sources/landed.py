@@ -23,8 +23,13 @@ def spread_scan(df: DataFrame, key: str) -> DataFrame:
     one hash exchange on ``key`` (no sort, unlike a round-robin exchange)
     lets the cores share that work.  Filters still reach the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (e.g. a remote client) keep the scan as is.
+        return df
+    if parts >= cores:
         return df
     return df.repartition(cores, key)
 
