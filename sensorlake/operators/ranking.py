@@ -60,10 +60,12 @@ def dense_positions_counted(
     from sensorlake.config import work_root
 
     spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     work_root(spark)
+    # Without an explicit count, adaptive execution sizes the range
+    # partitions from the data; coalesced partitions stay contiguous ranges.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     tagged = (
-        df.repartitionByRange(parts, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
