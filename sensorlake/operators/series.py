@@ -30,19 +30,20 @@ def with_preceding_context(
     series: Sequence[str],
     time_col: str,
     k: int,
+    tie_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Rows of ``df`` plus, per (series, chunk), the ``k`` rows preceding the chunk.
 
     Adds ``_chunk`` (the day of ``time_col``) and ``_is_context``.  Context
-    rows carry the chunk they serve as ``_chunk``.  ``time_col`` must order
-    the rows of a series totally.
+    rows carry the chunk they serve as ``_chunk``.  ``time_col`` followed by
+    ``tie_cols`` must order the rows of a series totally.
     """
     # Read three times below (tails, chunk summary, the rows themselves):
     # persisted once so the input is computed once.  Its lineage is
     # deterministic, so lost blocks are recomputed to the same rows.
     rows = df.withColumn(CHUNK, F.to_date(time_col)).persist(StorageLevel.MEMORY_AND_DISK)
     # Last k rows of every chunk (planned with a partial WindowGroupLimit).
-    from_end = Window.partitionBy(*series, CHUNK).orderBy(F.col(time_col).desc())
+    from_end = Window.partitionBy(*series, CHUNK).orderBy(*[F.col(c).desc() for c in (time_col, *tie_cols)])
     tails = rows.withColumn("_r_end", F.row_number().over(from_end)).where(F.col("_r_end") <= k)
 
     # One row per series and chunk; small next to the rows themselves.
@@ -84,6 +85,23 @@ def previous_in_series(df: DataFrame, series: Sequence[str], time_col: str, prev
     )
 
 
+def previous_value(
+    df: DataFrame,
+    series: Sequence[str],
+    order_cols: Sequence[str],
+    value_col: str,
+    prev_col: str,
+) -> DataFrame:
+    """Add the ``value_col`` of the previous row of the series in ``order_cols`` order.
+
+    ``order_cols`` (a time column first) must order a series totally; the
+    first row of a series gets NULL.
+    """
+    both = with_preceding_context(df, series, order_cols[0], 1, tie_cols=order_cols[1:])
+    w = Window.partitionBy(*series, CHUNK).orderBy(*order_cols)
+    return both.withColumn(prev_col, F.lag(value_col).over(w)).where(~F.col(CONTEXT)).drop(CHUNK, CONTEXT)
+
+
 def trailing_stats(
     df: DataFrame,
     series: Sequence[str],

@@ -14,6 +14,7 @@ from sensorlake.functions import utc_date
 from sensorlake.functions.urls import catalog_url, readings_url
 from sensorlake.operators import TARGET_PARAMETERS
 from sensorlake.operators.ranking import dense_positions_counted
+from sensorlake.operators.series import previous_value
 from sensorlake.operators.dedup import distinct_arrivals
 from sensorlake.plans.common import broadcast_if_small
 from sensorlake.plans.sql_common import catalog_items_cte, latest_catalog_cte, response_reason_sql
@@ -86,8 +87,11 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "requested_at",
         F.array_distinct(F.transform("items", lambda i: i["@id"])).alias("ids"),
     )
-    w = Window.partitionBy("station_id").orderBy("requested_at", "request_id")
-    pairs = sets.withColumn("_prev", F.lag("ids").over(w)).where(F.col("_prev").isNotNull())
+    # The previous response of the same station, found per station and day so
+    # that a station with very many responses is not sorted in one task.
+    pairs = previous_value(sets, ["station_id"], ["requested_at", "request_id"], "ids", "_prev").where(
+        F.col("_prev").isNotNull()
+    )
     added = pairs.select(
         "station_id", "request_id", F.explode(F.array_except("ids", "_prev")).alias("measure_id"), F.lit("added").alias("change")
     )

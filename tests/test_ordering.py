@@ -50,3 +50,18 @@ def test_chunked_windows_equal_series_windows(spark):
         assert g.prior_n == r.n
         assert (g.prior_mean is None and r.m is None) or abs(g.prior_mean - r.m) < 1e-9
         assert (g.prior_sd is None and r.sd is None) or abs(g.prior_sd - r.sd) < 1e-9
+
+
+def test_previous_value_with_tied_times_equals_lag(spark):
+    from sensorlake.operators.series import previous_value
+
+    rnd = random.Random(11)
+    rows, t = [], dt.datetime(2026, 1, 1)
+    for i in range(300):
+        # Repeated times (ties broken by the id) and multi-day jumps.
+        t += dt.timedelta(seconds=rnd.choice([0, 0, 60, 7200, 200000]))
+        rows.append((rnd.choice(["a", "b", "b"]), t, i, f"v{i}"))
+    df = spark.createDataFrame(rows, "s string, t timestamp_ntz, id int, v string")
+    got = previous_value(df, ["s"], ["t", "id"], "v", "prev").select("s", "id", "prev")
+    expected = df.select("s", "id", F.lag("v").over(Window.partitionBy("s").orderBy("t", "id")).alias("prev"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
