@@ -174,10 +174,11 @@ def load_star_schema(
     warehouse.replace_stations(upsert_stations(current, dim_rows))
 
     existing = warehouse.read_facts()
-    rows, inserted = insert_new_facts(offered, existing, id_start=warehouse.max_fact_id() + 1)
+    id_start = warehouse.max_fact_id() + 1
+    rows, inserted = insert_new_facts(offered, existing, id_start=id_start)
     path = None
     if inserted:
-        path = warehouse.write_batch(rows, commit=not stop_before_fact_commit)
+        path = warehouse.write_batch(rows, commit=not stop_before_fact_commit, max_id=id_start + inserted - 1)
     if stop_before_fact_commit:
         raise LoadInterrupted(f"stopped before committing {path}")
     per_station = offered.groupBy("station_id").agg(F.count(F.lit(1)).alias("offered"))

@@ -158,12 +158,15 @@ class Warehouse:
         commit: bool = True,
         partition_by: str | None = None,
         tag: str | None = None,
+        max_id: int | None = None,
     ) -> str:
         """Write fact rows as a new batch; visible once committed.
 
         With ``partition_by`` the batch holds one sub-folder per value, each
         committed on its own, in ascending value order.  ``tag`` names the
         batch so a retried writer can tell it is already committed.
+        ``max_id``, when the caller knows it, is noted without reading the
+        batch back.
         """
         path = self.new_batch_path(tag)
         out = df.select(*schemas.MEASUREMENTS.fieldNames(), *([partition_by] if partition_by else []))
@@ -179,7 +182,7 @@ class Warehouse:
                 for sub in sorted(maxima):
                     self.commit_batch(f"{path}/{sub}", maxima[sub])
             else:
-                self.commit_batch(path)
+                self.commit_batch(path, max_id)
         return path
 
     def commit_batch(self, path: str, max_id: int | None = None) -> None:
