@@ -33,7 +33,7 @@ QUALIFY row_number() OVER (PARTITION BY station_id, parameter ORDER BY date_time
 
 
 def latest_ten_per_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reference grouping: 10 newest clean readings per parameter across all stations."""
+    """Grouping by parameter alone: the 10 newest clean readings per parameter across all stations."""
     raw = read_landed_readings(spark, data_dir)
     rows = clean_readings(raw, parameters=TARGET_PARAMETERS, per_series_limit=None)
     top = latest_per_group(rows, ["parameter"], 10)

@@ -33,7 +33,7 @@ def facts(wh):
 T = dt.datetime(2026, 2, 11, 20, 1, 12)
 
 
-def test_reference_scenario_loads_four_rows_and_rerun_adds_none(spark):
+def test_one_station_two_parameters_loads_four_rows_and_rerun_adds_none(spark):
     rows = []
     for p, param in enumerate(["dissolved_oxygen", "conductivity"]):
         rows += [(10 * p + 1, "e64999a", param, T, 11.4), (10 * p + 2, "e64999a", param, T - dt.timedelta(hours=1), 11.38)]
@@ -125,7 +125,7 @@ def test_init_leaves_existing_tables_alone(spark):
     assert wh.read_stations().count() == 1 and wh.read_facts().count() == 1
 
 
-def test_chain_then_load_matches_reference_rows(spark):
+def test_cleaning_then_load_gives_four_facts(spark):
     raw_rows = []
     for p in ["DISSOLVED OXYGEN", "CONDUCTIVITY"]:
         raw_rows += [(len(raw_rows) + 1, "E64999A", p, "2026-02-11T20:01:12", "11.4"),
