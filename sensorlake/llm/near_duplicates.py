@@ -13,12 +13,11 @@ exact copies costs one comparison however large it is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.llm.common import read, written
 from sensorlake.llm.components import connected_components
@@ -36,7 +35,15 @@ ESTIMATE_SLACK = 0.73
 BLOCK_SHINGLES = 4_000_000
 
 
-@F.pandas_udf("n_shingles long, set_a long, set_b long, sketch array<long>")
+SKETCH = T.StructType([
+    T.StructField("n_shingles", T.LongType()),
+    T.StructField("set_a", T.LongType()),
+    T.StructField("set_b", T.LongType()),
+    T.StructField("sketch", T.ArrayType(T.LongType())),
+])
+
+
+@F.pandas_udf(SKETCH)
 def _sketch(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
@@ -48,7 +55,7 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
             int(again.sum(dtype=np.uint64).astype(np.int64)),
             values[:LISTED].astype(np.int64),
         ))
-    return pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "sketch"])
+    return pd.DataFrame(rows, columns=SKETCH.names)
 
 
 def _groups(distinct: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from difflib import SequenceMatcher
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.llm.common import join_null_safe, read, written
 from sensorlake.llm.url_filter import host_of
@@ -123,7 +124,7 @@ def _infer(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": group["host"].iloc[:1].to_numpy(), "wrapper": [wrapper]})
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def _stream(pages: pd.Series) -> pd.Series:
     return pd.Series([fold([name for name, _ in tokens(p)]) for p in pages], dtype=object)
 
@@ -166,7 +167,7 @@ def main_text(page: str | None, slots: tuple[set[str], set[str]]) -> str:
     return " ".join([w for name, w in found if name in article] or [w for _, w in found])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _main_text(pages: pd.Series, wrappers: pd.Series) -> pd.Series:
     known: dict[tuple, tuple[set[str], set[str]]] = {}
     texts = []

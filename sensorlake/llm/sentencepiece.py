@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from sensorlake.llm.common import read
 
 SPACE = "▁"
 #: Segmented words remembered per task; the table is emptied when full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 500_000
 #: Texts are cut into words about this many characters at a time, and new
 #: words are segmented this many bytes at a time, which bounds the memory.
 PORTION_CHARS = 1_000_000
@@ -137,9 +138,10 @@ class Encoder:
         self.byte_ids = np.array(vocabulary.byte_ids)
         self.scores = np.array(vocabulary.scores)
         self.base, self.check, self.ends = (np.array(x) for x in (vocabulary.base, vocabulary.check, vocabulary.ends))
-        self.known: dict[str, list[int]] = {}
+        #: Piece ids of each word, packed as 32-bit integers.
+        self.known: dict[str, bytes] = {}
 
-    def _segment(self, runs: list[bytes]) -> list[list[int]]:
+    def _segment(self, runs: list[bytes]) -> list[bytes]:
         """The best pieces of each run; memory is runs times the longest."""
         longest = max(map(len, runs))
         text = np.frombuffer(b"".join(r.ljust(longest, b"\0") for r in runs), dtype=np.uint8).reshape(len(runs), longest)
@@ -173,7 +175,7 @@ class Encoder:
             while end:
                 ids.append(pieces[end])
                 end = came_from[end]
-            segmented.append(ids[::-1])
+            segmented.append(array("i", ids[::-1]).tobytes())
         return segmented
 
     def _learn(self, runs: set[str]) -> None:
@@ -192,23 +194,18 @@ class Encoder:
         """
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        marker = [int(self.byte_ids[b]) for b in SPACE.encode()]
+        marker = array("i", [int(self.byte_ids[b]) for b in SPACE.encode()]).tobytes()
         cut = []
         for text in texts:
             first, *rest = (text or "").split(SPACE)
             parts = [_RUNS.findall(SPACE + first.replace(" ", SPACE))] if text else []
             cut.append(parts + [_RUNS.findall(part.replace(" ", SPACE)) for part in rest])
         self._learn({run for parts in cut for runs in parts for run in runs})
-        encoded = []
-        for parts in cut:
-            ids: list[int] = []
-            for i, runs in enumerate(parts):
-                if i:
-                    ids += marker
-                for run in runs:
-                    ids += self.known[run]
-            encoded.append(np.array(ids, dtype=np.int32))
-        return encoded
+        known = self.known
+        return [
+            np.frombuffer(marker.join([b"".join([known[run] for run in runs]) for runs in parts]), dtype=np.int32)
+            for parts in cut
+        ]
 
 
 def _portions(texts: pd.Series) -> Iterator[list[str | None]]:
