@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Date part, separator, clock part with optional fraction, optional offset.
 READING_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[Tt ](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)([Zz]|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[Tt ](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)([Zz]|[+-]\d{2}:\d{2})?\z"
 )
 
 

@@ -32,9 +32,11 @@ from sensorlake.functions import (
 )
 from sensorlake.operators.dedup import keep_last_arrival
 from sensorlake.operators.ranking import latest_per_group
+from sensorlake.operators.validation import normalize_column_names
 
 TARGET_PARAMETERS = ("DISSOLVED OXYGEN", "CONDUCTIVITY")
 SERIES = ("station_id", "parameter")
+RAW_COLUMNS = ("ingest_seq", "station_id", "parameter", "date_time", "value")
 
 
 def select_parameters(df: DataFrame, parameters: Sequence[str] = TARGET_PARAMETERS) -> DataFrame:
@@ -62,9 +64,9 @@ def type_readings(df: DataFrame, strict: bool = False, carry: Sequence[str] = ()
     )
     return typed.where(
         F.col("date_time").isNotNull()
-        & F.col("value").isNotNull()
-        & ~F.isnan("value")
-        & F.col("parameter").isNotNull()
+        # The value is looked at first, so that bad text fails a strict run in
+        # rows without a parameter too.
+        & F.when(F.col("value").isNotNull() & ~F.isnan("value"), F.col("parameter").isNotNull())
     )
 
 
@@ -76,8 +78,15 @@ def clean_readings(
     per_series_limit: int | None = 10,
     series: Sequence[str] = SERIES,
 ) -> DataFrame:
-    """Run the whole chain over raw rows with ``ingest_seq, station_id, parameter, date_time, value`` text."""
-    rows = raw.select("ingest_seq", "station_id", "parameter", "date_time", "value")
+    """Run the whole chain over raw rows with ``ingest_seq, station_id, parameter, date_time, value`` text.
+
+    Headers may be spelled ``Station ID`` and the like; a missing column
+    fails before any row is read.
+    """
+    raw = normalize_column_names(raw)
+    if missing := [c for c in RAW_COLUMNS if c not in raw.columns]:
+        raise ValueError(f"missing required columns: {missing}")
+    rows = raw.select(*RAW_COLUMNS)
     if parameters is not None:
         rows = select_parameters(rows, parameters)
     typed = type_readings(keep_last_arrival(rows), strict=strict)

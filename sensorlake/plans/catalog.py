@@ -16,7 +16,6 @@ from sensorlake.operators import TARGET_PARAMETERS
 from sensorlake.operators.ranking import dense_positions_counted
 from sensorlake.operators.series import previous_value
 from sensorlake.operators.dedup import distinct_arrivals
-from sensorlake.plans.common import broadcast_if_small
 from sensorlake.plans.sql_common import catalog_items_cte, latest_catalog_cte, response_reason_sql
 from sensorlake.sources import (
     catalog_items,
@@ -182,7 +181,7 @@ def select_by_unit(catalog: DataFrame, rules: DataFrame) -> DataFrame:
     """Rows matching a rule: same parameter, and the rule's unit (any when NULL), ignoring case."""
     r = rules.select(F.col("parameter").alias("_rp"), F.col("unit_name").alias("_ru"))
     cond = (catalog["parameter"] == r["_rp"]) & _unit_matches(r["_ru"], catalog["unit_name"])
-    return catalog.join(broadcast_if_small(r), cond, "left_semi")
+    return catalog.join(r, cond, "left_semi")
 
 
 def select_measures_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +205,7 @@ def unit_mismatch_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     cond = (current["parameter"] == r["_rp"]) & (
         F.lower(r["expected_unit"]) != F.lower(F.coalesce(current["unit_name"], F.lit("")))
     )
-    return current.join(broadcast_if_small(r), cond).select(
+    return current.join(r, cond).select(
         "station_id", "measure_id", "parameter", "unit_name", "expected_unit"
     )
 
@@ -248,9 +247,8 @@ def join_measure_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_landed_readings(spark, data_dir).select(
         "ingest_seq", F.col("measure_id"), F.col("date_time"), F.col("value")
     )
-    # The catalog side is checked small and broadcast: the landing is filtered
-    # before any shuffle, and only matching rows are deduplicated.
-    joined = landed.join(broadcast_if_small(selected), "measure_id")
+    # Joined first, so that only matching rows are deduplicated.
+    joined = landed.join(selected, "measure_id")
     one = joined.dropDuplicates(["ingest_seq", "station_id", "measure_id"])
     return one.select("ingest_seq", "station_id", "parameter", "unit_name", "date_time", "value")
 

@@ -39,8 +39,3 @@ def seeded_warehouse(spark: SparkSession, data_dir: str, job: str, empty: bool =
         # The stored facts are attached in place (never copied or written to).
         wh.seed(read_station_dim(spark, data_dir), table_path(data_dir, "measurement_facts"))
     return wh
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast hint only after counting the rows: the size bound is checked."""
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -10,7 +10,7 @@ from sensorlake.config import new_run_dir
 from sensorlake.functions import format_stored_time, normalize_text, utc_date
 from sensorlake.operators import TARGET_PARAMETERS, clean_readings, type_readings
 from sensorlake.operators.dedup import keep_last_arrival
-from sensorlake.plans.common import broadcast_if_small, lenient_clean, seeded_warehouse
+from sensorlake.plans.common import lenient_clean, seeded_warehouse
 from sensorlake.plans.sql_common import clean_rows_cte, lenient_value_sql, normalized_sql, parsed_time_sql
 from sensorlake.sources import read_landed_readings
 from sensorlake.sources.landed import read_measurement_facts, read_station_dim, read_station_updates
@@ -217,7 +217,7 @@ def fact_station_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its station's name from the dimension, and an orphan flag."""
     facts = read_measurement_facts(spark, data_dir)
     dim = read_station_dim(spark, data_dir).select("station_id", "station_name", F.lit(True).alias("_found"))
-    return facts.join(broadcast_if_small(dim), "station_id", "left").select(
+    return facts.join(dim, "station_id", "left").select(
         "id", "station_id", "station_name", F.col("_found").isNull().alias("orphan")
     )
 

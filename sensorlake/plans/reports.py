@@ -26,7 +26,7 @@ from sensorlake.operators import (
     stored_order,
 )
 from sensorlake.operators.series import previous_in_series, trailing_stats
-from sensorlake.plans.common import broadcast_if_small, finite, lenient_clean
+from sensorlake.plans.common import finite, lenient_clean
 from sensorlake.plans.sql_common import (
     DECIMAL_PATTERN,
     clean_rows_cte,
@@ -128,7 +128,7 @@ def out_of_range_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     clean = lenient_clean(spark, data_dir, None)
     return (
-        clean.join(broadcast_if_small(rules), "parameter")
+        clean.join(rules, "parameter")
         .where((F.col("value") < F.col("valid_min")) | (F.col("value") > F.col("valid_max")))
         .select("ingest_seq", "station_id", "parameter", "date_time", "value", "valid_min", "valid_max")
     )
@@ -269,19 +269,20 @@ def correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw keys landed with at least two different value texts: first and last value."""
     key = ["station_id", "parameter", "date_time"]
     landed = read_landed_readings(spark, data_dir).select(*key, "value", "ingest_seq")
-    # One shuffle on the raw key serves both the copy removal and the grouping.
-    one_each = landed.repartition(*key).dropDuplicates([*key, "ingest_seq"])
+    # Copies go first, spread over all sequence numbers; what is left of a hot
+    # key is then counted before the shuffle.
+    one_each = landed.groupBy(*key, "ingest_seq").agg(F.max("value").alias("value"))
     return (
         one_each.groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("versions"),
-            (F.count_distinct("value") + F.max(F.col("value").isNull().cast("int"))).alias("_values"),
+            ((F.min("value") < F.max("value")) | ((F.count("value") > 0) & (F.count("value") < F.count(F.lit(1))))).alias("_differ"),
             F.min_by("value", "ingest_seq").alias("first_value"),
             F.max_by("value", "ingest_seq").alias("last_value"),
             F.max("ingest_seq").alias("last_ingest_seq"),
         )
-        .where(F.col("_values") >= 2)
-        .drop("_values")
+        .where("_differ")
+        .drop("_differ")
     )
 
 

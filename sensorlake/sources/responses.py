@@ -7,9 +7,8 @@ have one reason, checked in order: ``timeout`` (no status), ``http_error``
 ``no_items`` (valid JSON that is not an object, lacks ``items``, or whose
 ``items`` is not a list).
 
-Bodies are parsed once with an explicit schema that names only the fields
-the jobs use.  The few bodies the parser flags as corrupt get a second look
-to tell cut-off JSON from valid JSON of the wrong shape.
+Bodies are parsed with an explicit schema that names only the fields the jobs
+use; a quick scan of the text tells whether it is complete.
 """
 
 from __future__ import annotations
@@ -21,8 +20,6 @@ from pyspark.sql import types as T
 from sensorlake import schemas
 from sensorlake.config import table_path
 
-CORRUPT = "_corrupt_record"
-
 
 def read_measure_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.MEASURE_RESPONSES).parquet(table_path(data_dir, "measure_responses"))
@@ -33,34 +30,21 @@ def read_reading_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _body_schema(item: T.StructType) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("items", T.ArrayType(item)),
-            T.StructField(CORRUPT, T.StringType()),
-        ]
-    )
+    return T.StructType([T.StructField("items", T.ArrayType(item))])
 
 
 def _reason(status: Column, body: Column, parsed: Column) -> Column:
-    whole = F.get_json_object(body, "$")
-    items_len = F.json_array_length(F.get_json_object(body, "$.items"))
-    clean_parse = (
-        F.when(parsed["items"].isNotNull(), F.lit(None).cast("string"))
-        .when(F.json_object_keys(body).isNotNull() | whole.isNotNull() | (F.trim(body) == "null"), F.lit("no_items"))
-        .otherwise(F.lit("malformed"))
-    )
-    corrupt_parse = (
-        F.when(whole.isNull(), F.lit("malformed"))
-        .when(F.json_object_keys(body).isNull(), F.lit("no_items"))
-        .when(items_len.isNull(), F.lit("no_items"))
-        .otherwise(F.lit(None).cast("string"))
-    )
+    # Inside brackets a body is one element exactly when it is one complete
+    # JSON value: cut-off text, trailing text and an empty body are not.
+    values = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    # Items of another shape than expected do not parse, but are still a list.
+    items_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), "$.items", "variant"))
+    is_list = parsed["items"].isNotNull() | F.coalesce(items_type.startswith("ARRAY"), F.lit(False))
     return (
         F.when(status.isNull(), F.lit("timeout"))
         .when(status != 200, F.lit("http_error"))
-        .when(body.isNull(), F.lit("malformed"))
-        .when(parsed[CORRUPT].isNull(), clean_parse)
-        .otherwise(corrupt_parse)
+        .when(body.isNull() | ~values.eqNullSafe(F.lit(1)), F.lit("malformed"))
+        .when(~is_list, F.lit("no_items"))
     )
 
 

@@ -14,6 +14,8 @@ resumes with the files that landed since.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,12 +24,9 @@ from sensorlake import schemas
 from sensorlake.functions import ntz_to_epoch_micros
 from sensorlake.operators import all_clean_readings, keep_first_arrival, type_readings
 from sensorlake.operators.dedup import RAW_KEY
-from sensorlake.streaming.tables import EpochTable, VersionedTable
+from sensorlake.streaming.tables import BatchTable, VersionedTable
 from sensorlake.warehouse import Warehouse, insert_new_facts
 
-# Largest micro-batch key set that is broadcast into the sink scan.
-BROADCAST_KEY_LIMIT = 2_000_000
-
 LATEST_SCHEMA = T.StructType(
     [
         T.StructField("station_id", T.StringType()),
@@ -52,6 +51,16 @@ def _run(writer, checkpoint_dir: str) -> None:
     query.awaitTermination()
 
 
+def _batch_tag(spark: SparkSession, checkpoint_dir: str, epoch: int) -> str:
+    """Name of a micro-batch: its stream's id and the epoch.
+
+    Epochs start at 0 again with every new checkpoint; the id, which the
+    checkpoint keeps over restarts, tells streams into one sink apart.
+    """
+    metadata = spark.read.text(f"{checkpoint_dir}/metadata").first()[0]
+    return f"{json.loads(metadata)['id'].replace('-', '')}e{epoch}"
+
+
 def _null_safe(left: str, right: str, cols) -> F.Column:
     cond = None
     for c in cols:
@@ -61,12 +70,7 @@ def _null_safe(left: str, right: str, cols) -> F.Column:
 
 
 def _unseen(candidates: DataFrame, seen: DataFrame, key) -> DataFrame:
-    """Candidates whose key is not in ``seen``, without shuffling ``seen`` when the batch is small."""
-    n = candidates.count()
-    keys = candidates.select(*key)
-    if n <= BROADCAST_KEY_LIMIT:
-        taken = seen.select(*key).alias("s").join(F.broadcast(keys.alias("k")), _null_safe("s", "k", key), "left_semi")
-        return candidates.alias("c").join(F.broadcast(taken.alias("s")), _null_safe("c", "s", key), "left_anti")
+    """Candidates whose key is not in ``seen``."""
     return candidates.alias("c").join(seen.select(*key).alias("s"), _null_safe("c", "s", key), "left_anti")
 
 
@@ -83,14 +87,14 @@ def first_arrivals(
     ``ingest_seq`` per key wins; keys already emitted by earlier batches are
     dropped by an anti join against the sink.
     """
-    sink = EpochTable(spark, out_dir, schemas.LANDED_READINGS)
+    sink = BatchTable(spark, out_dir, schemas.LANDED_READINGS)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        if sink.has_epoch(epoch):
+        tag = _batch_tag(spark, checkpoint_dir, epoch)
+        if sink.has_batch(tag):
             return
-        firsts = keep_first_arrival(batch, key=RAW_KEY).persist()
-        sink.append(_unseen(firsts, sink.read(), RAW_KEY).select("c.*"), epoch)
-        firsts.unpersist()
+        firsts = keep_first_arrival(batch, key=RAW_KEY)
+        sink.append(_unseen(firsts, sink.read(), RAW_KEY).select("c.*"), tag)
 
     _run(read_landing(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(process), checkpoint_dir)
     return sink.read()
@@ -107,7 +111,7 @@ def latest_per_series(
 
     Rows are cleaned one by one (no dedup).  A streaming aggregation keeps
     the maximum of ``(date_time, ingest_seq, value)`` per series in the state
-    store; each micro-batch's updated series replace theirs in the view.
+    store; each micro-batch's updated series are merged into the view.
     """
     view = VersionedTable(spark, out_dir, LATEST_SCHEMA)
     clean = type_readings(read_landing(spark, landing_dir, max_files_per_trigger))
@@ -116,13 +120,17 @@ def latest_per_series(
     )
 
     def process(batch: DataFrame, epoch: int) -> None:
-        if view.has_epoch(epoch):
+        tag = _batch_tag(spark, checkpoint_dir, epoch)
+        if view.has_batch(tag):
             return
         updates = batch.select(
             "station_id", "parameter", "m.date_time", "m.value", "m.ingest_seq"
         )
-        kept = view.read().join(updates.select("station_id", "parameter"), ["station_id", "parameter"], "left_anti")
-        view.replace(kept.unionByName(updates), epoch)
+        # Another stream may already have stored a newer reading of a series.
+        newest = view.read().unionByName(updates).groupBy("station_id", "parameter").agg(
+            F.max(F.struct("date_time", "ingest_seq", "value")).alias("m")
+        )
+        view.replace(newest.select("station_id", "parameter", "m.*"), tag)
 
     _run(latest.writeStream.outputMode("update").foreachBatch(process), checkpoint_dir)
     return view.read()
@@ -174,12 +182,12 @@ def landed_to_facts(
 
     First write wins across batches and against the stored facts; ids
     continue from the largest stored id.  A batch is written as a fact
-    batch tagged with its epoch, so a retried epoch is not applied twice.
+    batch tagged with its stream and epoch, so a retried epoch is not applied twice.
     """
     warehouse.init()
 
     def process(batch: DataFrame, epoch: int) -> None:
-        tag = f"e{epoch}"
+        tag = _batch_tag(spark, checkpoint_dir, epoch)
         if warehouse.has_batch(tag):
             return
         rows, n = insert_new_facts(

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sensorlake.warehouse.fs import Folders
 
 
-class EpochTable:
-    """Append-only table: one committed folder per micro-batch (epoch)."""
+class BatchTable:
+    """Append-only table: one committed folder per micro-batch.
+
+    Folders are numbered in writing order and carry the batch's tag, so a
+    retried batch can tell that it is already stored.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
@@ -20,41 +22,29 @@ class EpochTable:
     def _committed(self) -> list[str]:
         return [c for c in self.folders.children(self.root) if self.folders.committed(f"{self.root}/{c}")]
 
-    def has_epoch(self, epoch: int) -> bool:
-        return any(c.startswith(f"e{epoch:012d}-") for c in self._committed())
+    def has_batch(self, tag: str) -> bool:
+        return any(c.endswith(f"-{tag}") for c in self._committed())
 
-    def append(self, df: DataFrame, epoch: int) -> None:
-        path = f"{self.root}/e{epoch:012d}-{uuid.uuid4().hex[:8]}"
+    def append(self, df: DataFrame, tag: str) -> None:
+        number = 1 + max((int(c[1:].split("-")[0]) for c in self.folders.children(self.root)), default=0)
+        path = f"{self.root}/b{number:012d}-{tag}"
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
         self.folders.mark(path)
 
-    def read(self) -> DataFrame:
-        paths = [f"{self.root}/{c}" for c in self._committed()]
-        if not paths:
+    def _read(self, names: list[str]) -> DataFrame:
+        if not names:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{n}" for n in names])
 
-class VersionedTable:
-    """A table rewritten whole per micro-batch; readers take the newest committed version."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-        self.folders = Folders(spark, self.root)
+    def read(self) -> DataFrame:
+        return self._read(self._committed())
 
-    def _committed(self) -> list[str]:
-        return [c for c in self.folders.children(self.root) if self.folders.committed(f"{self.root}/{c}")]
 
-    def has_epoch(self, epoch: int) -> bool:
-        return any(c.startswith(f"v{epoch:012d}-") for c in self._committed())
+class VersionedTable(BatchTable):
+    """A table rewritten whole per micro-batch; readers take the newest committed version."""
 
-    def replace(self, df: DataFrame, epoch: int) -> None:
-        path = f"{self.root}/v{epoch:012d}-{uuid.uuid4().hex[:8]}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
-        self.folders.mark(path)
+    def replace(self, df: DataFrame, tag: str) -> None:
+        self.append(df, tag)
 
     def read(self) -> DataFrame:
-        versions = self._committed()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{versions[-1]}")
+        return self._read(self._committed()[-1:])

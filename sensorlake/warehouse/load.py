@@ -12,9 +12,8 @@ The dimension is a type-1 upsert: each loaded station gets the name of its
 latest register change, replacing a row with exactly that id.
 
 Scale notes: the key dedup shuffles on the fine key only; the stored facts
-are pruned to the batch's time range in the Parquet scan, and when the batch
-has a bounded number of keys they are broadcast into that scan, so the fact
-table itself is never shuffled.
+are pruned to the batch's time range in the Parquet scan before Spark joins
+them with the batch.
 """
 
 from __future__ import annotations
@@ -26,13 +25,12 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.config import work_root
 from sensorlake.functions import format_stored_time, normalize_text
 from sensorlake.operators.ranking import dense_positions_counted, stored_order
 from sensorlake.warehouse.store import Warehouse
 
 FACT_KEY = ("station_id", "parameter", "date_time")
-# Largest number of offered keys that is broadcast into the fact-table scan.
-BROADCAST_KEY_LIMIT = 2_000_000
 
 
 class LoadInterrupted(RuntimeError):
@@ -78,20 +76,10 @@ def _not_stored(candidates: DataFrame, existing: DataFrame) -> DataFrame:
     bounds = keys.agg(
         F.count(F.lit(1)).alias("n"), F.min("date_time").alias("lo"), F.max("date_time").alias("hi")
     ).first()
-    n_candidates = bounds["n"]
-    if n_candidates == 0:
+    if bounds["n"] == 0:
         return candidates.limit(0)
     # Pushed into the Parquet scan: only stored facts in the batch's time range.
     stored = existing.select(*FACT_KEY).where(F.col("date_time").between(bounds["lo"], bounds["hi"]))
-    if n_candidates <= BROADCAST_KEY_LIMIT:
-        taken = stored.alias("e").join(F.broadcast(keys.alias("c")), _null_safe("e", "c"), "left_semi")
-        # ``taken`` holds at most one row per candidate key: bounded, broadcast.
-        return cand.join(
-            F.broadcast(taken.alias("e")),
-            _null_safe("c", "e", ("station_id", "parameter"))
-            & F.col("c.stored_time").eqNullSafe(F.col("e.date_time")),
-            "left_anti",
-        )
     return cand.join(
         stored.alias("e"),
         _null_safe("c", "e", ("station_id", "parameter")) & F.col("c.stored_time").eqNullSafe(F.col("e.date_time")),
@@ -148,7 +136,8 @@ def stations_for_load(station_ids: DataFrame, station_updates: DataFrame) -> Dat
 
 def upsert_stations(dimension: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Type-1 upsert: new rows replace dimension rows with exactly their id."""
-    kept = dimension.join(new_rows.select("station_id"), "station_id", "left_anti")
+    loaded = new_rows.select(F.col("station_id").alias("_loaded"))
+    kept = dimension.join(loaded, F.col("station_id").eqNullSafe(F.col("_loaded")), "left_anti")
     return kept.unionByName(new_rows.select("station_id", "station_name"))
 
 
@@ -167,7 +156,9 @@ def load_star_schema(
     crash at that point would leave it; a rerun completes the load.
     """
     warehouse.init()
-    offered = offered.persist(StorageLevel.MEMORY_AND_DISK)
+    # Read several times, also by the caller: kept in the shared folder.
+    work_root(offered.sparkSession)
+    offered = offered.checkpoint()
     ids = dimension_stations if dimension_stations is not None else offered.select("station_id")
     dim_rows = stations_for_load(ids, station_updates)
     current = warehouse.read_stations()

@@ -39,6 +39,8 @@ def test_failure_reasons(spark):
         (200, '{"items": 5}', "no_items"),
         (200, '{"items": {"a": 1}}', "no_items"),
         (200, '"text"', "no_items"),
+        (200, '{"items": []} trailing', "malformed"),
+        (200, '{"items": "[1]"}', "no_items"),
     ]
     df = measure_rows(spark, [("S1", s, b) for s, b, _ in bodies])
     got = [r.reason for r in classify_responses(df, schemas.CATALOG_ITEM).orderBy("request_id").collect()]
