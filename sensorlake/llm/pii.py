@@ -50,11 +50,23 @@ PATTERNS = {
 }
 
 
-def _pattern() -> re.Pattern:
+# A type is looked for only in texts that hold one of its marks, which is much
+# quicker to tell.
+MARKS = {
+    "email": r"@",
+    "secret": r"AKIA|token|password",
+    "ip": r"\d\.\d",
+    "phone": r"\+\d",
+    "card": r"\d{4}[ -]?\d{4}",
+    "name": "|".join(f"{t}[. ]" for t in TITLES),
+}
+
+
+def _pattern(kinds: tuple[str, ...]) -> re.Pattern:
     # A look-behind has a fixed width, so there is one for each title and dot.
     titles = "|".join(f"(?<=\\b{re.escape(t)}{dot} )" for t in TITLES for dot in ("", r"\."))
     named = PATTERNS | {"name": PATTERNS["name"].replace(r"(?<=\b(?:TITLE) )", f"(?:{titles})(?=[^\\W\\d_a-zа-яё])")}
-    return re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in named.items()))
+    return re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in named.items() if kind in kinds))
 
 
 def _number(key: bytes, *parts: object) -> int:
@@ -144,12 +156,21 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
 
 def replacer(key: bytes) -> Callable[[Column], Column]:
     """A column function giving ``text`` with surrogates and their number."""
-    pattern = _pattern()
+    marks = {kind: re.compile(p) for kind, p in MARKS.items()}
 
     @F.pandas_udf("text string, replaced int")
     def replaced(texts: pd.Series) -> pd.DataFrame:
-        swap = lambda m: surrogate(key, m.lastgroup, m[0])
-        return pd.DataFrame([(None, 0) if t is None else pattern.subn(swap, t) for t in texts], columns=["text", "replaced"])
+        patterns: dict[tuple[str, ...], re.Pattern] = {}
+
+        def swapped(text: str | None) -> tuple[str | None, int]:
+            kinds = tuple(kind for kind, mark in marks.items() if text and mark.search(text))
+            if not kinds:
+                return text, 0
+            if kinds not in patterns:
+                patterns[kinds] = _pattern(kinds)
+            return patterns[kinds].subn(lambda m: surrogate(key, m.lastgroup, m[0]), text)
+
+        return pd.DataFrame([swapped(t) for t in texts], columns=["text", "replaced"])
 
     return replaced
 
