@@ -62,11 +62,16 @@ def type_readings(df: DataFrame, strict: bool = False, carry: Sequence[str] = ()
         value.alias("value"),
         *carry,
     )
+    usable = F.col("value").isNotNull() & ~F.isnan("value")
+    named = F.col("parameter").isNotNull()
+    if strict:
+        # The value is looked at first, so that bad text fails the run in rows
+        # without a parameter too.
+        named = F.when(usable, named)
     return typed.where(
         F.col("date_time").isNotNull()
-        # The value is looked at first, so that bad text fails a strict run in
-        # rows without a parameter too.
-        & F.when(F.col("value").isNotNull() & ~F.isnan("value"), F.col("parameter").isNotNull())
+        & usable
+        & named
     )
 
 
