@@ -32,6 +32,12 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def other_columns(df: DataFrame, *added: str) -> list[str]:
+    """The columns of ``df`` but for those that columns named ``added`` replace."""
+    replaced = {name.lower() for name in added}
+    return [c for c in df.columns if c.lower() not in replaced]
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

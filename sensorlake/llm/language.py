@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import id_remainder, read
+from sensorlake.llm.common import id_remainder, other_columns, read
 from sensorlake.llm.shingles import mix
 
 #: Texts per language that the filter is built from; the rest are not needed.
@@ -96,7 +96,8 @@ def identify(docs: DataFrame, languages: list[str], table: np.ndarray, text_col:
     """``docs`` with ``lang_pred`` and ``score``, the winner's share of matches.
 
     A text that is null or has no letter is ``und`` with score 0.  Ties go to
-    the language that is first by name.
+    the language that is first by name.  Columns of ``docs`` with the names of
+    the new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(table)
     bits = np.arange(len(languages), dtype=np.int64)
@@ -122,7 +123,7 @@ def identify(docs: DataFrame, languages: list[str], table: np.ndarray, text_col:
                 rows.append((languages[best], float(likely[best] / total) if total else 0.0))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
-    return docs.withColumn("_found", decide(text_col)).select(*docs.columns, "_found.*")
+    return docs.withColumn("_found", decide(text_col)).select(*other_columns(docs, "lang_pred", "score"), "_found.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.llm.common import join_null_safe, read, written
+from sensorlake.llm.common import other_columns, read, written
 from sensorlake.llm.url_filter import host_of
 
-#: Streams are aligned in this many parts per host before the parts are.
-PARTS = 16
+#: The wrappers that tasks found for a host are aligned in this many parts
+#: before the parts are.
+PARTS = 256
+WRAPPER = "host string, wrapper array<string>"
 LONGEST_GROUP = 8
 
 # Elements that only mark words inside a block.
@@ -124,6 +126,12 @@ def _infer(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": group["host"].iloc[:1].to_numpy(), "wrapper": [wrapper]})
 
 
+def _infer_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        if len(batch):
+            yield pd.concat([_infer(group) for _, group in batch.groupby("host")])
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def _stream(pages: pd.Series) -> pd.Series:
     return pd.Series([fold([name for name, _ in tokens(p)]) for p in pages], dtype=object)
@@ -132,13 +140,14 @@ def _stream(pages: pd.Series) -> pd.Series:
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """(host, wrapper) from all ``pages`` (host, html).
 
-    Only the different streams of a host are aligned, first in parts, so a
-    host with a third of all pages is not one task's work.
+    Only the different streams of a host are aligned: first batch by batch
+    where they lie, then the few results in parts, so no task gathers all
+    streams of a host with a third of all pages.
     """
     streams = pages.select("host", _stream("html").alias("wrapper")).distinct()
-    parts = streams.withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(PARTS))).groupBy("host", "part")
-    schema = "host string, wrapper array<string>"
-    return parts.applyInPandas(lambda group: _infer(group), schema).groupBy("host").applyInPandas(lambda group: _infer(group), schema)
+    aligned = streams.mapInPandas(_infer_batches, WRAPPER)
+    parts = aligned.withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(PARTS))).groupBy("host", "part")
+    return parts.applyInPandas(lambda group: _infer(group), WRAPPER).groupBy("host").applyInPandas(lambda group: _infer(group), WRAPPER)
 
 
 def article_slots(wrapper: list[str]) -> tuple[set[str], set[str]]:
@@ -184,10 +193,10 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", name
 
     Pages without a usable address share one wrapper.
     """
-    hosted = pages.withColumn("host", host_of(F.col(url_col)))
-    wrappers = written(infer_wrappers(hosted.select("host", F.col(html_col).alias("html"))), "wrappers")
-    joined = join_null_safe(hosted, wrappers, ["host"])
-    return joined.withColumn(name, _main_text(html_col, "wrapper")).select(*[c for c in pages.columns if c != name], name)
+    hosted = pages.select("*", host_of(F.col(url_col)).alias("_host"))
+    wrappers = written(infer_wrappers(hosted.select(F.col("_host").alias("host"), F.col(html_col).alias("html"))), "wrappers")
+    joined = hosted.join(wrappers.select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper")), "_host")
+    return joined.select(*other_columns(pages, name), _main_text(html_col, "_wrapper").alias(name))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ no model code.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -17,7 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import id_remainder, read, written
+from sensorlake.llm.common import id_remainder, other_columns, read, written
 
 #: Labelled texts the rules are learned from, chosen by a hash of the id.
 TRAINING_TEXTS = 10_000
@@ -54,8 +55,8 @@ class Rule:
     bounds: tuple[tuple[str, bool, float], ...]
     weight: float = 0.0
 
-    def holds(self) -> Column:
-        return reduce(lambda a, b: a & b, [F.col(n) <= v if upper else F.col(n) > v for n, upper, v in self.bounds])
+    def holds(self, statistic: Callable[[str], Column] = F.col) -> Column:
+        return reduce(lambda a, b: a & b, [statistic(n) <= v if upper else statistic(n) > v for n, upper, v in self.bounds])
 
 
 @dataclass(frozen=True)
@@ -65,9 +66,14 @@ class RuleEnsemble:
     constant: float = 0.0
     rules: list[Rule] = field(default_factory=list)
 
-    def score(self) -> Column:
-        total = reduce(lambda a, r: a + F.when(r.holds(), r.weight).otherwise(0.0), self.rules, F.lit(self.constant))
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
+    def score(self, text: Column) -> Column:
+        """How likely a text has label 1, from 0 to 1."""
+        def weighed(measured: Column) -> Column:
+            held = [F.when(r.holds(measured.getField), r.weight).otherwise(0.0) for r in self.rules]
+            return F.lit(1.0) / (F.lit(1.0) + F.exp(-reduce(lambda a, b: a + b, held, F.lit(self.constant))))
+
+        # The outer transform measures a text once rather than for every rule.
+        return F.transform(F.array(F.struct(*[c.alias(n) for n, c in statistics(text).items()])), weighed)[0]
 
 
 def _paths(node, names: list[str], bounds: tuple = ()) -> set[tuple]:
@@ -106,10 +112,12 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality
 
 
 def score(docs: DataFrame, model: RuleEnsemble, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on)."""
-    columns = [F.col(c) for c in docs.columns]
-    measured = docs.select(F.struct(*columns).alias("_row"), *[c.alias(n) for n, c in statistics(F.col(text_col)).items()])
-    return measured.select("_row.*", model.score().alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
+
+    Columns of ``docs`` with these names are replaced.
+    """
+    scored = docs.select(*other_columns(docs, "score", "predicted"), model.score(F.col(text_col)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,4 +140,4 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` without the texts predicted to be of low quality."""
-    return score(docs, train(_training_rows(spark, data_dir))).where("predicted = 1").select(*docs.columns)
+    return docs.where(train(_training_rows(spark, data_dir)).score(F.col("text")) >= 0.5)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import read
+from sensorlake.llm.common import other_columns, read
 
 #: A block is eight 64-bit words; a key sets one bit in each.
 BLOCK_BITS = 16
@@ -64,7 +64,8 @@ def judge(urls: DataFrame, rules: DataFrame, url_col: str = "url", default: str
     ``rules`` has host, path and verdict.  A rule covers its host and all
     subdomains where the path starts with the rule's; the longest rule wins,
     and among repeats of one rule ``block`` does.  Addresses without a rule
-    get ``default``; a null address has an empty host and path.
+    get ``default``; a null address has an empty host and path.  Columns of
+    ``urls`` with the names of the new ones are replaced.
     """
     rules = rules.select(
         F.translate("host", string.ascii_uppercase, string.ascii_lowercase).alias("rule_host"), F.col("path").alias("rule_path"), "verdict"
@@ -96,10 +97,11 @@ def judge(urls: DataFrame, rules: DataFrame, url_col: str = "url", default: str
     strongest = possible.join(rules, ["key", "rule_host", "rule_path"]).groupBy("url").agg(
         F.max(F.struct(F.char_length("key"), F.char_length("rule_host"), F.col("key").alias("rule"), "verdict")).alias("best")
     )
-    verdicts = strongest.select(F.col("url").alias("_url"), "best.rule", "best.verdict")
+    verdicts = strongest.select(F.col("url").alias("_url"), F.col("best.rule").alias("_rule"), F.col("best.verdict").alias("_verdict"))
     return urls.join(verdicts, F.col(url_col) == F.col("_url"), "left").select(
-        *urls.columns, host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"), "rule",
-        F.coalesce("verdict", F.lit(default)).alias("verdict"),
+        *other_columns(urls, "host", "path", "rule", "verdict"),
+        host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"),
+        F.col("_rule").alias("rule"), F.coalesce("_verdict", F.lit(default)).alias("verdict"),
     )
 
 
