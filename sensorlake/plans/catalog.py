@@ -184,6 +184,12 @@ def select_by_unit(catalog: DataFrame, rules: DataFrame) -> DataFrame:
     return catalog.join(r, cond, "left_semi")
 
 
+def tracked_measures(catalog: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """The catalog's oxygen and conductivity measures; with ``rules``, only those in a rule's unit."""
+    tracked = catalog.where(F.col("parameter").isin(list(TARGET_PARAMETERS)))
+    return tracked if rules is None else select_by_unit(tracked, rules)
+
+
 def select_measures_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-aware selection of catalog measures against the parameter rules."""
     return select_by_unit(catalog_from_responses(spark, data_dir), read_parameter_rules(spark, data_dir))
@@ -267,6 +273,7 @@ def fetch_raw_counted(
     reading_responses: DataFrame,
     limit: int = 10,
     catalog: DataFrame | None = None,
+    rules: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
     """Live-path raw rows and their number.
 
@@ -275,10 +282,11 @@ def fetch_raw_counted(
     response.  Returns ``ingest_seq, station_id, parameter, date_time,
     value`` with ``ingest_seq`` numbering rows 1, 2, ... by station, catalog
     position and reading position.  ``catalog`` may pass in an already
-    computed :func:`latest_catalog`.
+    computed :func:`latest_catalog`, and ``rules`` narrow the measures to the
+    rules' units (see :func:`tracked_measures`).
     """
     current = catalog if catalog is not None else latest_catalog(measure_responses)
-    selected = current.where(F.col("parameter").isin(list(TARGET_PARAMETERS)))
+    selected = tracked_measures(current, rules)
     classified = classify_responses(reading_responses, schemas.READING_ITEM)
     newest = newest_usable(classified, F.col("measure_id"), "measure_key").select(
         F.col("measure_key").alias("measure_id"), "items"
@@ -339,19 +347,23 @@ FETCH_RAW_READINGS_SQL = f"WITH {fetch_raw_cte()} SELECT * FROM raw"
 # --- failures, health, retries and requests ---------------------------------------------
 
 
-def classified_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_both(measure_responses: DataFrame, reading_responses: DataFrame) -> DataFrame:
     """Both endpoints' responses with ``endpoint``, ``reason`` and ``usable`` (items dropped)."""
-    catalog = classify_responses(read_measure_responses(spark, data_dir), schemas.CATALOG_ITEM).select(
+    catalog = classify_responses(measure_responses, schemas.CATALOG_ITEM).select(
         F.lit("catalog").alias("endpoint"), "request_id", "url", "requested_at", "status", "reason", "usable",
         F.size("items").alias("n_items"),
     )
-    readings = classify_responses(read_reading_responses(spark, data_dir), schemas.READING_ITEM).select(
+    readings = classify_responses(reading_responses, schemas.READING_ITEM).select(
         F.lit("readings").alias("endpoint"), "request_id", "url", "requested_at", "status", "reason", "usable",
         F.size("items").alias("n_items"),
     )
     return catalog.unionByName(readings)
 
 
+def classified_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify_both(read_measure_responses(spark, data_dir), read_reading_responses(spark, data_dir))
+
+
 CLASSIFIED_SQL = f"""
 classified AS (
   SELECT 'catalog' AS endpoint, request_id, url, requested_at, status, {response_reason_sql()} AS reason,

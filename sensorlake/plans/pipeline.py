@@ -2,7 +2,7 @@
 
 Steps: each station's newest usable catalog; the oxygen and conductivity
 measures in it; the first 10 items of each measure's newest usable readings
-response (failed responses are skipped, never fatal); raw snapshot; lenient
+response (failed responses are skipped, or end a strict run); raw snapshot; lenient
 cleaning (newest 10 per series); clean snapshot; dimension upsert for every
 station with raw rows; fact append.  Stations without raw rows get no
 writes, and a run without raw rows writes nothing.
@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.config import new_run_dir
 from sensorlake.functions import normalize_text
-from sensorlake.operators import TARGET_PARAMETERS
-from sensorlake.plans.catalog import fetch_raw_counted, fetch_raw_cte, latest_catalog
+from sensorlake.plans.catalog import classify_both, fetch_raw_counted, fetch_raw_cte, latest_catalog, tracked_measures
 from sensorlake.plans.loads import inserted_rows_sql
 from sensorlake.plans.sql_common import normalized_sql, parsed_time_sql
 from sensorlake.plans.common import seeded_warehouse
@@ -57,18 +56,25 @@ def run_station_pipeline(
     out_dir: str,
     readings_limit: int = 10,
     per_series_limit: int = 10,
+    strict: bool = False,
+    rules: DataFrame | None = None,
 ) -> RunReport:
-    """Run the whole pipeline and return per-stage row counts."""
+    """Run the whole pipeline and return per-stage row counts.
+
+    With ``strict``, any failed response ends the run with an error before
+    anything is written.  ``rules`` (parameter, unit_name) leave out measures
+    in other units, so that one series does not mix two.
+    """
+    if strict:
+        failed = classify_both(measure_responses, reading_responses).where("not usable").first()
+        if failed:
+            raise ValueError(f"{failed['endpoint']} request {failed['request_id']} failed: {failed['reason']}")
     report = RunReport()
     catalog = latest_catalog(measure_responses).persist(StorageLevel.MEMORY_AND_DISK)
-    found = catalog.agg(
-        F.count(F.lit(1)).alias("found"),
-        F.count(F.when(F.col("parameter").isin(list(TARGET_PARAMETERS)), 1)).alias("selected"),
-    ).first()
-    report.counts["measures_found"] = found["found"]
-    report.counts["measures_selected"] = found["selected"]
-
-    raw, n_raw = fetch_raw_counted(measure_responses, reading_responses, readings_limit, catalog=catalog)
+    report.counts["measures_found"] = catalog.count()
+    report.counts["measures_selected"] = tracked_measures(catalog, rules).count()
+
+    raw, n_raw = fetch_raw_counted(measure_responses, reading_responses, readings_limit, catalog=catalog, rules=rules)
     catalog.unpersist()
     # The double, as the shortest text that reads back to the same value.
     raw = raw.withColumn("value", F.col("value").cast("string"))

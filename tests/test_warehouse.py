@@ -36,20 +36,20 @@ T = dt.datetime(2026, 2, 11, 20, 1, 12)
 def test_one_station_two_parameters_loads_four_rows_and_rerun_adds_none(spark):
     rows = []
     for p, param in enumerate(["dissolved_oxygen", "conductivity"]):
-        rows += [(10 * p + 1, "e64999a", param, T, 11.4), (10 * p + 2, "e64999a", param, T - dt.timedelta(hours=1), 11.38)]
+        rows += [(10 * p + 1, "k10203b", param, T, 7.9), (10 * p + 2, "k10203b", param, T - dt.timedelta(hours=1), 7.85)]
     wh = warehouse(spark)
     offered = clean(spark, rows)
-    ups = updates(spark, [(1, "E64999A", "Hipper Park Road Bridge")])
+    ups = updates(spark, [(1, "K10203B", "Mill Lane Weir")])
     first = load_star_schema(wh, offered, ups)
     assert (first.offered, first.inserted) == (4, 4)
     expected = [
-        (1, "e64999a", "conductivity", "2026-02-11 20:01:12", 11.4),
-        (2, "e64999a", "conductivity", "2026-02-11 19:01:12", 11.38),
-        (3, "e64999a", "dissolved_oxygen", "2026-02-11 20:01:12", 11.4),
-        (4, "e64999a", "dissolved_oxygen", "2026-02-11 19:01:12", 11.38),
+        (1, "k10203b", "conductivity", "2026-02-11 20:01:12", 7.9),
+        (2, "k10203b", "conductivity", "2026-02-11 19:01:12", 7.85),
+        (3, "k10203b", "dissolved_oxygen", "2026-02-11 20:01:12", 7.9),
+        (4, "k10203b", "dissolved_oxygen", "2026-02-11 19:01:12", 7.85),
     ]
     assert facts(wh) == expected
-    assert [tuple(r) for r in wh.read_stations().collect()] == [("e64999a", "Hipper Park Road Bridge")]
+    assert [tuple(r) for r in wh.read_stations().collect()] == [("k10203b", "Mill Lane Weir")]
     second = load_star_schema(wh, offered, ups)
     assert (second.offered, second.inserted) == (4, 0)
     assert facts(wh) == expected
@@ -128,8 +128,8 @@ def test_init_leaves_existing_tables_alone(spark):
 def test_cleaning_then_load_gives_four_facts(spark):
     raw_rows = []
     for p in ["DISSOLVED OXYGEN", "CONDUCTIVITY"]:
-        raw_rows += [(len(raw_rows) + 1, "E64999A", p, "2026-02-11T20:01:12", "11.4"),
-                     (len(raw_rows) + 2, "E64999A", p, "2026-02-11T19:01:12", "11.38")]
+        raw_rows += [(len(raw_rows) + 1, "K10203B", p, "2026-02-11T20:01:12", "7.9"),
+                     (len(raw_rows) + 2, "K10203B", p, "2026-02-11T19:01:12", "7.85")]
     raw = spark.createDataFrame(raw_rows, schemas.RAW_READINGS)
     wh = warehouse(spark)
     load_star_schema(wh, clean_readings(raw), updates(spark, []))
