@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.common import id_remainder, other_columns, read
+from sensorlake.llm.sentencepiece import portions
 from sensorlake.llm.shingles import mix
 
 #: Texts per language that the filter is built from; the rest are not needed.
@@ -57,8 +58,9 @@ def slots(hashes: np.ndarray) -> list[np.ndarray]:
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
-            values, counts = np.unique(np.concatenate([grams(t) for t in texts]), return_counts=True)
-            yield pd.DataFrame({"lang": lang, "gram": values.astype(np.int64), "n": counts})
+            for portion in portions(texts):
+                values, counts = np.unique(np.concatenate([grams(t) for t in portion]), return_counts=True)
+                yield pd.DataFrame({"lang": lang, "gram": values.astype(np.int64), "n": counts})
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id") -> tuple[list[str], np.ndarray]:
@@ -67,15 +69,16 @@ def train(labelled: DataFrame, id_col: str = "doc_id") -> tuple[list[str], np.nd
     Rows without a text or language teach nothing.  At most
     ``TRAINING_TEXTS`` texts per language are used, chosen by a hash of the id.
     """
+    usable = labelled.where("text is not null and lang is not null").select(id_col, "lang", "text")
+    if len(usable.select("lang").distinct().take(MAX_LANGUAGES + 1)) > MAX_LANGUAGES:
+        raise ValueError(f"one table holds {MAX_LANGUAGES} languages at most")
+    # Only ids are ranked, so no text is shuffled.  Their number is bounded by
+    # the two limits, which makes them fit a broadcast.
     any_order = Window.partitionBy("lang").orderBy(F.xxhash64(id_col), id_col)
-    sample = (
-        labelled.where("text is not null and lang is not null").select(id_col, "lang", "text")
-        .withColumn("place", F.row_number().over(any_order)).where(F.col("place") <= TRAINING_TEXTS)
-    )
+    chosen = usable.select(id_col, "lang").distinct().withColumn("place", F.row_number().over(any_order)).where(F.col("place") <= TRAINING_TEXTS)
+    sample = usable.join(F.broadcast(chosen.drop("place")), [id_col, "lang"], "left_semi")
     counts = sample.select("lang", "text").mapInPandas(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"{len(totals)} languages; one table holds {MAX_LANGUAGES}")
     languages = sorted(totals)
     table = np.zeros(1 << SLOT_BITS, dtype=np.int64)
     if not languages:

@@ -208,7 +208,7 @@ class Encoder:
         ]
 
 
-def _portions(texts: pd.Series) -> Iterator[list[str | None]]:
+def portions(texts: pd.Series) -> Iterator[list[str | None]]:
     """The texts in order, in lists of about ``PORTION_CHARS`` characters."""
     portion, size = [], 0
     for text in texts:
@@ -235,7 +235,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", name
     def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(Vocabulary(**shared.value))
         for batch in texts:
-            yield pd.Series([ids for portion in _portions(batch) for ids in encoder.encode(portion)], dtype=object)
+            yield pd.Series([ids for portion in portions(batch) for ids in encoder.encode(portion)], dtype=object)
 
     return docs.withColumn(name, encoded(text_col))
 
