@@ -3,7 +3,9 @@
 Every document is reduced to the smallest hashes of its five-word shingles.
 Inverted lists of these retained values show which documents overlap, the
 overlap of two sketches estimates their similarity, and only pairs that may
-reach it are compared on their full shingle sets.
+reach it are compared on their full shingle sets.  Documents made of widely
+shared passages meet no common leader often enough there, so those that are
+still apart are looked for again by keys of several MinHash values each.
 
 Two documents are linked when they share at least ``similarity`` of the
 union of their shingles; a component holds everything reachable over links.
@@ -31,6 +33,10 @@ ESTIMATED = 128
 #: A pair goes on to the exact comparison when its estimate is at least this
 #: share of the similarity; over five standard deviations below it.
 ESTIMATE_SLACK = 0.73
+#: MinHash keys of a document, and the values in each: two documents at exactly
+#: the required similarity share no key in about one of 57,000 cases.
+BANDS = 20
+BAND_VALUES = 3
 #: Shingles compared in one task; larger groups are compared block by block.
 BLOCK_SHINGLES = 4_000_000
 
@@ -40,8 +46,25 @@ SKETCH = T.StructType([
     T.StructField("set_a", T.LongType()),
     T.StructField("set_b", T.LongType()),
     T.StructField("sketch", T.ArrayType(T.LongType())),
+    T.StructField("bands", T.ArrayType(T.LongType())),
 ])
 
+_FACTORS = mix(np.arange(1, BANDS * BAND_VALUES + 1, dtype=np.uint64)) | np.uint64(1)
+_HASHED_AT_ONCE = 2048
+
+
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """One key for each band: a hash of the set's smallest values in ``BAND_VALUES`` orders."""
+    if not len(values):
+        return values
+    lowest = np.full(len(_FACTORS), np.iinfo(np.uint64).max, dtype=np.uint64)
+    for i in range(0, len(values), _HASHED_AT_ONCE):
+        np.minimum(lowest, (values[i : i + _HASHED_AT_ONCE, None] * _FACTORS).min(axis=0), out=lowest)
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for column in lowest.reshape(BANDS, BAND_VALUES).T:
+        keys = mix(keys * _FACTORS[0] + column)
+    return keys
+
 
 @F.pandas_udf(SKETCH)
 def _sketch(texts: pd.Series) -> pd.DataFrame:
@@ -54,6 +77,7 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
             int(values.sum(dtype=np.uint64).astype(np.int64)),
             int(again.sum(dtype=np.uint64).astype(np.int64)),
             values[:LISTED].astype(np.int64),
+            band_keys(values).astype(np.int64),
         ))
     return pd.DataFrame(rows, columns=SKETCH.names)
 
@@ -63,8 +87,8 @@ def _groups(distinct: DataFrame) -> DataFrame:
 
     In every inverted list the document with the most widely shared sketch
     leads.  Documents that meet one leader in a quarter of their values form
-    its group, so a node is in four groups at most, and two similar documents
-    share the leaders of their common lists.
+    its group, so a node is in four groups at most.  Similar documents whose
+    common lists have many leaders are left to ``_groups_apart``.
     """
     listed = distinct.select("node", "n_shingles", F.explode("sketch").alias("value"))
     shared = listed.groupBy("value").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -84,6 +108,21 @@ def _groups(distinct: DataFrame) -> DataFrame:
     return met.where((F.col("leader") == F.col("node")) | (F.col("common") * 4 >= F.least("n_shingles", F.lit(LISTED))))
 
 
+def _groups_apart(distinct: DataFrame, components: DataFrame) -> DataFrame:
+    """(leader, node, n_shingles): documents that share a MinHash key, for each
+    key that more than one component holds."""
+    keyed = distinct.join(components, "node", "left").select(
+        "node", "n_shingles", F.coalesce("component", "node").alias("component"), F.explode("bands").alias("leader")
+    )
+    held = keyed.groupBy("leader").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.count(F.lit(1)).alias("members"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("nodes"),
+    )
+    # Keys with the same documents would only repeat the comparison.
+    apart = held.where("low <> high").groupBy("members", "nodes").agg(F.min("leader").alias("leader")).select("leader")
+    return keyed.join(apart, "leader").select("leader", "node", "n_shingles")
+
+
 def _blocks(groups: DataFrame) -> DataFrame:
     """Deal each group into blocks of bounded size, and the blocks into pairs."""
     sizes = groups.groupBy("leader").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("total"))
@@ -152,6 +191,12 @@ def _links(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
     return links[links["node"] != links["low"]]
 
 
+def _compared(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, low): the links found inside each group."""
+    placed = docs.join(_blocks(groups), "node")
+    return placed.groupBy("leader", "first", "second").applyInPandas(_links, "node long, low long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Component of every row of ``docs``.
 
@@ -166,16 +211,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same = ["n_shingles", "set_a", "set_b"]
     filled = sketched.where("n_shingles > 0 and node is not null")
     # Equal sets have equal sketches, so any of the copies' will do.
-    copies = written(filled.groupBy(*same).agg(F.min("node").alias("first_copy"), F.first("sketch").alias("sketch")), "copies")
-    distinct = copies.select(F.col("first_copy").alias("node"), "n_shingles", "sketch")
-    placed = _blocks(_groups(distinct))
-    compared = docs.join(placed, "node").groupBy("leader", "first", "second").applyInPandas(_links, "node long, low long")
-    repeated_ids = filled.join(copies.drop("sketch"), same).select("node", F.col("first_copy").alias("low")).where("node <> low")
+    copies = written(filled.groupBy(*same).agg(F.min("node").alias("first_copy"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "copies")
+    distinct = copies.select(F.col("first_copy").alias("node"), "n_shingles", "sketch", "bands")
+    copies = copies.drop("sketch", "bands")
+    repeated_ids = filled.join(copies, same).select("node", F.col("first_copy").alias("low")).where("node <> low")
     multiple = filled.groupBy("node").agg(F.min("set_a").alias("a"), F.max("set_a").alias("b")).where("a <> b").select("node")
-    links = compared.unionByName(repeated_ids.join(multiple, "node", "left_semi"))
+    links = _compared(docs, _groups(distinct)).unionByName(repeated_ids.join(multiple, "node", "left_semi"))
     components = connected_components(links)
+    more = written(_compared(docs, _groups_apart(distinct, components)), "more_links")
+    if not more.isEmpty():
+        components = connected_components(components.withColumnRenamed("component", "low").unionByName(more))
     found = (
-        sketched.join(copies.drop("sketch"), same, "left")
+        sketched.join(copies, same, "left")
         .join(components.withColumnRenamed("node", "first_copy"), "first_copy", "left")
         .withColumn("component_id", F.coalesce("component", "first_copy", "node"))
     )

@@ -46,6 +46,18 @@ def test_components_equal_all_pairs(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_copies_made_of_widely_shared_passages(spark):
+    rng = random.Random(7)
+    passages = [[f"p{p}x{i}" for i in range(30)] for p in range(60)]
+    texts = []
+    for _ in range(150):
+        words = sum(rng.sample(passages, 8), [])
+        texts += [" ".join(words), edited(rng, words, 4)]
+    rows = list(enumerate(texts))
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == all_pairs(rows)
+
+
 def test_odd_rows(spark):
     text = "a b c d e f g"
     rows = [(1, text, 5), (1, text, 5), (2, text, 6), (None, text, 7), (None, None, 8), (3, None, 9)]
