@@ -39,14 +39,28 @@ FIRST_NAMES = {
 # Titles that come before a person's name.
 TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "г-н", "г-жа"]
 
+# A name is up to four capitalised parts, with hyphens, apostrophes, initials
+# and the small words of surnames.
+_PART = r"(?:[^\W\d_a-zа-яё]\.(?= )|[^\W\d_a-zа-яё][^\W\d_]*(?:['’-][^\W\d_]+)*)"
+_SMALL = r"(?:(?:van|von|der|den|de|del|della|di|da|dos|la|le|bin|ibn|al|el) )"
+
+# Phone numbers: North American with or without +1, others with their country
+# code, and national ones that start with 0 and are no date.
+_PHONES = [
+    r"(?<![\w.+-])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\)[ .-]?|[2-9]\d\d[ .-])\d{3}[ .-]?\d{4}(?!\w)",
+    r"\+(?=(?:\D{0,2}\d){8})\d{1,3}(?:[ ./-]{0,2}\(?\d{1,4}\)?){2,7}(?!\w)",
+    r"(?<![\w.+-])(?!\d\d?[./ -]\d\d?[./ -]\d{4}(?!\d))(?=(?:\D{0,2}\d){9})\(?0\d{1,4}\)?(?:[ ./-]{1,2}\d{1,8}){1,5}(?!\w)",
+    r"(?<![\w.+-])0[1-9]\d{8,9}(?!\w)",
+]
+
 # What is looked for, by type; the first type to match at a place wins.
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|(?:(?<=token = \")|(?<=token=\")|(?<=password=)|(?<=password = ))[^\s\"]{8,}",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w.]*\d)",
-    "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}\b",
+    "phone": "|".join(_PHONES),
     "card": r"(?<![\w.])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}\b",
-    "name": r"(?<=\b(?:TITLE) )[^\W\d_]+(?: [^\W\d_a-zа-яё][^\W\d_]+)?",
+    "name": rf"{_SMALL}*{_PART}(?: {_SMALL}*{_PART}){{0,3}}",
 }
 
 
@@ -56,7 +70,7 @@ MARKS = {
     "email": r"@",
     "secret": r"AKIA|token|password",
     "ip": r"\d\.\d",
-    "phone": r"\+\d",
+    "phone": r"\+\d|\(\d{2,5}\)|\d{2}[ ./-]{1,2}\d|0\d{9}",
     "card": r"\d{4}[ -]?\d{4}",
     "name": "|".join(f"{t}[. ]" for t in TITLES),
 }
@@ -65,7 +79,7 @@ MARKS = {
 def _pattern(kinds: tuple[str, ...]) -> re.Pattern:
     # A look-behind has a fixed width, so there is one for each title and dot.
     titles = "|".join(f"(?<=\\b{re.escape(t)}{dot} )" for t in TITLES for dot in ("", r"\."))
-    named = PATTERNS | {"name": PATTERNS["name"].replace(r"(?<=\b(?:TITLE) )", f"(?:{titles})(?=[^\\W\\d_a-zа-яё])")}
+    named = PATTERNS | {"name": f"(?:{titles}){PATTERNS['name']}"}
     return re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in named.items() if kind in kinds))
 
 
@@ -132,10 +146,12 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
         labels, top = domain.rsplit(".", 1)
         return f"{encipher(key, 'email name', name)}@{encipher(key, 'email domain', labels)}.{top}.example"
     if kind == "phone":
-        country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
-        # North American area codes and exchanges start with 2 to 9.
+        shown = re.match(r"\+\d{1,3}(?=\D)|\+\d|\(?00?|1(?=\D)|", value)[0]
+        # A North American number is the same with and without its country code.
+        country = "+1" if shown in ("", "1") else shown.lstrip("(")
+        # Its area code and exchange start with 2 to 9.
         valid = re.compile(r"\D*[2-9]\d\d\D*[2-9]" if country == "+1" else "")
-        return country + _walk(lambda v: encipher(key, f"phone {country}", v), value[len(country):], lambda v: bool(valid.match(v)))
+        return shown + _walk(lambda v: encipher(key, f"phone {country}", v), value[len(shown):], lambda v: bool(valid.match(v)))
     if kind == "card":
         digits = re.sub(r"\D", "", value)
         first = digits[0] + encipher(key, kind, digits[1:-1])
@@ -143,7 +159,7 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
         shown = iter(first + last)
         return re.sub(r"\d", lambda _: next(shown), value)
     if kind == "name":
-        first, _, last = value.partition(" ")
+        first, _, last = value.rpartition(" ")
         for group, names in FIRST_NAMES.items():
             if first in names and last:
                 order = sorted(names, key=lambda n: _number(key, group, n))
@@ -154,6 +170,36 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
     return ("AKIA" if value.startswith("AKIA") else "") + encipher(key, kind, value.removeprefix("AKIA"))
 
 
+def name_parts(key: bytes, name: str) -> dict[str, str]:
+    """The surrogate of each part of a name that may be mentioned alone."""
+    return {
+        old: new for old, new in zip(name.split(" "), surrogate(key, "name", name).split(" "))
+        if len(old) > 1 and not old.endswith(".") and not old.islower()
+    }
+
+
+def replace_all(key: bytes, pattern: re.Pattern, text: str) -> tuple[str, int]:
+    """``text`` with every match replaced, and every other mention of a name
+    that it matches; and the number of both."""
+    found = list(pattern.finditer(text))
+    parts: dict[str, str] = {}
+    for m in found:
+        if m.lastgroup == "name":
+            parts = name_parts(key, m[0]) | parts
+    mention = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(parts, key=len, reverse=True)))})(?!\w)") if parts else None
+    out, at, count = [], 0, len(found)
+    for m in [*found, None]:
+        between = text[at : m.start() if m else len(text)]
+        if mention:
+            between, more = mention.subn(lambda n: parts[n[0]], between)
+            count += more
+        out.append(between)
+        if m:
+            out.append(surrogate(key, m.lastgroup, m[0]))
+            at = m.end()
+    return "".join(out), count
+
+
 def replacer(key: bytes) -> Callable[[Column], Column]:
     """A column function giving ``text`` with surrogates and their number."""
     marks = {kind: re.compile(p) for kind, p in MARKS.items()}
@@ -168,7 +214,7 @@ def replacer(key: bytes) -> Callable[[Column], Column]:
                 return text, 0
             if kinds not in patterns:
                 patterns[kinds] = _pattern(kinds)
-            return patterns[kinds].subn(lambda m: surrogate(key, m.lastgroup, m[0]), text)
+            return replace_all(key, patterns[kinds], text)
 
         return pd.DataFrame([swapped(t) for t in texts], columns=["text", "replaced"])
 

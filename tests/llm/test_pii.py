@@ -42,6 +42,23 @@ def test_surrogates_are_distinct_and_keep_the_format(kind, values):
         assert all(group[a.split()[0]] == group[b.split()[0]] for a, b in zip(values, found))
 
 
+@pytest.mark.parametrize("number", [
+    "+33 1 23 45 67 89", "+1.663.555.6869", "+1 (663) 555-6869", "(663) 555-6869", "663-555-6869", "01 23 45 67 89", "(020) 7946 0958", "+49 (0)30 1234567",
+])
+def test_phone_formats(spark, number):
+    text = pseudonymize(spark.createDataFrame([(f"Call {number}, now.",)], "text string"), KEY).first()[0]
+    assert shape(text) == shape(f"Call {number}, now.") and number not in text
+
+
+def test_whole_names_and_their_later_mentions(spark):
+    text = "Mr O'Brien, Mr Jean-Luc Picard and Dr. John Paul Smith met. Smith left, then John Smith and Picard. On 01.02.2026 10:00 all was done."
+    found = pseudonymize(spark.createDataFrame([(text,)], "text string"), KEY).first()[0]
+    assert not re.search("Brien|Jean|Luc|Picard|John|Paul|Smith", found)
+    assert found.endswith(" On 01.02.2026 10:00 all was done.")
+    smith = re.search(r"Dr\. .* (\S+) met", found)[1]
+    assert found.count(smith) == 3
+
+
 def test_texts(spark):
     data = ["jane.roe@mail.test", "+44 20 7946 0958", "192.0.2.17", "4111 1111 1111 1111"]
     clean = "Version 1.2.3 of 2026-01-02 costs 12.50; see page 4."
