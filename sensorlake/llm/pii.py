@@ -2,11 +2,13 @@
 
 Each detected value is enciphered by a keyed permutation of all values of its
 format: digits stay digits, letters keep their case and script, punctuation
-stays, checksums stay right, and first names map to names of the same gender
-and script.  A permutation gives different values different surrogates and
-equal values the same one in every document, without a shared table.  A
-result that is no valid value, or is the original, is enciphered again until
-it passes; that keeps the mapping one to one.
+stays and checksums stay right.  Given names are drawn from lists of the same
+gender and script, and surnames keep their vowels and consonants in place, so
+that they can be spoken.  A permutation gives different values different surrogates and
+equal values the same one in every document, without a shared table, and
+never leaves a value as it is.  A result that is no valid value is enciphered
+again until it passes; that keeps the mapping one to one.  Only given names
+outside the lists may share a surrogate.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ import hashlib
 import hmac
 import ipaddress
 import re
+import unicodedata
 from collections.abc import Callable
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,15 +33,25 @@ DEFAULT_KEY = b"change me"
 HEX = ("0123456789abcdef",)
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω")
 
+# Surnames keep vowels and consonants apart.
+NAME_ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
+
 # First names by script and gender, for names after a title.
 FIRST_NAMES = {
     "latin female": ["Alice", "Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Nora", "Sofia"],
     "latin male": ["Adam", "Carlos", "David", "Felix", "Hugo", "James", "John", "Martin", "Paul", "Thomas"],
     "cyrillic female": ["Анна", "Вера", "Ирина", "Мария", "Ольга"],
     "cyrillic male": ["Антон", "Борис", "Иван", "Олег", "Пётр"],
+    "greek female": ["Άννα", "Ελένη", "Κατερίνα", "Μαρία", "Σοφία"],
+    "greek male": ["Γιάννης", "Γιώργος", "Δημήτρης", "Κώστας", "Νίκος"],
+    "arabic female": ["سارة", "فاطمة", "ليلى", "مريم", "هدى"],
+    "arabic male": ["أحمد", "حسن", "علي", "عمر", "محمد"],
 }
 # Titles that come before a person's name.
-TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "г-н", "г-жа"]
+TITLES = {
+    "Mr": "male", "Mrs": "female", "Ms": "female", "Miss": "female", "Dr": "", "Herr": "male", "Frau": "female",
+    "Monsieur": "male", "Madame": "female", "Señor": "male", "Señora": "female", "г-н": "male", "г-жа": "female",
+}
 
 # A name is up to four capitalised parts, with hyphens, apostrophes, initials
 # and the small words of surnames.
@@ -87,20 +101,67 @@ def _number(key: bytes, *parts: object) -> int:
     return int.from_bytes(hmac.new(key, repr(parts).encode(), hashlib.sha256).digest(), "big")
 
 
+def _shifted(symbols: list[int], shift: int, radix: int, sign: int) -> list[int]:
+    out = []
+    for s in symbols:
+        shift, digit = divmod(shift, radix)
+        out.append((s + sign * digit) % radix)
+    return out
+
+
 def _permute(key: bytes, tweak: str, symbols: list[int], radix: int) -> list[int]:
-    """A keyed permutation of all sequences of this length (Feistel rounds)."""
+    """A keyed permutation of all sequences of this length that moves each one.
+
+    Feistel rounds give a sequence its place in a secret order; the result is
+    the sequence at the next place.
+    """
     half = len(symbols) // 2
     if not half:
-        return [(s + _number(key, tweak, radix)) % radix for s in symbols]
+        return [(s + 1 + _number(key, tweak, radix) % (radix - 1)) % radix for s in symbols]
     left, right = symbols[:half], symbols[half:]
     for turn in range(8):
-        shift = _number(key, tweak, turn, radix, right)
-        shifted = []
-        for s in left:
-            shift, digit = divmod(shift, radix)
-            shifted.append((s + digit) % radix)
-        left, right = right, shifted
-    return left + right if len(left) == half else right + left
+        left, right = right, _shifted(left, _number(key, tweak, turn, radix, right), radix, 1)
+    place = left + right
+    for i, s in enumerate(place):
+        place[i] = (s + 1) % radix
+        if place[i]:
+            break
+    left, right = place[:half], place[half:]
+    for turn in reversed(range(8)):
+        left, right = _shifted(right, _number(key, tweak, turn, radix, left), radix, -1), left
+    return left + right
+
+
+def _script(letter: str) -> str:
+    return unicodedata.name(letter, "").split(" ")[0].lower()
+
+
+@lru_cache(maxsize=None)
+def _neighbours(letter: str) -> str:
+    """The letters of the same script in the same 256 characters of Unicode."""
+    start = ord(letter) & ~255
+    return "".join(
+        c for c in map(chr, range(start, start + 256))
+        if c.isalpha() and c == c.lower() and len(c.upper()) == 1 and _script(c) == _script(letter) and not any(c in a for a in NAME_ALPHABETS)
+    )
+
+
+def _surname(key: bytes, name: str) -> str:
+    """``name`` with its letters permuted, whatever their script."""
+    others = {_neighbours(c) for c in name.lower() if c.isalpha() and not any(c in a for a in NAME_ALPHABETS)}
+    return encipher(key, "surname", name, (*NAME_ALPHABETS, *sorted(a for a in others if len(a) > 1)))
+
+
+def _given_name(key: bytes, name: str, gender: str) -> str:
+    """A listed name of the same script, and of the gender of ``name`` or else of the title."""
+    for group, names in FIRST_NAMES.items():
+        if name in names:
+            order = sorted(names, key=lambda n: _number(key, group, n))
+            return order[(order.index(name) + 1) % len(order)]
+    names = [n for group, listed in FIRST_NAMES.items() if group.split(" ")[0] == _script(name[0]) and gender in ("", group.split(" ")[1]) for n in listed]
+    if not names or name.endswith("."):
+        return _surname(key, name)
+    return names[_number(key, "given name", name) % len(names)]
 
 
 def encipher(key: bytes, tweak: str, value: str, alphabets: tuple[str, ...] = ALPHABETS) -> str:
@@ -131,8 +192,8 @@ def _checksum(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
-def surrogate(key: bytes, kind: str, value: str) -> str:
-    """The replacement of one detected value."""
+def surrogate(key: bytes, kind: str, value: str, gender: str = "") -> str:
+    """The replacement of one detected value; ``gender`` is that of a name's title."""
     if kind == "ip":
         if not _is_ip(value):
             return encipher(key, kind, value)
@@ -159,21 +220,18 @@ def surrogate(key: bytes, kind: str, value: str) -> str:
         shown = iter(first + last)
         return re.sub(r"\d", lambda _: next(shown), value)
     if kind == "name":
-        first, _, last = value.rpartition(" ")
-        for group, names in FIRST_NAMES.items():
-            if first in names and last:
-                order = sorted(names, key=lambda n: _number(key, group, n))
-                return f"{order[(order.index(first) + 1) % len(order)]} {encipher(key, 'surname', last)}"
-        return encipher(key, "surname", value)
+        *given, last = value.split(" ")
+        # The small words of a surname stay.
+        return " ".join([g if g.islower() else _given_name(key, g, gender) for g in given] + [_surname(key, last)])
     if re.fullmatch("[0-9a-f]+", value):
         return encipher(key, kind, value, HEX)
     return ("AKIA" if value.startswith("AKIA") else "") + encipher(key, kind, value.removeprefix("AKIA"))
 
 
-def name_parts(key: bytes, name: str) -> dict[str, str]:
+def name_parts(name: str, replacement: str) -> dict[str, str]:
     """The surrogate of each part of a name that may be mentioned alone."""
     return {
-        old: new for old, new in zip(name.split(" "), surrogate(key, "name", name).split(" "))
+        old: new for old, new in zip(name.split(" "), replacement.split(" "))
         if len(old) > 1 and not old.endswith(".") and not old.islower()
     }
 
@@ -182,21 +240,22 @@ def replace_all(key: bytes, pattern: re.Pattern, text: str) -> tuple[str, int]:
     """``text`` with every match replaced, and every other mention of a name
     that it matches; and the number of both."""
     found = list(pattern.finditer(text))
+    replacements = []
     parts: dict[str, str] = {}
     for m in found:
+        title = re.search(r"(\S+?)\.? $", text[max(0, m.start() - 12) : m.start()]) if m.lastgroup == "name" else None
+        replacements.append(surrogate(key, m.lastgroup, m[0], TITLES.get(title[1].lstrip("(\"'«„“"), "") if title else ""))
         if m.lastgroup == "name":
-            parts = name_parts(key, m[0]) | parts
+            parts = name_parts(m[0], replacements[-1]) | parts
     mention = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(parts, key=len, reverse=True)))})(?!\w)") if parts else None
     out, at, count = [], 0, len(found)
-    for m in [*found, None]:
+    for m, replacement in zip([*found, None], [*replacements, ""]):
         between = text[at : m.start() if m else len(text)]
         if mention:
             between, more = mention.subn(lambda n: parts[n[0]], between)
             count += more
-        out.append(between)
-        if m:
-            out.append(surrogate(key, m.lastgroup, m[0]))
-            at = m.end()
+        out += [between, replacement]
+        at = m.end() if m else at
     return "".join(out), count
 
 

@@ -59,6 +59,20 @@ def test_whole_names_and_their_later_mentions(spark):
     assert found.count(smith) == 3
 
 
+@pytest.mark.parametrize("title, name, group", [
+    ("Mrs", "Wilhelmina Roe", "latin female"), ("Herr", "Zacharias Roe", "latin male"), ("г-жа", "Зинаида Роева", "cyrillic female"),
+])
+def test_given_names_follow_the_title(spark, title, name, group):
+    found = pseudonymize(spark.createDataFrame([(f"{title} {name} came",)], "text string"), KEY).first()[0].split()
+    assert found[1] in FIRST_NAMES[group] and found[2] != name.split()[1]
+
+
+def test_no_name_stays_as_it_is():
+    names = ["王小明", "王", "محمد علي", "김민수", "Ö", "Ng", "Éa", *(a + b for a in "ABCDEFGHIJ" for b in "aeioubcdfg")]
+    found = [surrogate(KEY, "name", n) for n in names]
+    assert not any(a == b for a, b in zip(names, found)) and len(set(found)) == len(names)
+
+
 def test_texts(spark):
     data = ["jane.roe@mail.test", "+44 20 7946 0958", "192.0.2.17", "4111 1111 1111 1111"]
     clean = "Version 1.2.3 of 2026-01-02 costs 12.50; see page 4."
