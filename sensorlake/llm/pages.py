@@ -41,6 +41,9 @@ ASIDE_WORDS = set(
     "menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe".split()
 )
 
+# Elements whose class tells about the page's layout, not about their text.
+WHOLE = {"body", "main", "article"}
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|select|button|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -54,19 +57,21 @@ _LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 def tokens(page: str | None) -> Iterator[tuple[str, str]]:
     """(tag, "") for each block tag and (slot, text) for each stretch of text.
 
-    A slot is named by the containers around it.  Closing tags that nothing
+    A slot is named by the containers around it, and by its own block if that
+    is marked as no part of the article.  Closing tags that nothing
     opened, and containers left open, do no harm.
     """
     page = page or ""
     around: list[tuple[str, str]] = []
     words: list[str] = []
+    block: list[str] = []
     at = 0
 
     def slot() -> Iterator[tuple[str, str]]:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
         if text:
-            yield "#" + "/".join(label for _, label in around), text
+            yield "#" + "/".join([*(label for _, label in around), *block]), text
 
     for m in _TOKEN.finditer(page):
         words.append(page[at : m.start()])
@@ -76,13 +81,18 @@ def tokens(page: str | None) -> Iterator[tuple[str, str]]:
             continue
         yield from slot()
         yield f"{closing}{tag}", ""
+        block.clear()
+        named = set()
+        if not closing and tag not in WHOLE:
+            named = {w for g in _LABEL.findall(attributes) for w in re.split(r"[^a-z]+", "".join(g).lower())} & ASIDE_WORDS
         if tag in CONTAINERS:
             if closing:
                 opened = [i for i, (name, _) in enumerate(around) if name == tag]
                 del around[opened[-1] if opened else len(around):]
             else:
-                named = {w for g in _LABEL.findall(attributes) for w in re.split(r"[^a-z]+", "".join(g).lower())} & ASIDE_WORDS
                 around.append((tag, ".".join([tag, *sorted(named)])))
+        elif named:
+            block.append(".".join([tag, *sorted(named)]))
     words.append(page[at:])
     yield from slot()
 

@@ -18,6 +18,7 @@ CASES = [
     (page("<p>Only&nbsp;this</p>", "<div class='comments'><p>First!</p></div>"), "Only this"),
     (page("<ul><li>a</li><li>b</li></ul><!-- no --><table><tr><td>1 &lt; 2</td></tr></table>"), "a b 1 < 2"),
     (page("<p>word </p>" * 20_000), " ".join(["word"] * 20_000)),
+    ("<body class='no-sidebar has-header-image'><article class='share'><p>Kept</p><p class='ad'>Buy</p><p>too</p></article></body>", "Kept too"),
     ("<p>No article <i>here</i></p><footer>foot</footer>", "No article here"),
     ("plain text", "plain text"), ("", ""), (None, ""), ("<div", "<div"), ("<nav>only a menu</nav>", ""),
 ]
