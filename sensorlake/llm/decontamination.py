@@ -2,11 +2,11 @@
 
 Documents are read through windows as long as an item, in five-word
 shingles.  A window and an item are candidates when their 64-bit SimHash
-fingerprints differ in at most ``RADIUS`` bits.  The fingerprints are indexed
-by four 16-bit blocks: two fingerprints within the radius agree in one block
-up to a quarter of it, so looking up every block in a table of the items'
-close variants finds all of them.  Candidates are then compared exactly, on
-how often each shingle occurs.
+fingerprints differ in at most ``RADIUS`` bits.  A window's fingerprint is
+compared with those of all items of its length: at this radius, an index of
+close fingerprints would be far larger than the items and return almost half
+of them.  Candidates are then compared exactly, on how often each shingle
+occurs.
 
 Only windows that start at a shingle of an item of their length are built.
 None is lost: a window starting elsewhere can be moved on to its first such
@@ -18,7 +18,6 @@ Everything here is DataFrame expressions.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,9 +25,8 @@ from pyspark.sql import functions as F
 from sensorlake.llm.common import SHINGLE_WORDS, join_null_safe, read, words, written
 
 SIMILARITY = 0.75
-RADIUS = 15
-BLOCKS = 4
-BLOCK_BITS = 64 // BLOCKS
+#: A passage at exactly the similarity lies beyond it in about one of 10,000 cases.
+RADIUS = 23
 #: Each running bit count takes 20 bits of a long, three to a long: room for
 #: items of half a million shingles in texts of eight million.
 LANE_BITS = 20
@@ -82,19 +80,6 @@ def _fingerprint(counts: list[Column], length: Column) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
-def _block(fingerprint: str, i: int) -> Column:
-    return F.shiftrightunsigned(fingerprint, i * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
-
-
-def _near_masks() -> list[int]:
-    """Every change of a block in up to ``RADIUS / BLOCKS`` bits."""
-    return [
-        sum(1 << bit for bit in changed)
-        for n in range(RADIUS // BLOCKS + 1)
-        for changed in combinations(range(BLOCK_BITS), n)
-    ]
-
-
 def _items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(item, length, shingles, fingerprint) of every item with words."""
     items = (
@@ -147,17 +132,9 @@ def _windows(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def _candidates(windows: DataFrame, items: DataFrame) -> DataFrame:
     """Windows and items of one length within ``RADIUS`` bits."""
-    variants = F.explode(F.array(*[F.lit(m).cast("long") for m in _near_masks()]))
-    index = items.select(
-        "item", "length", "item_print", F.explode(F.array(*[F.struct(F.lit(i).alias("no"), _block("item_print", i).alias("bits")) for i in range(BLOCKS)])).alias("b")
-    ).select("item", "length", "item_print", "b.no", "b.bits", variants.alias("change"))
-    index = index.select("item", "length", "item_print", "no", F.col("bits").bitwiseXOR(F.col("change")).alias("bits"))
-    probes = windows.select(
-        *KEY, "start", "length", "window_print",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("no"), _block("window_print", i).alias("bits")) for i in range(BLOCKS)])).alias("b"),
-    ).select(*KEY, "start", "length", "window_print", "b.no", "b.bits")
     return (
-        probes.join(index, ["length", "no", "bits"])
+        windows.select(*KEY, "start", "length", "window_print")
+        .join(items.select("item", "length", "item_print"), "length")
         .where(F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
         .select(*KEY, "start", "length", "item", "item_print").distinct()
     )

@@ -39,6 +39,15 @@ def test_finds_what_all_windows_find(spark):
     assert {(2, 4), (None, None)} <= got
 
 
+def test_finds_every_item_with_one_word_changed(spark):
+    rng = random.Random(11)
+    items = [(i, [f"w{rng.randrange(3000)}" for _ in range(40)]) for i in range(20)]
+    docs = [(30 * i + at, " ".join([*item[:at], "changed", *item[at + 1 :]])) for i, item in items for at in range(5, 35)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items], "item_id long, text string")
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).select("doc").distinct().count()
+    assert found == len(docs)
+
+
 def test_drops_only_the_rows_that_hold_an_item(spark):
     item = "one two three four five six seven eight"
     rows = [(1, f"so {item} then", 1), (1, "another text of the same document", 2), (2, None, 3), (2, None, 3)]
