@@ -73,23 +73,15 @@ def upsert_station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_new_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the flagship's rows whose key is new; returns the inserted facts."""
     wh = seeded_warehouse(spark, data_dir, "insert")
-    rows, n = insert_new_facts(_offered_latest(spark, data_dir), wh.read_facts(), id_start=wh.max_fact_id() + 1)
-    path = wh.write_batch(rows) if n else None
-    return _read_batch(spark, path)
-
-
-def _read_batch(spark: SparkSession, path: str | None) -> DataFrame:
-    if path is None:
-        return spark.createDataFrame([], schemas.MEASUREMENTS)
-    return spark.read.schema(schemas.MEASUREMENTS).parquet(path)
+    rows, n = insert_new_facts(_offered_latest(spark, data_dir), wh)
+    return wh.write_batch(rows) if n else wh.read_facts().limit(0)
 
 
 def assign_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the flagship's rows into an empty fact table; ids start at 1."""
     wh = seeded_warehouse(spark, data_dir, "ids", empty=True)
-    rows, n = insert_new_facts(_offered_latest(spark, data_dir), wh.read_facts(), id_start=wh.max_fact_id() + 1)
-    path = wh.write_batch(rows) if n else None
-    return _read_batch(spark, path)
+    rows, n = insert_new_facts(_offered_latest(spark, data_dir), wh)
+    return wh.write_batch(rows) if n else wh.read_facts().limit(0)
 
 
 def _load(spark: SparkSession, data_dir: str, job: str):
@@ -151,7 +143,7 @@ def resume_after_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_all_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every clean landed reading (no per-series cut) into an empty fact table."""
     wh = seeded_warehouse(spark, data_dir, "backfill", empty=True)
-    rows, n = insert_new_facts(lenient_clean(spark, data_dir, None), wh.read_facts(), id_start=wh.max_fact_id() + 1)
+    rows, n = insert_new_facts(lenient_clean(spark, data_dir, None), wh)
     if n:
         wh.write_batch(rows)
     return wh.read_facts()
@@ -165,17 +157,15 @@ def series_watermarks(facts: DataFrame) -> DataFrame:
 def incremental_load_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append clean readings newer than their series' latest stored time; returns inserted facts."""
     wh = seeded_warehouse(spark, data_dir, "incremental")
-    facts = wh.read_facts()
-    marks = series_watermarks(facts)
+    marks = series_watermarks(wh.read_facts())
     clean = lenient_clean(spark, data_dir, None)
     offered = (
         clean.join(marks, ["station_id", "parameter"], "left")
         .where(F.col("watermark").isNull() | (format_stored_time("date_time") > F.col("watermark")))
         .drop("watermark")
     )
-    rows, n = insert_new_facts(offered, facts, id_start=wh.max_fact_id() + 1)
-    path = wh.write_batch(rows) if n else None
-    return _read_batch(spark, path)
+    rows, n = insert_new_facts(offered, wh)
+    return wh.write_batch(rows) if n else wh.read_facts().limit(0)
 
 
 def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,12 +177,11 @@ def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     facts are then appended as one committed folder per day, in day order.
     """
     wh = seeded_warehouse(spark, data_dir, "replay")
-    existing = wh.read_facts()
     raw = read_landed_readings(spark, data_dir).withColumn("_day", utc_date("landed_at"))
     deduped = keep_last_arrival(raw, key=("_day", "station_id", "parameter", "date_time"))
     typed = type_readings(deduped, carry=("_day",))
     rows, n = insert_new_facts(
-        typed, existing, id_start=wh.max_fact_id() + 1, leading=[F.col("_day").asc()], carry=("_day",)
+        typed, wh, leading=[F.col("_day").asc()], carry=("_day",)
     )
     if n:
         out = rows.withColumn("landing_day", F.date_format("_day", "yyyy-MM-dd"))

@@ -83,6 +83,9 @@ MEASUREMENTS = T.StructType(
     ]
 )
 
+# Stored facts whose value a later reading replaced.
+REPLACED_VALUES = T.StructType([*MEASUREMENTS.fields, T.StructField("new_value", T.DoubleType())])
+
 # The four columns the cleaning chain works on, plus the arrival order.
 RAW_READINGS = T.StructType(
     [

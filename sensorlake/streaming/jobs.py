@@ -51,14 +51,19 @@ def _run(writer, checkpoint_dir: str) -> None:
     query.awaitTermination()
 
 
-def _batch_tag(spark: SparkSession, checkpoint_dir: str, epoch: int) -> str:
-    """Name of a micro-batch: its stream's id and the epoch.
+def _stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that the checkpoint keeps over restarts.
 
-    Epochs start at 0 again with every new checkpoint; the id, which the
-    checkpoint keeps over restarts, tells streams into one sink apart.
+    Epochs start at 0 again with every new checkpoint; the id tells streams
+    into one sink apart.
     """
     metadata = spark.read.text(f"{checkpoint_dir}/metadata").first()[0]
-    return f"{json.loads(metadata)['id'].replace('-', '')}e{epoch}"
+    return json.loads(metadata)["id"].replace("-", "")
+
+
+def _batch_tag(spark: SparkSession, checkpoint_dir: str, epoch: int) -> str:
+    """Name of a micro-batch: its stream's id and the epoch."""
+    return f"{_stream_id(spark, checkpoint_dir)}e{epoch}"
 
 
 def _null_safe(left: str, right: str, cols) -> F.Column:
@@ -187,12 +192,10 @@ def landed_to_facts(
     warehouse.init()
 
     def process(batch: DataFrame, epoch: int) -> None:
-        tag = _batch_tag(spark, checkpoint_dir, epoch)
+        tag = (_stream_id(spark, checkpoint_dir), epoch)
         if warehouse.has_batch(tag):
             return
-        rows, n = insert_new_facts(
-            all_clean_readings(batch), warehouse.read_facts(), id_start=warehouse.max_fact_id() + 1
-        )
+        rows, n = insert_new_facts(all_clean_readings(batch), warehouse)
         if n:
             warehouse.write_batch(rows, tag=tag)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 MARKER = "_COMMITTED"
@@ -40,17 +42,29 @@ class Folders:
     def committed(self, path: str) -> bool:
         return self.exists(f"{path}/{MARKER}")
 
+    def files(self, path: str) -> list[str]:
+        """Names of the files in ``path`` not starting with ``_`` or ``.``, sorted."""
+        p = self._Path(path)
+        if not self._fs.exists(p):
+            return []
+        names = (s.getPath().getName() for s in self._fs.listStatus(p) if s.isFile())
+        return sorted(n for n in names if not n.startswith(("_", ".")))
+
+    def publish(self, path: str, text: str) -> None:
+        """Write a new file that readers see whole or not at all; fails if it exists."""
+        draft = path.rsplit("/", 1)[0] + f"/_{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        if self.exists(path) or not self._fs.rename(self._Path(draft), self._Path(path)):
+            raise FileExistsError(f"another writer has published {path}")
+
     def write_text(self, path: str, text: str) -> None:
         out = self._fs.create(self._Path(path), True)
-        out.writeUTF(text)
+        out.write(text.encode())
         out.close()
 
-    def read_text(self, path: str) -> str | None:
-        p = self._Path(path)
-        if not self._fs.exists(p):
-            return None
-        inp = self._fs.open(p)
+    def read_text(self, path: str) -> str:
+        inp = self._fs.open(self._Path(path))
         try:
-            return inp.readUTF()
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(inp, "UTF-8")
         finally:
             inp.close()

@@ -11,9 +11,8 @@ Inserted rows are numbered ``max(id) + 1, + 2, ...`` in that order.
 The dimension is a type-1 upsert: each loaded station gets the name of its
 latest register change, replacing a row with exactly that id.
 
-Scale notes: the key dedup shuffles on the fine key only; the stored facts
-are pruned to the batch's time range in the Parquet scan before Spark joins
-them with the batch.
+Scale notes: the key dedup shuffles on the fine key only; of the stored facts,
+only the months of the offered rows are read and joined with them.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from sensorlake.config import work_root
 from sensorlake.functions import format_stored_time, normalize_text
 from sensorlake.operators.ranking import dense_positions_counted, stored_order
-from sensorlake.warehouse.store import Warehouse
+from sensorlake.warehouse.store import Warehouse, month_of
 
 FACT_KEY = ("station_id", "parameter", "date_time")
 
@@ -43,7 +42,6 @@ class LoadResult:
     inserted: int
     inserted_rows: DataFrame
     offered_per_station: DataFrame
-    batch_path: str | None
 
 
 def _null_safe(left: str, right: str, cols=FACT_KEY) -> Column:
@@ -68,20 +66,13 @@ def first_per_key(offered: DataFrame, leading: Sequence[Column] = ()) -> DataFra
     return keyed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def _not_stored(candidates: DataFrame, existing: DataFrame) -> DataFrame:
-    cand = candidates.alias("c")
-    keys = candidates.select(
-        "station_id", "parameter", F.col("stored_time").alias("date_time")
-    )
-    bounds = keys.agg(
-        F.count(F.lit(1)).alias("n"), F.min("date_time").alias("lo"), F.max("date_time").alias("hi")
-    ).first()
-    if bounds["n"] == 0:
-        return candidates.limit(0)
-    # Pushed into the Parquet scan: only stored facts in the batch's time range.
-    stored = existing.select(*FACT_KEY).where(F.col("date_time").between(bounds["lo"], bounds["hi"]))
-    return cand.join(
-        stored.alias("e"),
+def _not_stored(candidates: DataFrame, existing: DataFrame | Warehouse) -> DataFrame:
+    if isinstance(existing, Warehouse):
+        # One short text per month.
+        months = [r[0] for r in candidates.select(month_of("stored_time")).distinct().collect()]
+        existing = existing.read_facts(months)
+    return candidates.alias("c").join(
+        existing.select(*FACT_KEY).alias("e"),
         _null_safe("c", "e", ("station_id", "parameter")) & F.col("c.stored_time").eqNullSafe(F.col("e.date_time")),
         "left_anti",
     )
@@ -89,7 +80,7 @@ def _not_stored(candidates: DataFrame, existing: DataFrame) -> DataFrame:
 
 def insert_new_facts(
     offered: DataFrame,
-    existing: DataFrame,
+    existing: DataFrame | Warehouse,
     id_start: int | None = None,
     leading: Sequence[Column] = (),
     carry: Sequence[str] = (),
@@ -99,15 +90,16 @@ def insert_new_facts(
     ``offered`` holds clean rows (``ingest_seq, station_id, parameter,
     date_time TIMESTAMP_NTZ, value``).  The result has the fact-table columns
     ``id, station_id, parameter, date_time, value`` plus ``ingest_seq`` and
-    the ``carry`` columns.  ``leading`` sorts before the stored order, both
+    the ``carry`` columns.  Of an ``existing`` warehouse, only the months of
+    the offered rows are read.  ``leading`` sorts before the stored order, both
     for first-write-wins and for numbering.
     """
     # Persisted, not checkpointed: its lineage is deterministic, so a lost
     # block is recomputed to the same rows.  Numbering checkpoints below.
     candidates = first_per_key(offered, leading).persist(StorageLevel.MEMORY_AND_DISK)
     if id_start is None:
-        max_id = existing.agg(F.max("id")).first()[0]
-        id_start = (max_id or 0) + 1
+        stored = existing.max_fact_id() if isinstance(existing, Warehouse) else existing.agg(F.max("id")).first()[0]
+        id_start = (stored or 0) + 1
     new = _not_stored(candidates, existing)
     numbered, n = dense_positions_counted(new, [*leading, *stored_order()], name="id", start=id_start)
     candidates.unpersist()
@@ -164,13 +156,11 @@ def load_star_schema(
     current = warehouse.read_stations()
     warehouse.replace_stations(upsert_stations(current, dim_rows))
 
-    existing = warehouse.read_facts()
     id_start = warehouse.max_fact_id() + 1
-    rows, inserted = insert_new_facts(offered, existing, id_start=id_start)
-    path = None
+    rows, inserted = insert_new_facts(offered, warehouse, id_start=id_start)
     if inserted:
-        path = warehouse.write_batch(rows, commit=not stop_before_fact_commit, max_id=id_start + inserted - 1)
+        warehouse.write_batch(rows, commit=not stop_before_fact_commit, max_id=id_start + inserted - 1)
     if stop_before_fact_commit:
-        raise LoadInterrupted(f"stopped before committing {path}")
+        raise LoadInterrupted("stopped before committing the new facts")
     per_station = offered.groupBy("station_id").agg(F.count(F.lit(1)).alias("offered"))
-    return LoadResult(offered.count(), inserted, rows, per_station, path)
+    return LoadResult(offered.count(), inserted, rows, per_station)

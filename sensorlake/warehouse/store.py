@@ -6,23 +6,34 @@ markers:
 * ``stations`` is rewritten as a whole on each upsert into a new version
   folder ``stations/v00000N``; readers take the newest version holding a
   ``_COMMITTED`` marker.  A job never overwrites a folder it reads.
-* ``measurements`` is append-only: each append is a new folder
-  ``measurements/b00000N`` (or a folder of per-day sub-folders) that
-  becomes visible when its ``_COMMITTED`` marker is written.  An append
-  that stops part way leaves no marker, so readers never see its rows, and
-  the next load simply writes a new batch.
-
-The marker is written by the driver after Spark's own job commit, so a
-reader sees either all of a batch or none of it.
+* ``measurements`` is stored by month, the first seven characters of
+  ``date_time``: each write is a new batch folder with one sub-folder per
+  month.  ``measurements/_versions`` holds one small file per version of the
+  table, which names the month folders that belong to it.  Publishing the
+  next version is the only step that readers notice, so they see all of an
+  append, a merge or a compaction, or none of it.  A write that stops
+  earlier leaves folders that no version names.
+
+There may be any number of readers but one writer at a time; a second one
+fails when it publishes.  Folders of earlier versions stay for the readers
+that still use them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.warehouse.fs import MARKER, Folders
+from sensorlake.warehouse.fs import Folders
+
+#: Spark's folder name for rows without a value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
@@ -41,6 +52,10 @@ class Warehouse:
     def measurements_dir(self) -> str:
         return f"{self.root}/measurements"
 
+    @property
+    def replaced_dir(self) -> str:
+        return f"{self.root}/replaced_values"
+
     # -- creation ------------------------------------------------------------
     def exists(self) -> bool:
         return bool(self._station_versions()) and self.folders.exists(self.measurements_dir)
@@ -86,110 +101,133 @@ class Warehouse:
         return self._write_station_version(df)
 
     # -- facts ---------------------------------------------------------------
-    def _batch_paths(self) -> list[str]:
-        paths = []
-        for b in self.folders.children(self.measurements_dir):
-            base = f"{self.measurements_dir}/{b}"
-            if self.folders.committed(base):
-                paths.append(base)
-            for sub in self.folders.children(base):
-                if self.folders.committed(f"{base}/{sub}"):
-                    paths.append(f"{base}/{sub}")
-        return paths
-
     @property
-    def _base_file(self) -> str:
-        return f"{self.measurements_dir}/_BASE"
+    def _versions_dir(self) -> str:
+        return f"{self.measurements_dir}/_versions"
+
+    def version(self) -> dict:
+        """The newest version of the fact table: its folders, largest id and writers' last batches."""
+        names = self.folders.files(self._versions_dir)
+        if not names:
+            return {"number": 0, "folders": [], "max_id": 0, "writers": {}}
+        return json.loads(self.folders.read_text(f"{self._versions_dir}/{names[-1]}"))
+
+    def publish(self, version: dict) -> None:
+        """Make ``version``, a changed copy of the newest one, the newest."""
+        number = version["number"] + 1
+        self.folders.publish(f"{self._versions_dir}/v{number:09d}", json.dumps({**version, "number": number}))
 
     def attach_facts(self, path: str) -> None:
-        """Use an existing fact table at ``path`` as the read-only first batch, without copying it.
+        """Use an existing fact table at ``path`` in place, without copying it.
 
-        Loads only ever append new batches, so the attached table is never
-        written to.
+        It isn't stored by month, so loads find its rows by their time range
+        only.  The attached files are never written to.
         """
         self.init()
-        self.folders.write_text(self._base_file, path)
-
-    def _base_paths(self) -> list[str]:
-        text = self.folders.read_text(self._base_file)
-        return [text] if text else []
+        version = self.version()
+        largest = self.spark.read.schema(schemas.MEASUREMENTS).parquet(path).agg(F.max("id")).first()[0] or 0
+        version["folders"].append({"path": path, "month": None})
+        version["max_id"] = max(version["max_id"], largest)
+        self.publish(version)
 
     def max_fact_id(self) -> int:
-        """Largest stored id (0 when empty), from the per-batch id notes.
-
-        Every committed batch records its largest id next to its marker, so
-        no fact data is scanned; a batch or attached table without a note is
-        scanned once and the result noted in the warehouse.
+        """Largest stored id, 0 when the table is empty; noted in the version, so no fact is read."""
+        return self.version()["max_id"]
+
+    def has_batch(self, tag: tuple[str, int]) -> bool:
+        """True when the writer ``tag[0]`` has committed its batch ``tag[1]`` or a later one."""
+        writer, number = tag
+        return self.version()["writers"].get(writer, -1) >= number
+
+    def read_facts(self, months: Sequence[str | None] | None = None) -> DataFrame:
+        """The fact table, or the facts of some months, whose folders alone are read."""
+        folders = self.version()["folders"]
+        by_month = [f["path"] for f in folders if f["month"] is not None and (months is None or f["month"] in map(_folder_value, months))]
+        attached = [f["path"] for f in folders if f["month"] is None]
+        reader = self.spark.read.schema(schemas.MEASUREMENTS)
+        facts = reader.parquet(*by_month) if by_month else self.spark.createDataFrame([], schemas.MEASUREMENTS)
+        if not attached:
+            return facts
+        rest = reader.parquet(*attached)
+        if months is not None:
+            dated = [m for m in months if m is not None] or [""]
+            # The range reaches the Parquet scan, the exact test does not.
+            inside = F.col("date_time").between(min(dated), max(dated) + "~") & month_of("date_time").isin(dated)
+            rest = rest.where(inside | F.col("date_time").isNull() if None in months else inside)
+        return facts.unionByName(rest) if by_month else rest
+
+    def write_folders(self, df: DataFrame, within: str | None = None, files: dict[str | None, int] | None = None) -> list[dict]:
+        """Write fact rows as a new batch that no version names yet; returns its month folders.
+
+        ``within`` names a column whose values get folders of their own.
+        ``files`` gives the number of files of each month.
         """
-        best = 0
-        for path in self._base_paths():
-            note = f"{self.measurements_dir}/_BASE_MAX_ID"
-            best = max(best, self._noted_max(path, note))
-        for path in self._batch_paths():
-            best = max(best, self._noted_max(path, f"{path}/{MARKER}"))
-        return best
-
-    def _noted_max(self, data_path: str, note: str) -> int:
-        text = self.folders.read_text(note)
-        if text:
-            return int(text)
-        value = self.spark.read.schema(schemas.MEASUREMENTS).parquet(data_path).agg(F.max("id")).first()[0] or 0
-        self.folders.write_text(note, str(value))
-        return value
-
-    def has_batch(self, tag: str) -> bool:
-        """True when a committed batch was written with ``tag``."""
-        return any(p.rstrip("/").split("/")[-1].endswith(f"-{tag}") for p in self._batch_paths())
-
-    def read_facts(self) -> DataFrame:
-        paths = self._base_paths() + self._batch_paths()
-        if not paths:
-            return self.spark.createDataFrame([], schemas.MEASUREMENTS)
-        return self.spark.read.schema(schemas.MEASUREMENTS).parquet(*paths)
-
-    def new_batch_path(self, tag: str | None = None) -> str:
-        batches = self.folders.children(self.measurements_dir)
-        number = 1 + max((_number(b) for b in batches), default=0)
-        return f"{self.measurements_dir}/b{number:09d}" + (f"-{tag}" if tag else "")
+        number = 1 + max((_number(b) for b in self.folders.children(self.measurements_dir)), default=0)
+        path = f"{self.measurements_dir}/b{number:09d}"
+        levels = [within, "month"] if within else ["month"]
+        out = df.select(*schemas.MEASUREMENTS.fieldNames(), *levels[:-1], month_of("date_time").alias("month"))
+        if files:
+            share = F.coalesce(*[F.when(F.col("month").eqNullSafe(F.lit(m)), F.pmod(F.xxhash64("id"), F.lit(n))) for m, n in files.items()])
+            out = out.repartition(sum(files.values()), "month", share).sortWithinPartitions("month", "station_id", "parameter", "date_time")
+        else:
+            # Few files per month, however many tasks made the rows; large months are split.
+            out = out.hint("rebalance", *levels)
+        out.write.mode("errorifexists").partitionBy(*levels).parquet(path)
+        above = [f"{path}/{d}" for d in self.folders.children(path)] if within else [path]
+        return [{"path": f"{a}/{m}", "month": unquote(m.split("=", 1)[1])} for a in above for m in self.folders.children(a)]
 
     def write_batch(
         self,
         df: DataFrame,
         commit: bool = True,
         partition_by: str | None = None,
-        tag: str | None = None,
+        tag: tuple[str, int] | None = None,
         max_id: int | None = None,
-    ) -> str:
-        """Write fact rows as a new batch; visible once committed.
-
-        With ``partition_by`` the batch holds one sub-folder per value, each
-        committed on its own, in ascending value order.  ``tag`` names the
-        batch so a retried writer can tell it is already committed.
-        ``max_id``, when the caller knows it, is noted without reading the
-        batch back.
+    ) -> DataFrame:
+        """Append fact rows as a new batch, visible once committed; returns them as stored.
+
+        With ``partition_by`` the rows of each value are an append of their own,
+        in ascending order.  ``tag`` (writer, number) lets a retried writer tell
+        that its batch is committed.  ``max_id``, when the caller knows it, saves
+        reading the batch back.
         """
-        path = self.new_batch_path(tag)
-        out = df.select(*schemas.MEASUREMENTS.fieldNames(), *([partition_by] if partition_by else []))
-        writer = out.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        if partition_by:
-            # One small aggregate gives every sub-folder's largest id.
-            maxima = {f"{partition_by}={r[0]}": r[1] for r in out.groupBy(partition_by).agg(F.max("id")).collect()}
-        writer.parquet(path)
-        if commit:
-            if partition_by:
-                for sub in sorted(maxima):
-                    self.commit_batch(f"{path}/{sub}", maxima[sub])
-            else:
-                self.commit_batch(path, max_id)
+        folders = self.write_folders(df, partition_by)
+        stored = self.spark.createDataFrame([], schemas.MEASUREMENTS)
+        if folders:
+            stored = self.spark.read.schema(schemas.MEASUREMENTS).parquet(*[f["path"] for f in folders])
+        if not commit:
+            return stored
+        if max_id is None:
+            max_id = stored.agg(F.max("id")).first()[0] or 0
+        appends: dict[str, list[dict]] = {}
+        for f in folders:
+            appends.setdefault(f["path"].rsplit("/", 2)[1] if partition_by else "", []).append(f)
+        for _, added in sorted(appends.items()) or [("", [])]:
+            version = self.version()
+            version["folders"] += added
+            version["max_id"] = max(version["max_id"], max_id)
+            if tag:
+                version["writers"][tag[0]] = tag[1]
+            self.publish(version)
+        return stored
+
+    def write_replaced(self, df: DataFrame) -> str:
+        """Write values that a merge replaced; returns the folder for the version to name."""
+        number = 1 + max((_number(b) for b in self.folders.children(self.replaced_dir)), default=0)
+        path = f"{self.replaced_dir}/b{number:09d}"
+        df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit_batch(self, path: str, max_id: int | None = None) -> None:
-        """Make the batch visible; its marker holds the batch's largest id."""
-        if max_id is None:
-            max_id = self.spark.read.schema(schemas.MEASUREMENTS).parquet(path).agg(F.max("id")).first()[0] or 0
-        self.folders.mark(path, str(max_id))
+    def read_replaced(self) -> DataFrame:
+        """Every value that a merge replaced, with the fact it belonged to and the new value."""
+        paths = self.version().get("replaced", [])
+        return self.spark.read.schema(schemas.REPLACED_VALUES).parquet(*paths) if paths else self.spark.createDataFrame([], schemas.REPLACED_VALUES)
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written beside the tables and read back, for steps that use it several times."""
+        path = f"{self.root}/_staged/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def seed(self, stations: DataFrame, facts: DataFrame | str) -> None:
         """Fill a fresh warehouse with existing tables.
@@ -205,6 +243,15 @@ class Warehouse:
             self.write_batch(facts)
 
 
+def month_of(date_time: str) -> Column:
+    """The month (``YYYY-MM``) under which a fact is stored."""
+    return F.substring(date_time, 1, 7)
+
+
+def _folder_value(month: str | None) -> str:
+    return month or NO_VALUE
+
+
 def _number(name: str) -> int:
     digits = name[1:].split("-")[0]
     return int(digits) if digits.isdigit() else 0
