@@ -50,16 +50,10 @@ def newest_usable(classified: DataFrame, group: Column, name: str) -> DataFrame:
 CATALOG_FROM_RESPONSES_SQL = f"WITH {catalog_items_cte()} SELECT * FROM catalog_items"
 
 
-def latest_catalog(measure_responses: DataFrame) -> DataFrame:
-    """Each station's current catalog: the items of its newest usable catalog response."""
-    classified = classify_responses(measure_responses, schemas.CATALOG_ITEM)
-    newest = newest_usable(classified, F.upper("station_id"), "station_key")
-    return newest.select(
+def catalog_columns(items: DataFrame) -> DataFrame:
+    """The columns of a station's catalog from its unnested items."""
+    return items.select(
         F.col("station_key").alias("station_id"),
-        "request_id",
-        F.posexplode("items").alias("item_pos", "item"),
-    ).select(
-        "station_id",
         F.col("item_pos").cast("int").alias("item_pos"),
         "request_id",
         F.col("item")["@id"].alias("measure_id"),
@@ -69,6 +63,13 @@ def latest_catalog(measure_responses: DataFrame) -> DataFrame:
     )
 
 
+def latest_catalog(measure_responses: DataFrame) -> DataFrame:
+    """Each station's current catalog: the items of its newest usable catalog response."""
+    classified = classify_responses(measure_responses, schemas.CATALOG_ITEM)
+    newest = newest_usable(classified, F.upper("station_id"), "station_key")
+    return catalog_columns(newest.select("station_key", "request_id", F.posexplode("items").alias("item_pos", "item")))
+
+
 def latest_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current measure catalog of every station (upper-cased station codes)."""
     return latest_catalog(read_measure_responses(spark, data_dir))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from sensorlake.config import new_run_dir
 from sensorlake.functions import (
     format_stored_time,
     is_lenient_number,
@@ -25,6 +29,7 @@ from sensorlake.operators import (
     latest_per_group,
     stored_order,
 )
+from sensorlake.operators.quarantine import split_readings
 from sensorlake.operators.series import previous_in_series, trailing_stats
 from sensorlake.plans.common import finite, lenient_clean
 from sensorlake.plans.sql_common import (
@@ -422,23 +427,17 @@ WHERE t IS NOT NULL
 def profile_landed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and, per column, its type, non-null count and exact distinct count."""
     landed = read_landed_readings(spark, data_dir)
-    fields = landed.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        aggs += [F.count(f.name).alias(f"_nn{i}"), F.count_distinct(f.name).alias(f"_dv{i}")]
-    one = landed.agg(*aggs)
-    per_column = [
-        F.struct(
-            F.lit(i + 1).alias("position"),
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col("_rows").alias("rows"),
-            F.col(f"_nn{i}").alias("non_null"),
-            F.col(f"_dv{i}").alias("distinct_values"),
+
+    def profile(position: int, field: T.StructField) -> DataFrame:
+        return landed.agg(F.count(F.lit(1)).alias("rows"), F.count(field.name).alias("non_null"), F.count_distinct(field.name).alias("distinct_values")).select(
+            F.lit(position).alias("position"), F.lit(field.name).alias("column_name"), F.lit(field.dataType.simpleString()).alias("data_type"),
+            "rows", "non_null", "distinct_values",
         )
-        for i, f in enumerate(fields)
-    ]
-    return one.select(F.explode(F.array(*per_column)).alias("c")).select("c.*")
+
+    # One scan per column, of that column only: together they read the table
+    # once, while several exact distinct counts in one aggregate copy every row
+    # for each of them.
+    return reduce(DataFrame.unionByName, [profile(i, f) for i, f in enumerate(landed.schema.fields, 1)])
 
 
 PROFILE_LANDED_COLUMNS_SQL = " UNION ALL ".join(
@@ -666,3 +665,34 @@ SELECT n.station_id, n.parameter, n.last_reading, l.station_last_landed,
 FROM newest n JOIN landing l USING (station_id)
 WHERE (epoch_us(l.station_last_landed) - epoch_us(n.last_reading)) / 3600000000.0 > 24
 """
+
+
+# --- quarantine ------------------------------------------------------------------------
+
+
+def quarantine_invalid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the landing into accepted and quarantined readings; the side of each, and why."""
+    out_dir = f"{new_run_dir(spark, 'quarantine')}/readings"
+    accepted, quarantined = split_readings(read_landed_readings(spark, data_dir), read_parameter_rules(spark, data_dir), out_dir)
+    good = accepted.select("ingest_seq", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))
+    return good.unionByName(quarantined.select("ingest_seq", F.lit(False).alias("accepted"), "reason"))
+
+
+QUARANTINE_INVALID_READINGS_SQL = f"""
+WITH typed AS (
+  SELECT DISTINCT ON (ingest_seq) *, {parsed_time_sql('date_time')} AS t, {lenient_value_sql('value')} AS v,
+         lower(coalesce(unit_name, '')) AS unit
+  FROM readings_landed
+),
+judged AS (
+  SELECT l.ingest_seq, any_value(l.parameter) AS parameter, any_value(t) AS t, any_value(v) AS v, count(r.parameter) AS rules,
+         count_if(r.unit_name IS NULL OR lower(r.unit_name) = l.unit) AS units,
+         count_if(l.v BETWEEN r.valid_min AND r.valid_max) AS ranges
+  FROM typed l LEFT JOIN parameter_rules r ON {normalized_sql('r.parameter')} = {normalized_sql('l.parameter')}
+  GROUP BY l.ingest_seq
+)
+SELECT ingest_seq, reason IS NULL AS accepted, reason FROM (
+  SELECT ingest_seq, CASE WHEN parameter IS NULL THEN 'no_parameter' WHEN t IS NULL THEN 'no_time' WHEN v IS NULL THEN 'no_value'
+                          WHEN rules > 0 AND units = 0 THEN 'wrong_unit' WHEN rules > 0 AND ranges = 0 THEN 'out_of_range' END AS reason
+  FROM judged)
+"""

@@ -7,13 +7,16 @@ have one reason, checked in order: ``timeout`` (no status), ``http_error``
 ``no_items`` (valid JSON that is not an object, lacks ``items``, or whose
 ``items`` is not a list).
 
-Bodies are parsed with an explicit schema that names only the fields the jobs
-use; a quick scan of the text tells whether it is complete.
+A body is parsed once, by Spark's strict JSON reader, and its items are then
+taken by an explicit type that names only the fields the jobs use.  An item of
+another shape keeps its place, without fields.  JSON that repeats a key in one
+object counts as malformed, unless the session allows such keys
+(``spark.sql.variant.allowDuplicateKeys``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,41 +32,37 @@ def read_reading_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.READING_RESPONSES).parquet(table_path(data_dir, "reading_responses"))
 
 
-def _body_schema(item: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField("items", T.ArrayType(item))])
-
-
-def _reason(status: Column, body: Column, parsed: Column) -> Column:
-    # Inside brackets a body is one element exactly when it is one complete
-    # JSON value: cut-off text, trailing text and an empty body are not.
-    values = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
-    # Items of another shape than expected do not parse, but are still a list.
-    items_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), "$.items", "variant"))
-    is_list = parsed["items"].isNotNull() | F.coalesce(items_type.startswith("ARRAY"), F.lit(False))
-    return (
-        F.when(status.isNull(), F.lit("timeout"))
-        .when(status != 200, F.lit("http_error"))
-        .when(body.isNull() | ~values.eqNullSafe(F.lit(1)), F.lit("malformed"))
-        .when(~is_list, F.lit("no_items"))
-    )
+#: Follows the body when it is read as the first element of a list.
+END = "end of the body"
 
 
 def classify_responses(responses: DataFrame, item_schema: T.StructType) -> DataFrame:
-    """Add ``items`` (parsed list or NULL), ``reason`` (NULL when usable) and ``usable``."""
-    parsed = F.from_json(F.col("body"), _body_schema(item_schema))
+    """Add ``items`` (list, NULL unless usable), ``reason`` (NULL when usable) and ``usable``."""
+    # In a list before a last element, cut-off text and text after the value
+    # cannot go unnoticed.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f', "{END}"]')))
+    json = F.col("_json")
+    complete = F.try_variant_get(json, "$[1]", "string").eqNullSafe(F.lit(END))
+    items = F.try_variant_get(json, "$[0].items", f"array<struct<{item_schema.toDDL()}>>")
+    reason = (
+        F.when(F.col("status").isNull(), "timeout")
+        .when(F.col("status") != 200, "http_error")
+        .when(~complete, "malformed")
+        .when(F.col("items").isNull(), "no_items")
+    )
     return (
-        responses.withColumn("_parsed", F.when(F.col("status") == 200, parsed))
-        .withColumn("reason", _reason(F.col("status"), F.col("body"), F.col("_parsed")))
+        responses.withColumn("_json", F.when(F.col("status") == 200, listed))
+        .withColumn("items", F.when(complete, items))
+        .withColumn("reason", reason)
         .withColumn("usable", F.col("reason").isNull())
-        .withColumn("items", F.when(F.col("usable"), F.col("_parsed")["items"]))
-        .drop("_parsed")
+        .drop("_json")
     )
 
 
 def catalog_items(measure_responses: DataFrame) -> DataFrame:
     """One row per listed measure of each usable catalog response."""
-    usable = classify_responses(measure_responses, schemas.CATALOG_ITEM).where("usable")
-    return usable.select(
+    # Other responses have no items to unnest.
+    return classify_responses(measure_responses, schemas.CATALOG_ITEM).select(
         "request_id",
         "requested_at",
         "station_id",
@@ -82,9 +81,8 @@ def catalog_items(measure_responses: DataFrame) -> DataFrame:
 
 def reading_items(reading_responses: DataFrame, limit: int = 10) -> DataFrame:
     """One row per returned reading of each usable response, first ``limit`` items only."""
-    usable = classify_responses(reading_responses, schemas.READING_ITEM).where("usable")
     return (
-        usable.select(
+        classify_responses(reading_responses, schemas.READING_ITEM).select(
             "request_id",
             "measure_id",
             F.posexplode(F.slice("items", 1, limit)).alias("item_pos", "item"),

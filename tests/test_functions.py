@@ -23,27 +23,27 @@ def one_col(spark, values, type_="string"):
 
 
 TIME_CASES = {
-    "2026-02-11T20:01:12": dt.datetime(2026, 2, 11, 20, 1, 12),
-    "2026-02-11t20:01:12": dt.datetime(2026, 2, 11, 20, 1, 12),
-    "2026-02-11 20:01:12": dt.datetime(2026, 2, 11, 20, 1, 12),
-    "2026-02-11T20:01:12Z": dt.datetime(2026, 2, 11, 20, 1, 12),
-    "2026-02-11T20:01:12z": dt.datetime(2026, 2, 11, 20, 1, 12),
-    "2026-02-11T20:01:12+01:00": dt.datetime(2026, 2, 11, 20, 1, 12),
-    "2026-02-11T20:01:12-05:30": dt.datetime(2026, 2, 11, 20, 1, 12),
-    "2026-02-11T20:01:12+25:00": dt.datetime(2026, 2, 11, 20, 1, 12),
-    "2026-02-11T20:01:12.5": dt.datetime(2026, 2, 11, 20, 1, 12, 500000),
-    "2026-02-11T20:01:12.123456Z": dt.datetime(2026, 2, 11, 20, 1, 12, 123456),
-    "2026-02-11T20:01:12.1234567": None,
+    "2026-05-03T04:45:30": dt.datetime(2026, 5, 3, 4, 45, 30),
+    "2026-05-03t04:45:30": dt.datetime(2026, 5, 3, 4, 45, 30),
+    "2026-05-03 04:45:30": dt.datetime(2026, 5, 3, 4, 45, 30),
+    "2026-05-03T04:45:30Z": dt.datetime(2026, 5, 3, 4, 45, 30),
+    "2026-05-03T04:45:30z": dt.datetime(2026, 5, 3, 4, 45, 30),
+    "2026-05-03T04:45:30+01:00": dt.datetime(2026, 5, 3, 4, 45, 30),
+    "2026-05-03T04:45:30-05:30": dt.datetime(2026, 5, 3, 4, 45, 30),
+    "2026-05-03T04:45:30+25:00": dt.datetime(2026, 5, 3, 4, 45, 30),
+    "2026-05-03T04:45:30.5": dt.datetime(2026, 5, 3, 4, 45, 30, 500000),
+    "2026-05-03T04:45:30.123456Z": dt.datetime(2026, 5, 3, 4, 45, 30, 123456),
+    "2026-05-03T04:45:30.1234567": None,
     "2026-02-30T00:00:00": None,
-    "2026-02-11T24:00:00": None,
+    "2026-05-03T24:00:00": None,
     "11/02/2026 20:01": None,
     "not a date": None,
     "": None,
-    " 2026-02-11T20:01:12": None,
-    "2026-02-11T20:01:12 ": None,
-    "2026-02-11": None,
-    "2026-02-11T20:01": None,
-    "2026-02-11_20:01:12": None,
+    " 2026-05-03T04:45:30": None,
+    "2026-05-03T04:45:30 ": None,
+    "2026-05-03": None,
+    "2026-05-03T20:01": None,
+    "2026-05-03_04:45:30": None,
     None: None,
 }
 

@@ -1,5 +1,6 @@
 """Response classification and unnesting.  Bodies are made up for the tests."""
 
+import datetime as dt
 import json
 
 from sensorlake import schemas
@@ -77,7 +78,7 @@ def test_latest_catalog_groups_station_case_and_skips_failures(spark):
 
 
 def test_reading_items_keep_first_ten_and_null_values(spark):
-    items = [{"dateTime": f"2026-02-11T{23 - i:02d}:00:00", "value": (None if i == 0 else float(i))} for i in range(12)]
+    items = [{"dateTime": f"2026-05-03T{23 - i:02d}:00:00", "value": (None if i == 0 else float(i))} for i in range(12)]
     items[3].pop("value")
     body = json.dumps({"items": items})
     df = spark.createDataFrame([(1, "m/do", "u", None, 200, body, None)], schemas.READING_RESPONSES)
@@ -86,22 +87,43 @@ def test_reading_items_keep_first_ten_and_null_values(spark):
     assert rows[0].value is None and rows[3].value is None and rows[1].value == 1.0
 
 
-def test_fetch_raw_builds_four_columns_in_order(spark):
-    import datetime as dt
-
-    readings = json.dumps({"items": [{"dateTime": "2026-02-11T20:01:12", "value": 7.9},
-                                     {"dateTime": "2026-02-11T19:01:12", "value": 7.85}]})
-    m = spark.createDataFrame([(1, "K10203B", "u", dt.datetime(2026, 1, 1), 200, CATALOG, None, None)], schemas.MEASURE_RESPONSES)
-    r = spark.createDataFrame(
-        [(10, "m/do", "u", dt.datetime(2026, 1, 1), 200, readings, None),
-         (11, "m/cond", "u", dt.datetime(2026, 1, 1), 200, readings, None),
-         (12, "m/ph", "u", dt.datetime(2026, 1, 1), 200, readings, None)],
-        schemas.READING_RESPONSES,
-    )
-    rows = fetch_raw(m, r).orderBy("ingest_seq").collect()
-    assert [(x.ingest_seq, x.parameter, x.date_time, x.value) for x in rows] == [
-        (1, "DISSOLVED OXYGEN", "2026-02-11T20:01:12", 7.9),
-        (2, "DISSOLVED OXYGEN", "2026-02-11T19:01:12", 7.85),
-        (3, "CONDUCTIVITY", "2026-02-11T20:01:12", 7.9),
-        (4, "CONDUCTIVITY", "2026-02-11T19:01:12", 7.85),
+def test_fetch_raw_numbers_rows_by_station_and_position(spark):
+    """Measures return different numbers of readings; one was asked twice, one never."""
+    asked = lambda minute: dt.datetime(2026, 5, 3, 12, minute)
+    listed = lambda *measures: json.dumps({"items": [{"@id": m, "parameter": p} for m, p in measures]})
+    returned = lambda *readings: json.dumps({"items": [{"dateTime": t, "value": v} for t, v in readings]})
+    m = spark.createDataFrame([
+        (1, "b", "u", asked(0), 200, listed(("b/cond", "CONDUCTIVITY")), None, None),
+        (2, "a", "u", asked(0), 200, listed(("a/never", "CONDUCTIVITY"), ("a/ph", "PH"), ("a/do", "DISSOLVED OXYGEN")), None, None),
+    ], schemas.MEASURE_RESPONSES)
+    r = spark.createDataFrame([
+        (10, "b/cond", "u", asked(1), 200, returned(("t3", 300.0)), None),
+        (11, "a/do", "u", asked(2), 200, returned(("t9", 9.5), ("t8", None), ("t2", 8.25)), None),
+        (12, "a/do", "u", asked(1), 200, returned(("old", 1.0)), None),
+        (13, "a/ph", "u", asked(1), 200, returned(("t1", 7.0)), None),
+    ], schemas.READING_RESPONSES)
+    assert [tuple(x) for x in fetch_raw(m, r).orderBy("ingest_seq").collect()] == [
+        (1, "A", "DISSOLVED OXYGEN", "t9", 9.5),
+        (2, "A", "DISSOLVED OXYGEN", "t8", None),
+        (3, "A", "DISSOLVED OXYGEN", "t2", 8.25),
+        (4, "B", "CONDUCTIVITY", "t3", 300.0),
     ]
+
+
+def test_odd_items_keep_their_places(spark):
+    body = '{"items": [5, {"dateTime": "t1", "value": 2, "more": {}}, null, "x", [], {"quality": "Good", "value": 1e3}]}'
+    df = spark.createDataFrame([(1, "m", "u", None, 200, body, None)], schemas.READING_RESPONSES)
+    found = [tuple(r)[1:] for r in reading_items(df).orderBy("item_pos").collect()]
+    none = (None, None, None)
+    assert found == [(i, "m", *fields) for i, fields in enumerate([none, ("t1", 2.0, None), none, none, none, (None, 1000.0, "Good")])]
+
+
+def test_only_complete_json_is_usable(spark):
+    bodies = ["{'items': []}", '{"items": []} {}', '{"items": []}, 1', '{"items": []}] x', "{items: []}", '{"items": [NaN]}', " "]
+    df = measure_rows(spark, [("S1", 200, b) for b in bodies])
+    assert {r.reason for r in classify_responses(df, schemas.CATALOG_ITEM).collect()} == {"malformed"}
+
+
+def test_a_body_is_parsed_once(spark):
+    df = spark.createDataFrame([(1, "m", "u", None, 200, "{}", None)], schemas.READING_RESPONSES)
+    assert reading_items(df)._jdf.queryExecution().executedPlan().toString().count("parseJson") == 1

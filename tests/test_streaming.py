@@ -21,7 +21,7 @@ def landed(spark):
         param = "PH" if i % 4 else None
         minute = i % 17
         value = None if i % 11 == 0 else ("n/a" if i % 13 == 0 else str(i / 2))
-        rows.append((i, f"f{i // 20}", station, "m", param, None, f"2026-02-11T20:{minute:02d}:00", value, "Good", None))
+        rows.append((i, f"f{i // 20}", station, "m", param, None, f"2026-05-03T20:{minute:02d}:00", value, "Good", None))
     return spark.createDataFrame(rows, schemas.LANDED_READINGS)
 
 

@@ -30,37 +30,43 @@ def facts(wh):
     return [tuple(r) for r in wh.read_facts().orderBy("id").collect()]
 
 
-T = dt.datetime(2026, 2, 11, 20, 1, 12)
+T = dt.datetime(2026, 5, 3, 4, 45, 30)
 
 
-def test_one_station_two_parameters_loads_four_rows_and_rerun_adds_none(spark):
-    rows = []
-    for p, param in enumerate(["dissolved_oxygen", "conductivity"]):
-        rows += [(10 * p + 1, "k10203b", param, T, 7.9), (10 * p + 2, "k10203b", param, T - dt.timedelta(hours=1), 7.85)]
+def test_first_load_numbers_facts_and_a_rerun_adds_none(spark):
+    """Three series of uneven length; one station is not in the register, one time is sent twice."""
+    start = dt.datetime(2026, 5, 30, 23, 50)
+    rows = [
+        (1, "mill", "turbidity", start, 3.25),
+        (2, "mill", "turbidity", start + dt.timedelta(minutes=17), -0.5),
+        (3, "mill", "turbidity", start + dt.timedelta(days=3), float("inf")),
+        (4, "mill", "ph", start, 8.0),
+        (5, "weir_2", "ph", start, 0.0),
+        (6, "weir_2", "ph", start, 9.0),  # the earlier arrival keeps the key
+    ]
     wh = warehouse(spark)
-    offered = clean(spark, rows)
-    ups = updates(spark, [(1, "K10203B", "Mill Lane Weir")])
+    offered, ups = clean(spark, rows), updates(spark, [(4, "MILL", "Old mill"), (9, "Mill", None)])
     first = load_star_schema(wh, offered, ups)
-    assert (first.offered, first.inserted) == (4, 4)
+    assert (first.offered, first.inserted) == (6, 5)
     expected = [
-        (1, "k10203b", "conductivity", "2026-02-11 20:01:12", 7.9),
-        (2, "k10203b", "conductivity", "2026-02-11 19:01:12", 7.85),
-        (3, "k10203b", "dissolved_oxygen", "2026-02-11 20:01:12", 7.9),
-        (4, "k10203b", "dissolved_oxygen", "2026-02-11 19:01:12", 7.85),
+        (1, "mill", "ph", "2026-05-30 23:50:00", 8.0),
+        (2, "mill", "turbidity", "2026-06-02 23:50:00", float("inf")),
+        (3, "mill", "turbidity", "2026-05-31 00:07:00", -0.5),
+        (4, "mill", "turbidity", "2026-05-30 23:50:00", 3.25),
+        (5, "weir_2", "ph", "2026-05-30 23:50:00", 0.0),
     ]
     assert facts(wh) == expected
-    assert [tuple(r) for r in wh.read_stations().collect()] == [("k10203b", "Mill Lane Weir")]
+    stations = {("mill", None), ("weir_2", None)}
+    assert {tuple(r) for r in wh.read_stations().collect()} == stations
     second = load_star_schema(wh, offered, ups)
-    assert (second.offered, second.inserted) == (4, 0)
-    assert facts(wh) == expected
-    # No fact is an orphan: the dimension key is normalised like the facts.
-    assert wh.read_facts().join(wh.read_stations(), "station_id", "left_anti").count() == 0
+    assert (second.offered, second.inserted) == (6, 0)
+    assert facts(wh) == expected and {tuple(r) for r in wh.read_stations().collect()} == stations
 
 
 def test_stored_key_keeps_old_value_and_id(spark):
     wh = warehouse(spark)
     wh.init()
-    wh.write_batch(spark.createDataFrame([(7, "s1", "ph", "2026-02-11 20:01:12", 7.0)], schemas.MEASUREMENTS))
+    wh.write_batch(spark.createDataFrame([(7, "s1", "ph", "2026-05-03 04:45:30", 7.0)], schemas.MEASUREMENTS))
     rows, n = insert_new_facts(clean(spark, [(1, "s1", "ph", T, 8.0), (2, "s1", "ph", T + dt.timedelta(hours=1), 9.0)]), wh.read_facts())
     assert n == 1
     assert [(r.id, r.value) for r in rows.collect()] == [(8, 9.0)]
@@ -69,7 +75,7 @@ def test_stored_key_keeps_old_value_and_id(spark):
 def test_same_second_keeps_newest_full_precision_reading(spark):
     rows = [(1, "s1", "ph", T.replace(microsecond=100000), 1.0), (2, "s1", "ph", T.replace(microsecond=900000), 2.0)]
     out, n = insert_new_facts(clean(spark, rows), spark.createDataFrame([], schemas.MEASUREMENTS))
-    assert n == 1 and out.first().value == 2.0 and out.first().date_time == "2026-02-11 20:01:12"
+    assert n == 1 and out.first().value == 2.0 and out.first().date_time == "2026-05-03 04:45:30"
 
 
 def test_null_key_part_loaded_twice_gives_one_fact(spark):
@@ -125,13 +131,15 @@ def test_init_leaves_existing_tables_alone(spark):
     assert wh.read_stations().count() == 1 and wh.read_facts().count() == 1
 
 
-def test_cleaning_then_load_gives_four_facts(spark):
-    raw_rows = []
-    for p in ["DISSOLVED OXYGEN", "CONDUCTIVITY"]:
-        raw_rows += [(len(raw_rows) + 1, "K10203B", p, "2026-02-11T20:01:12", "7.9"),
-                     (len(raw_rows) + 2, "K10203B", p, "2026-02-11T19:01:12", "7.85")]
-    raw = spark.createDataFrame(raw_rows, schemas.RAW_READINGS)
+def test_only_usable_landed_rows_become_facts(spark):
+    raw = spark.createDataFrame([
+        (1, "WEIR 2", "Water Level", "2026-05-03T04:45:30.75+01:00", " 1.5"),
+        (2, "WEIR 2", "Water Level", "2026-05-03T05:10:00", None),
+        (3, "WEIR 2", "Water Level", "03/05/2026 06:00", "1.7"),
+        (4, "MILL", "PH", "2026-05-03T04:45:30", "n/a"),
+        (5, "MILL", "PH", "2026-05-01 00:00:00", "7"),
+        (6, "MILL", "PH", "2026-05-01 00:00:00", None),  # the correction erases the reading
+    ], schemas.RAW_READINGS)
     wh = warehouse(spark)
     load_star_schema(wh, clean_readings(raw), updates(spark, []))
-    got = facts(wh)
-    assert len(got) == 4 and any(r[2] == "dissolved_oxygen" for r in got)
+    assert facts(wh) == [(1, "weir_2", "water_level", "2026-05-03 04:45:30", 1.5)]
