@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -35,6 +35,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/sensorlake/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder under the work root and read back, for rows that are used several times."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 

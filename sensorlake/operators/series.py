@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.config import written
+
 CHUNK = "_chunk"
 CONTEXT = "_is_context"
 
@@ -38,10 +39,9 @@ def with_preceding_context(
     rows carry the chunk they serve as ``_chunk``.  ``time_col`` followed by
     ``tie_cols`` must order the rows of a series totally.
     """
-    # Read three times below (tails, chunk summary, the rows themselves):
-    # persisted once so the input is computed once.  Its lineage is
-    # deterministic, so lost blocks are recomputed to the same rows.
-    rows = df.withColumn(CHUNK, F.to_date(time_col)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Read three times below (tails, chunk summary, the rows themselves): written
+    # once, so the input is computed once and no executor has to keep it.
+    rows = written(df.withColumn(CHUNK, F.to_date(time_col)), "series")
     # Last k rows of every chunk (planned with a partial WindowGroupLimit).
     from_end = Window.partitionBy(*series, CHUNK).orderBy(*[F.col(c).desc() for c in (time_col, *tie_cols)])
     tails = rows.withColumn("_r_end", F.row_number().over(from_end)).where(F.col("_r_end") <= k)

@@ -168,24 +168,26 @@ def incremental_load_new_readings(spark: SparkSession, data_dir: str) -> DataFra
     return wh.write_batch(rows) if n else wh.read_facts().limit(0)
 
 
-def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and load each UTC landing day in turn; earlier days win stored keys.
+def load_by_day(wh: Warehouse, raw: DataFrame) -> int:
+    """Clean and load the raw rows of each ``_day`` in turn; earlier days win stored keys.
 
     The days are independent except for first-write-wins, so all days are
     cleaned in one pass (dedup per day), the winner of each stored key is the
     earliest day's first row, and ids follow (day, stored order).  The new
-    facts are then appended as one committed folder per day, in day order.
+    facts are then appended day by day.  Returns their number.
     """
-    wh = seeded_warehouse(spark, data_dir, "replay")
-    raw = read_landed_readings(spark, data_dir).withColumn("_day", utc_date("landed_at"))
     deduped = keep_last_arrival(raw, key=("_day", "station_id", "parameter", "date_time"))
     typed = type_readings(deduped, carry=("_day",))
-    rows, n = insert_new_facts(
-        typed, wh, leading=[F.col("_day").asc()], carry=("_day",)
-    )
+    rows, n = insert_new_facts(typed, wh, leading=[F.col("_day").asc()], carry=("_day",))
     if n:
-        out = rows.withColumn("landing_day", F.date_format("_day", "yyyy-MM-dd"))
-        wh.write_batch(out, partition_by="landing_day")
+        wh.write_batch(rows.withColumn("landing_day", F.date_format("_day", "yyyy-MM-dd")), partition_by="landing_day")
+    return n
+
+
+def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and load each UTC landing day in turn; earlier days win stored keys."""
+    wh = seeded_warehouse(spark, data_dir, "replay")
+    load_by_day(wh, read_landed_readings(spark, data_dir).withColumn("_day", utc_date("landed_at")))
     return wh.read_facts()
 
 

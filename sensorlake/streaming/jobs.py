@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from sensorlake import schemas
 from sensorlake.functions import ntz_to_epoch_micros
-from sensorlake.operators import all_clean_readings, keep_first_arrival, type_readings
+from sensorlake.operators import all_clean_readings, type_readings
 from sensorlake.operators.dedup import RAW_KEY
 from sensorlake.streaming.tables import BatchTable, VersionedTable
 from sensorlake.warehouse import Warehouse, insert_new_facts
@@ -66,19 +66,6 @@ def _batch_tag(spark: SparkSession, checkpoint_dir: str, epoch: int) -> str:
     return f"{_stream_id(spark, checkpoint_dir)}e{epoch}"
 
 
-def _null_safe(left: str, right: str, cols) -> F.Column:
-    cond = None
-    for c in cols:
-        term = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-        cond = term if cond is None else cond & term
-    return cond
-
-
-def _unseen(candidates: DataFrame, seen: DataFrame, key) -> DataFrame:
-    """Candidates whose key is not in ``seen``."""
-    return candidates.alias("c").join(seen.select(*key).alias("s"), _null_safe("c", "s", key), "left_anti")
-
-
 def first_arrivals(
     spark: SparkSession,
     landing_dir: str,
@@ -88,20 +75,26 @@ def first_arrivals(
 ) -> DataFrame:
     """Each raw key's first-arrived row (lowest ``ingest_seq``), emitted once.
 
-    Files must land in ``ingest_seq`` order.  Within a micro-batch the lowest
-    ``ingest_seq`` per key wins; keys already emitted by earlier batches are
-    dropped by an anti join against the sink.
+    Files must land in ``ingest_seq`` order.  The keys seen so far, with their
+    first rows, are kept in Spark's state store, so a micro-batch neither reads
+    the sink nor grows with it.  Each stream remembers its own keys: two streams
+    into one sink may both pass on a key that both receive.
     """
     sink = BatchTable(spark, out_dir, schemas.LANDED_READINGS)
+    # All rows of a micro-batch carry its time, which its checkpoint keeps for
+    # a retry: a key is new when no earlier batch has contributed to it.
+    rows = read_landing(spark, landing_dir, max_files_per_trigger).withColumn("batch_time", F.current_timestamp())
+    row = F.struct(*schemas.LANDED_READINGS.fieldNames())
+    seen = rows.groupBy(*RAW_KEY).agg(
+        F.min_by(row, "ingest_seq").alias("first"), F.min("batch_time").alias("first_time"), F.max("batch_time").alias("last_time")
+    )
 
     def process(batch: DataFrame, epoch: int) -> None:
         tag = _batch_tag(spark, checkpoint_dir, epoch)
-        if sink.has_batch(tag):
-            return
-        firsts = keep_first_arrival(batch, key=RAW_KEY)
-        sink.append(_unseen(firsts, sink.read(), RAW_KEY).select("c.*"), tag)
+        if not sink.has_batch(tag):
+            sink.append(batch.where("first_time = last_time").select("first.*"), tag)
 
-    _run(read_landing(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(process), checkpoint_dir)
+    _run(seen.writeStream.outputMode("update").foreachBatch(process), checkpoint_dir)
     return sink.read()
 
 

@@ -113,9 +113,9 @@ class Warehouse:
         return json.loads(self.folders.read_text(f"{self._versions_dir}/{names[-1]}"))
 
     def publish(self, version: dict) -> None:
-        """Make ``version``, a changed copy of the newest one, the newest."""
-        number = version["number"] + 1
-        self.folders.publish(f"{self._versions_dir}/v{number:09d}", json.dumps({**version, "number": number}))
+        """Make ``version``, the changed newest one, the newest."""
+        version["number"] += 1
+        self.folders.publish(f"{self._versions_dir}/v{version['number']:09d}", json.dumps(version))
 
     def attach_facts(self, path: str) -> None:
         """Use an existing fact table at ``path`` in place, without copying it.
@@ -202,8 +202,8 @@ class Warehouse:
         appends: dict[str, list[dict]] = {}
         for f in folders:
             appends.setdefault(f["path"].rsplit("/", 2)[1] if partition_by else "", []).append(f)
+        version = self.version()
         for _, added in sorted(appends.items()) or [("", [])]:
-            version = self.version()
             version["folders"] += added
             version["max_id"] = max(version["max_id"], max_id)
             if tag:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sensorlake import schemas
 from sensorlake.operators import keep_first_arrival
 from sensorlake.streaming import first_arrivals, landed_to_facts, latest_per_series
+from sensorlake.streaming.tables import BatchTable
 from sensorlake.warehouse import Warehouse
 
 
@@ -50,6 +51,18 @@ def test_first_arrivals_independent_of_split_and_restart(spark):
         assert got == expected
 
 
+def test_seen_keys_are_not_looked_up_in_the_sink(spark, monkeypatch):
+    reads = []
+    read = BatchTable.read
+    monkeypatch.setattr(BatchTable, "read", lambda sink: reads.append(sink) or read(sink))
+
+    def job(landing, base):
+        return first_arrivals(spark, landing, f"{base}/out", f"{base}/ck", max_files_per_trigger=1)
+
+    run_split(spark, job, 3)
+    assert len(reads) == 1  # the result, after the last micro-batch
+
+
 def test_latest_per_series_prefers_newest_then_later_arrival(spark):
     def job(landing, base):
         return latest_per_series(spark, landing, f"{base}/out", f"{base}/ck", max_files_per_trigger=1)
