@@ -76,13 +76,15 @@ def with_preceding_context(
 
 def previous_in_series(df: DataFrame, series: Sequence[str], time_col: str, prev_col: str = "previous") -> DataFrame:
     """Add the previous ``time_col`` of the row's series (NULL for the first)."""
-    both = with_preceding_context(df.select(*series, time_col).distinct(), series, time_col, 1)
-    w = Window.partitionBy(*series, CHUNK).orderBy(time_col)
-    return (
-        both.withColumn(prev_col, F.lag(time_col).over(w))
-        .where(~F.col(CONTEXT))
-        .drop(CHUNK, CONTEXT)
-    )
+    rows = df.select(*series, time_col).distinct().withColumn(CHUNK, F.to_date(time_col)).withColumn("_key", F.struct(*series, CHUNK))
+    # Only the first row of a chunk looks outside it, at the last time of the
+    # chunk before; structs also match where a series column is null.
+    chunks = rows.groupBy("_key").agg(F.max(time_col).alias("_last"))
+    by_chunk = Window.partitionBy(*[f"_key.{c}" for c in series]).orderBy(f"_key.{CHUNK}")
+    before = chunks.select("_key", F.lag("_last").over(by_chunk).alias("_before"))
+    within = F.lag(time_col).over(Window.partitionBy("_key").orderBy(time_col))
+    found = rows.withColumn(prev_col, within).join(before, "_key", "left")
+    return found.select(*series, time_col, F.coalesce(prev_col, "_before").alias(prev_col))
 
 
 def previous_value(

@@ -14,7 +14,7 @@ from sensorlake.plans.common import lenient_clean, seeded_warehouse
 from sensorlake.plans.sql_common import clean_rows_cte, lenient_value_sql, normalized_sql, parsed_time_sql
 from sensorlake.sources import read_landed_readings
 from sensorlake.sources.landed import read_measurement_facts, read_station_dim, read_station_updates
-from sensorlake.warehouse import Warehouse, insert_new_facts, load_star_schema
+from sensorlake.warehouse import Warehouse, append_new_facts, insert_new_facts, load_star_schema
 from sensorlake.warehouse.load import LoadInterrupted
 
 FACT_COLUMNS = ["id", "station_id", "parameter", "date_time", "value"]
@@ -73,15 +73,13 @@ def upsert_station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_new_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the flagship's rows whose key is new; returns the inserted facts."""
     wh = seeded_warehouse(spark, data_dir, "insert")
-    rows, n = insert_new_facts(_offered_latest(spark, data_dir), wh)
-    return wh.write_batch(rows) if n else wh.read_facts().limit(0)
+    return append_new_facts(wh, _offered_latest(spark, data_dir))
 
 
 def assign_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the flagship's rows into an empty fact table; ids start at 1."""
     wh = seeded_warehouse(spark, data_dir, "ids", empty=True)
-    rows, n = insert_new_facts(_offered_latest(spark, data_dir), wh)
-    return wh.write_batch(rows) if n else wh.read_facts().limit(0)
+    return append_new_facts(wh, _offered_latest(spark, data_dir))
 
 
 def _load(spark: SparkSession, data_dir: str, job: str):
@@ -143,9 +141,7 @@ def resume_after_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_all_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every clean landed reading (no per-series cut) into an empty fact table."""
     wh = seeded_warehouse(spark, data_dir, "backfill", empty=True)
-    rows, n = insert_new_facts(lenient_clean(spark, data_dir, None), wh)
-    if n:
-        wh.write_batch(rows)
+    append_new_facts(wh, lenient_clean(spark, data_dir, None))
     return wh.read_facts()
 
 
@@ -164,8 +160,7 @@ def incremental_load_new_readings(spark: SparkSession, data_dir: str) -> DataFra
         .where(F.col("watermark").isNull() | (format_stored_time("date_time") > F.col("watermark")))
         .drop("watermark")
     )
-    rows, n = insert_new_facts(offered, wh)
-    return wh.write_batch(rows) if n else wh.read_facts().limit(0)
+    return append_new_facts(wh, offered)
 
 
 def load_by_day(wh: Warehouse, raw: DataFrame) -> int:

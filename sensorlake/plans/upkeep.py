@@ -12,7 +12,7 @@ from sensorlake.plans.common import lenient_clean, stage
 from sensorlake.plans.loads import inserted_rows_sql
 from sensorlake.plans.sql_common import clean_rows_cte, normalized_sql, parsed_time_sql
 from sensorlake.sources.landed import read_measurement_facts, read_station_dim, read_station_updates
-from sensorlake.warehouse import Warehouse, insert_new_facts
+from sensorlake.warehouse import Warehouse, append_new_facts
 from sensorlake.warehouse.merge import merge_corrections
 from sensorlake.warehouse.store import month_of
 
@@ -99,9 +99,7 @@ def catch_up_missed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every clean reading that the stored facts lack, however old; only its months are read and added to."""
     wh = monthly_warehouse(spark, data_dir, "catch_up")
     before = wh.max_fact_id()
-    rows, n = insert_new_facts(lenient_clean(spark, data_dir, None), wh)
-    if n:
-        wh.write_batch(rows, max_id=before + n)
+    append_new_facts(wh, lenient_clean(spark, data_dir, None))
     return wh.read_facts().select("*", month_of("date_time").alias("month"), (F.col("id") > before).alias("loaded"))
 
 

@@ -25,7 +25,7 @@ from sensorlake.functions import ntz_to_epoch_micros
 from sensorlake.operators import all_clean_readings, type_readings
 from sensorlake.operators.dedup import RAW_KEY
 from sensorlake.streaming.tables import BatchTable, VersionedTable
-from sensorlake.warehouse import Warehouse, insert_new_facts
+from sensorlake.warehouse import Warehouse, append_new_facts
 
 LATEST_SCHEMA = T.StructType(
     [
@@ -186,11 +186,8 @@ def landed_to_facts(
 
     def process(batch: DataFrame, epoch: int) -> None:
         tag = (_stream_id(spark, checkpoint_dir), epoch)
-        if warehouse.has_batch(tag):
-            return
-        rows, n = insert_new_facts(all_clean_readings(batch), warehouse)
-        if n:
-            warehouse.write_batch(rows, tag=tag)
+        if not warehouse.has_batch(tag):
+            append_new_facts(warehouse, all_clean_readings(batch), tag)
 
     _run(read_landing(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(process), checkpoint_dir)
     return warehouse.read_facts()

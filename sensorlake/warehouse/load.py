@@ -109,6 +109,13 @@ def insert_new_facts(
     return rows, n
 
 
+def append_new_facts(warehouse: Warehouse, offered: DataFrame, tag: tuple[str, int] | None = None) -> DataFrame:
+    """Insert the offered rows whose key is new as one batch; returns the inserted facts."""
+    before = warehouse.max_fact_id()
+    rows, n = insert_new_facts(offered, warehouse, id_start=before + 1)
+    return warehouse.write_batch(rows, tag=tag, max_id=before + n) if n else warehouse.read_facts([])
+
+
 def stations_for_load(station_ids: DataFrame, station_updates: DataFrame) -> DataFrame:
     """Dimension rows for ``station_ids``: the name of the latest register change.
 
