@@ -17,8 +17,13 @@ def test_order_does_not_matter_but_repeats_do(spark):
     assert one != repeated and one != fewer
 
 
+def test_punctuation_and_the_order_within_a_paragraph_matter(spark):
+    first, other, turned, spaced = prints(spark, "pay 1.5, now", "pay 1,5, now", "now, pay 1.5", "  pay 1.5, now\n\n")
+    assert len({tuple(p) for p in (first, other, turned)}) == 3 and first == spaced
+
+
 def test_null_empty_and_blank_texts_are_all_zeros(spark):
-    null, empty, blank = prints(spark, None, "", " \n.\n")
+    null, empty, blank = prints(spark, None, "", " \n  \n")
     assert null == empty == blank and not any(null)
 
 
