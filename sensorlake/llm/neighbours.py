@@ -41,7 +41,8 @@ def with_next(docs: DataFrame, *columns: str) -> DataFrame:
     borrowers = [(top, highest[(i + 1) % len(highest)][0]) for i, (_, top) in enumerate(highest)]
     borrowers = docs.sparkSession.createDataFrame(borrowers, "key long, borrower int")
     rows = docs.select(key.alias("key"), F.struct(*other_columns(docs, "next")).alias("row"))
-    dealt = rows.join(borrowers, "key", "left").withColumn("place", place)
+    # At most one row per range, so no text is shuffled for this join.
+    dealt = rows.join(F.broadcast(borrowers), "key", "left").withColumn("place", place)
     copies = F.array_compact(F.array(
         F.struct("place", F.lit(False).alias("borrowed")),
         F.when(F.col("borrower").isNotNull(), F.struct(F.col("borrower").alias("place"), F.lit(True).alias("borrowed"))),
