@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from sensorlake.llm.common import read
 
 SPACE = "▁"
-#: Segmented words remembered per task; the table is emptied when full.
-REMEMBERED_WORDS = 500_000
+#: Memory for segmented words per task, with what Python adds to each; the table is emptied when full.
+REMEMBERED_BYTES = 32_000_000
+WORD_OVERHEAD = 200
+#: Longer runs are segmented one by one.
+LONG_RUN = 500
 #: Texts are cut into words about this many characters at a time, and new
 #: words are segmented this many bytes at a time, which bounds the memory.
 PORTION_CHARS = 1_000_000
@@ -43,12 +46,12 @@ class Vocabulary:
     pieces: list[bytes]
     scores: list[float]
     byte_ids: list[int]
-    base: list[int]
-    check: list[int]
-    ends: list[int]
+    base: array
+    check: array
+    ends: array
 
 
-def _build_trie(entries: list[tuple[bytes, int]]) -> tuple[list[int], list[int], list[int]]:
+def _build_trie(entries: list[tuple[bytes, int]]) -> tuple[array, array, array]:
     """Double array of sorted (bytes, id) entries.
 
     The child of ``node`` by byte ``b`` is ``base[node] + b + 1`` where
@@ -91,7 +94,7 @@ def _build_trie(entries: list[tuple[bytes, int]]) -> tuple[list[int], list[int],
         for byte, start, end in children:
             check[offset + byte + 1] = node
             pending.append((offset + byte + 1, start, end, depth + 1))
-    return base, check, ends
+    return array("i", base), array("i", check), array("i", ends)
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
@@ -135,11 +138,14 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
         self.byte_ids = np.array(vocabulary.byte_ids)
         self.scores = np.array(vocabulary.scores)
-        self.base, self.check, self.ends = (np.array(x) for x in (vocabulary.base, vocabulary.check, vocabulary.ends))
+        # The same memory as the vocabulary's arrays.
+        self.base, self.check, self.ends = (np.frombuffer(x, dtype=np.int32) for x in (vocabulary.base, vocabulary.check, vocabulary.ends))
         #: Piece ids of each word, packed as 32-bit integers.
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def _segment(self, runs: list[bytes]) -> list[bytes]:
         """The best pieces of each run; memory is runs times the longest."""
@@ -178,10 +184,42 @@ class Encoder:
             segmented.append(array("i", ids[::-1]).tobytes())
         return segmented
 
+    def _segment_long(self, run: bytes) -> bytes:
+        """The best pieces of one run, in time and memory proportional to its length."""
+        v, n = self.vocabulary, len(run)
+        base, check, ends, scores, byte_ids = v.base, v.check, v.ends, v.scores, v.byte_ids
+        best = array("d", [-math.inf]) * (n + 1)
+        came, piece = array("i", [0]) * (n + 1), array("i", [0]) * (n + 1)
+        best[0] = 0.0
+        for start in range(n):
+            reached = best[start]
+            byte = byte_ids[run[start]]
+            if reached + scores[byte] > best[start + 1]:
+                best[start + 1], came[start + 1], piece[start + 1] = reached + scores[byte], start, byte
+            node, end = 0, start
+            while end < n:
+                child = base[node] + run[end] + 1
+                if check[child] != node:
+                    break
+                node, end = child, end + 1
+                found = ends[node]
+                if found >= 0 and reached + scores[found] > best[end]:
+                    best[end], came[end], piece[end] = reached + scores[found], start, found
+        ids, end = array("i"), n
+        while end:
+            ids.append(piece[end])
+            end = came[end]
+        ids.reverse()
+        return ids.tobytes()
+
     def _learn(self, runs: set[str]) -> None:
         new = sorted(((r.encode("utf-8", "replace"), r) for r in runs if r not in self.known), key=lambda x: len(x[0]))
+        self.held += sum(5 * len(raw) + WORD_OVERHEAD for raw, _ in new)
+        while new and len(new[-1][0]) > LONG_RUN:
+            raw, run = new.pop()
+            self.known[run] = self._segment_long(raw)
         while new:
-            # Runs of similar length together; a very long one goes alone.
+            # Runs of similar length together.
             count = max(1, min(len(new), SEGMENTED_BYTES // len(new[-1][0])))
             part, new = new[-count:], new[:-count]
             self.known.update(zip((r for _, r in part), self._segment([raw for raw, _ in part])))
@@ -192,8 +230,9 @@ class Encoder:
         A marker character already in a text is spelled in bytes, which keeps
         it apart from the spaces that markers stand for.
         """
-        if len(self.known) > REMEMBERED_WORDS:
+        if self.held > REMEMBERED_BYTES:
             self.known.clear()
+            self.held = 0
         marker = array("i", [int(self.byte_ids[b]) for b in SPACE.encode()]).tobytes()
         cut = []
         for text in texts:
@@ -227,17 +266,28 @@ def decode_ids(pieces: list[bytes], ids: np.ndarray) -> str:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", name: str = "token_ids") -> DataFrame:
-    """``docs`` with the piece ids of each text; null and empty texts have none."""
+    """``docs`` with the piece ids of each text, and ``round_trip``, whether they decode to exactly this text.
+
+    Null and empty texts have no pieces.  Encoding and checking are one step, so
+    a task holds one vocabulary, and ids are checked while they are at hand.
+    """
     # Plain values: executors need not know this module to read them.
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(Vocabulary(**shared.value))
+    @F.pandas_udf("ids array<int>, exact boolean")
+    def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        vocabulary = Vocabulary(**shared.value)
+        encoder = Encoder(vocabulary)
         for batch in texts:
-            yield pd.Series([ids for portion in portions(batch) for ids in encoder.encode(portion)], dtype=object)
+            ids, exact = [], []
+            for portion in portions(batch):
+                found = encoder.encode(portion)
+                ids += found
+                exact += [decode_ids(vocabulary.pieces, i) == (text or "") for i, text in zip(found, portion)]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=bool)})
 
-    return docs.withColumn(name, encoded(text_col))
+    tokens = docs.withColumn("round_trip", encoded(text_col))
+    return tokens.withColumn(name, F.col("round_trip.ids")).withColumn("round_trip", F.col("round_trip.exact"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", name: str = "decoded") -> DataFrame:
@@ -261,11 +311,8 @@ def tokenize(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_
 
     ``round_trip`` tells whether decoding gave the text back exactly.
     """
-    vocabulary = load_vocabulary(model_file or default_model())
-    tokens = decode(encode(docs.select(id_col, "text"), vocabulary), vocabulary)
-    return tokens.select(
-        id_col, "token_ids", F.size("token_ids").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip")
-    )
+    tokens = encode(docs.select(id_col, "text"), load_vocabulary(model_file or default_model()))
+    return tokens.select(id_col, "token_ids", F.size("token_ids").alias("n_tokens"), "round_trip")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,3 +44,9 @@ def test_tokens_of_a_table(spark):
     assert all(r["round_trip"] and r["n_tokens"] == len(r["token_ids"]) for r in found)
     assert {r["doc_id"] for r in found if not r["n_tokens"]} == {i for i, t, _ in rows if not t}
     assert tokenize(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_runs_get_the_same_pieces(vocabulary):
+    encoder = Encoder(vocabulary)
+    runs = [t.encode() for t in TEXTS if t] + [("Größe漢字" * n).encode() for n in range(1, 9)]
+    assert encoder._segment(runs) == [encoder._segment_long(r) for r in runs]
