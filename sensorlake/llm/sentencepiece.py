@@ -279,12 +279,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", name
         vocabulary = Vocabulary(**shared.value)
         encoder = Encoder(vocabulary)
         for batch in texts:
-            ids, exact = [], []
+            # Spark turns ids into Python numbers on the way out: a portion at a
+            # time, not a whole batch of texts.
             for portion in portions(batch):
                 found = encoder.encode(portion)
-                ids += found
-                exact += [decode_ids(vocabulary.pieces, i) == (text or "") for i, text in zip(found, portion)]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=bool)})
+                exact = [decode_ids(vocabulary.pieces, i) == (text or "") for i, text in zip(found, portion)]
+                yield pd.DataFrame({"ids": pd.Series(found, dtype=object), "exact": pd.Series(exact, dtype=bool)})
 
     tokens = docs.withColumn("round_trip", encoded(text_col))
     return tokens.withColumn(name, F.col("round_trip.ids")).withColumn("round_trip", F.col("round_trip.exact"))
