@@ -1,7 +1,7 @@
 """Language identification with a bit-sliced Bloom filter of n-grams.
 
-One table of slots serves all languages: bit ``i`` of a slot belongs to
-language ``i``.  Looking an n-gram up in a few slots and intersecting them
+One table of slots serves up to 62 languages, each with its own bit in every
+slot; more languages get further tables.  Looking an n-gram up in a few slots and intersecting them
 gives every language that contains it at once.  A text's n-grams are counted
 per language, the counts are corrected for the filter's false positives, and
 the largest wins.
@@ -9,19 +9,19 @@ the largest wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import regex
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import id_remainder, other_columns, read
+from sensorlake.llm.common import id_remainder, other_columns, read, written
 from sensorlake.llm.sentencepiece import portions
 from sensorlake.llm.shingles import mix
 
-#: Texts per language that the filter is built from; the rest are not needed.
+#: About as many texts per language build the filter; the rest are not needed.
 TRAINING_TEXTS = 2_000
 SLOT_BITS = 20
 LOOKUPS = 3
@@ -29,10 +29,11 @@ GRAM_LENGTHS = (2, 3, 4)
 #: An n-gram belongs to a language when it is at least this frequent there,
 #: relative to the language that uses it most.
 RELATIVE_FREQUENCY = 0.2
-MAX_LANGUAGES = 62
+#: Languages of one table.
+MASK_BITS = 62
 UNDETERMINED = "und"
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def grams(text: str | None) -> np.ndarray:
@@ -64,51 +65,50 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id") -> tuple[list[str], np.ndarray]:
-    """(languages, slot table) learned from rows with text, lang and an id.
+    """(languages, slot tables) learned from rows with text, lang and an id.
 
-    Rows without a text or language teach nothing.  At most
-    ``TRAINING_TEXTS`` texts per language are used, chosen by a hash of the id.
+    Rows without a text or language teach nothing.  About ``TRAINING_TEXTS``
+    texts per language are used, chosen by a hash, or all where there are fewer.
     """
     usable = labelled.where("text is not null and lang is not null").select(id_col, "lang", "text")
-    if len(usable.select("lang").distinct().take(MAX_LANGUAGES + 1)) > MAX_LANGUAGES:
-        raise ValueError(f"one table holds {MAX_LANGUAGES} languages at most")
-    # Only ids are ranked, so no text is shuffled.  Their number is bounded by
-    # the two limits, which makes them fit a broadcast.
-    any_order = Window.partitionBy("lang").orderBy(F.xxhash64(id_col), id_col)
-    chosen = usable.select(id_col, "lang").distinct().withColumn("place", F.row_number().over(any_order)).where(F.col("place") <= TRAINING_TEXTS)
-    sample = usable.join(F.broadcast(chosen.drop("place")), [id_col, "lang"], "left_semi")
-    counts = sample.select("lang", "text").mapInPandas(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    # One row per language, so the broadcast is small.
+    wanted = usable.groupBy("lang").agg((F.lit(float(TRAINING_TEXTS)) / F.count(F.lit(1))).alias("wanted"))
+    place = F.shiftrightunsigned(F.xxhash64(id_col, "text"), 11) / float(1 << 53)
+    sample = usable.join(F.broadcast(wanted), "lang").where(place < F.col("wanted")).select("lang", "text")
+    counts = sample.mapInPandas(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = written(counts, "grams")
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals)
-    table = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+    tables = np.zeros((-(-len(languages) // MASK_BITS), 1 << SLOT_BITS), dtype=np.int64)
     if not languages:
-        return languages, table
-    known = F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, float(totals[lang]))])
-    bit = F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, 1 << i)])
-    shares = counts.where("n > 1").select("gram", bit[F.col("lang")].cast("long").alias("bit"), (F.col("n") / known[F.col("lang")]).alias("share"))
-    used = shares.groupBy("gram").agg(F.collect_list(F.struct("share", "bit")).alias("uses"), F.max("share").alias("most"))
-    mask = F.aggregate("uses", F.lit(0).cast("long"), lambda m, u: m.bitwiseOR(F.when(u["share"] >= F.col("most") * RELATIVE_FREQUENCY, u["bit"]).otherwise(F.lit(0).cast("long"))))
+        return languages, tables
+    known = labelled.sparkSession.createDataFrame(
+        [(lang, float(totals[lang]), i // MASK_BITS, 1 << i % MASK_BITS) for i, lang in enumerate(languages)],
+        "lang string, total double, part int, bit long",
+    )
+    shares = counts.where("n > 1").join(F.broadcast(known), "lang").select("gram", "part", "bit", (F.col("n") / F.col("total")).alias("share"))
+    used = shares.groupBy("gram").agg(F.collect_list(F.struct("share", "part", "bit")).alias("uses"), F.max("share").alias("most"))
+    used = used.select("gram", "most", F.inline("uses")).where(F.col("share") >= F.col("most") * RELATIVE_FREQUENCY)
     slot = F.explode(F.array(*[F.shiftrightunsigned("gram", i * SLOT_BITS).bitwiseAND(F.lit((1 << SLOT_BITS) - 1)) for i in range(LOOKUPS)]))
-    # One row per slot at most, so the driver's share is bounded by the table.
-    filled = used.select("gram", mask.alias("mask")).select("mask", slot.alias("slot")).groupBy("slot").agg(F.bit_or("mask").alias("mask")).toPandas()
-    table[filled["slot"].to_numpy(dtype=np.int64)] = filled["mask"].to_numpy(dtype=np.int64)
-    return languages, table
+    # One row per slot and table at most, so the driver's share is bounded by the tables.
+    filled = used.select("part", "bit", slot.alias("slot")).groupBy("part", "slot").agg(F.bit_or("bit").alias("mask")).toPandas()
+    tables[filled["part"].to_numpy(), filled["slot"].to_numpy(dtype=np.int64)] = filled["mask"].to_numpy(dtype=np.int64)
+    return languages, tables
 
 
-def identify(docs: DataFrame, languages: list[str], table: np.ndarray, text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, languages: list[str], tables: np.ndarray, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the winner's share of matches.
 
     A text that is null or has no letter is ``und`` with score 0.  Ties go to
     the language that is first by name.  Columns of ``docs`` with the names of
     the new ones are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-    bits = np.arange(len(languages), dtype=np.int64)
-    wrong = np.array([np.mean((table >> b) & 1) ** LOOKUPS for b in bits])
+    shared = docs.sparkSession.sparkContext.broadcast(tables)
+    bits = [(i // MASK_BITS, np.int64(1 << i % MASK_BITS)) for i in range(len(languages))]
+    wrong = np.array([np.mean(tables[part] & bit != 0) ** LOOKUPS for part, bit in bits])
 
     @F.pandas_udf("lang_pred string, score double")
     def decide(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        slots_of = shared.value
         for batch in texts:
             rows = []
             for text in batch:
@@ -116,17 +116,17 @@ def identify(docs: DataFrame, languages: list[str], table: np.ndarray, text_col:
                 if not len(hashes) or not languages:
                     rows.append((UNDETERMINED, 0.0))
                     continue
-                first, *rest = [slots_of[s] for s in slots(hashes)]
-                for more in rest:
-                    first = first & more
-                matched = np.array([np.count_nonzero(first & (1 << b)) for b in bits])
+                at = slots(hashes)
+                masks = [np.bitwise_and.reduce([table[s] for s in at]) for table in shared.value]
+                matched = np.array([np.count_nonzero(masks[part] & bit) for part, bit in bits])
                 likely = np.maximum(0.0, (matched - len(hashes) * wrong) / (1 - np.minimum(wrong, 0.99)))
                 best = int(np.argmax(likely))
                 total = likely.sum()
                 rows.append((languages[best], float(likely[best] / total) if total else 0.0))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
-    return docs.withColumn("_found", decide(text_col)).select(*other_columns(docs, "lang_pred", "score"), "_found.*")
+    judged = docs.select(F.struct(*other_columns(docs, "lang_pred", "score")).alias("row"), decide(text_col).alias("found"))
+    return judged.select("row.*", "found.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,5 +137,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read(spark, data_dir, "documents", "doc_id", "text", "lang")
     held_out = id_remainder(F.col("doc_id"), 5) == 0
-    languages, table = train(docs.where(~held_out))
-    return identify(docs.select("doc_id", held_out.alias("held_out"), "text"), languages, table).drop("text")
+    languages, tables = train(docs.where(~held_out))
+    return identify(docs.select("doc_id", held_out.alias("held_out"), "text"), languages, tables).drop("text")

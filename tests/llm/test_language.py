@@ -16,7 +16,7 @@ def test_learned_languages_are_told_apart(spark):
     rows = [(i, lang, made_up(lang, i)) for i in range(20) for lang in WORDS] + [(90, None, "x"), (91, "cc", None), (None, "aa", made_up("aa", 5))]
     languages, table = train(spark.createDataFrame(rows, LABELLED))
     assert languages == ["aa", "bb"]
-    texts = [("aa", made_up("aa", 99)), ("bb", made_up("bb", 99)), ("aa", made_up("aa", 7, 50_000)), ("und", None), ("und", ""), ("und", "12 __ 3!\n")]
+    texts = [("aa", made_up("aa", 99)), ("bb", made_up("bb", 99)), ("aa", made_up("aa", 7, 50_000)), ("und", None), ("und", ""), ("und", "12 __ 3!\n"), ("und", "½ ² Ⅷ")]
     docs = spark.createDataFrame([(i, want, text, 5) for i, (want, text) in enumerate(texts)] * 2, "i int, want string, text string, score int")
     found = identify(docs, languages, table)
     assert found.columns == ["i", "want", "text", "lang_pred", "score"]
@@ -25,6 +25,29 @@ def test_learned_languages_are_told_apart(spark):
     assert all(r["lang_pred"] == r["want"] and 0 <= r["score"] <= 1 for r in rows)
 
 
+def test_a_hundred_languages(spark):
+    # Languages made up for the test, each with words of its own.
+    words = {f"l{i:03d}": [f"{chr(0x4E00 + 40 * i + j)}{chr(0x4E00 + 40 * i + j + 1)}" for j in range(30)] for i in range(100)}
+    text = lambda lang, seed: " ".join(random.Random(seed).choices(words[lang], k=40))
+    languages, tables = train(spark.createDataFrame([(i, lang, text(lang, i)) for lang in words for i in range(4)], LABELLED))
+    assert languages == sorted(words)
+    judged = identify(spark.createDataFrame([(0, lang, text(lang, 9)) for lang in words], LABELLED), languages, tables).collect()
+    assert all(r["lang"] == r["lang_pred"] for r in judged)
+
+
+def brute_force(text, samples):
+    """The language whose sample texts hold most of the text's letter groups."""
+    groups = lambda t: {f" {t} "[i : i + n] for n in (2, 3, 4) for i in range(len(t) + 3 - n)}
+    return max(samples, key=lambda lang: len(groups(text) & groups(" ".join(samples[lang]))))
+
+
+def test_agrees_with_sets_of_groups(spark):
+    samples = {lang: [made_up(lang, i) for i in range(9)] for lang in WORDS}
+    languages, tables = train(spark.createDataFrame([(i, lang, t) for lang in samples for i, t in enumerate(samples[lang])], LABELLED))
+    docs = spark.createDataFrame([(i, None, made_up(lang, 50 + i, 1 + i)) for i in range(20) for lang in WORDS], LABELLED)
+    assert all(r["lang_pred"] == brute_force(r["text"], samples) for r in identify(docs, languages, tables).collect())
+
+
 def test_nothing_learned_and_nothing_to_judge(spark):
     languages, table = train(spark.createDataFrame([], LABELLED))
     docs = spark.createDataFrame([(1, None, "words")], LABELLED)
