@@ -2,11 +2,11 @@
 
 Documents are read through windows as long as an item, in five-word
 shingles.  A window and an item are candidates when their 64-bit SimHash
-fingerprints differ in at most ``RADIUS`` bits.  A window's fingerprint is
-compared with those of all items of its length: at this radius, an index of
-close fingerprints would be far larger than the items and return almost half
-of them.  Candidates are then compared exactly, on how often each shingle
-occurs.
+fingerprints differ in at most ``RADIUS`` bits.  They are found by an index of
+blocks: fingerprints that close differ in at most ``BLOCK_RADIUS`` bits in one
+of their blocks, so items are listed under all values that near to each of
+their blocks, and windows are looked up by each of theirs.  Candidates are then
+compared exactly, on how often each shingle occurs.
 
 Only windows that start at a shingle of an item of their length are built.
 None is lost: a window starting elsewhere can be moved on to its first such
@@ -25,8 +25,12 @@ from pyspark.sql import functions as F
 from sensorlake.llm.common import SHINGLE_WORDS, join_null_safe, read, words, written
 
 SIMILARITY = 0.75
+#: The blocks of a fingerprint, as (first bit, bits).
+BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
+BLOCK_RADIUS = 3
+#: More changed bits would be needed to change over ``BLOCK_RADIUS`` in every block.
 #: A passage at exactly the similarity lies beyond it in about one of 10,000 cases.
-RADIUS = 23
+RADIUS = len(BLOCKS) * (BLOCK_RADIUS + 1) - 1
 #: Each running bit count takes 20 bits of a long, three to a long: room for
 #: items of half a million shingles in texts of eight million.
 LANE_BITS = 20
@@ -130,14 +134,28 @@ def _windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     return windows.select(*KEY, "start", "length", "window", _fingerprint(counts, F.size("window")).alias("window_print"))
 
 
+def _block_values(fingerprint: str, near: int) -> Column:
+    """(block, value) of every block, with all values up to ``near`` bits away."""
+    def values(block: int, first: int, bits: int) -> Column:
+        own = F.shiftrightunsigned(fingerprint, first).bitwiseAND(F.lit((1 << bits) - 1)).cast("int")
+        changes = [m for m in range(1 << bits) if m.bit_count() <= near]
+        return F.transform(F.lit(changes), lambda m: F.struct(F.lit(block).alias("block"), own.bitwiseXOR(m).alias("value")))
+
+    return F.concat(*[values(i, first, bits) for i, (first, bits) in enumerate(BLOCKS)])
+
+
 def _candidates(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Windows and items of one length within ``RADIUS`` bits."""
-    return (
-        windows.select(*KEY, "start", "length", "window_print")
-        .join(items.select("item", "length", "item_print"), "length")
-        .where(F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .select(*KEY, "start", "length", "item", "item_print").distinct()
-    )
+    """(length, window_print, item, item_print) within ``RADIUS`` bits, for windows and items of one length.
+
+    Each different fingerprint is looked up once, however many windows have it.
+    """
+    prints = windows.select("length", "window_print").distinct()
+    looked_up = prints.select("*", F.inline(_block_values("window_print", 0)))
+    index = items.select("item", "length", "item_print", F.inline(_block_values("item_print", BLOCK_RADIUS)))
+    near = F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS
+    # The index outgrows a broadcast long before the benchmark does.
+    found = looked_up.join(index.hint("merge"), ["length", "block", "value"]).where(near)
+    return found.select("length", "window_print", "item", "item_print").distinct()
 
 
 def contaminated(
@@ -155,9 +173,8 @@ def contaminated(
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
     items = _items(benchmark, item_id_col, item_text_col)
     windows = written(_windows(docs, items), "windows")
-    pairs = _candidates(windows, items)
+    pairs = windows.join(_candidates(windows, items), ["length", "window_print"])
     at = [*KEY, "start", "length"]
-    pairs = join_null_safe(pairs, windows.select(*at, "window"), at)
     # Rows repeating an item's id are separate items while their texts differ.
     both = join_null_safe(pairs, items.select("item", "item_print", "shingles"), ["item", "item_print"])
     tally = lambda name, ours, theirs: F.transform(name, lambda h: F.struct(h.alias("h"), F.lit(ours).alias("a"), F.lit(theirs).alias("b")))
@@ -173,8 +190,10 @@ def contaminated(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that hold a benchmark item; columns unchanged."""
-    found = contaminated(docs, benchmark, id_col, text_col).select(F.col("doc").alias("_doc"), F.col("text_hash").alias("_text_hash")).distinct()
-    return docs.join(found, F.col(id_col).eqNullSafe(F.col("_doc")) & (F.xxhash64(text_col) == F.col("_text_hash")), "left_anti")
+    found = contaminated(docs, benchmark, id_col, text_col).select(*KEY).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_hash"))
+    same = rows["doc"].eqNullSafe(found["doc"]) & (rows["text_hash"] == found["text_hash"])
+    return rows.join(found, same, "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

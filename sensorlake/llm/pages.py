@@ -20,6 +20,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from functools import lru_cache
 from hashlib import blake2b
 
 import pandas as pd
@@ -138,6 +139,7 @@ def tokens(page: str | None) -> Iterator[tuple[str, str]]:
     yield from slot()
 
 
+@lru_cache(maxsize=10_000)
 def is_content(slot: str) -> bool:
     """Whether a slot's markup allows it to be the article's."""
     inside = slot[1:].split("/")
@@ -146,6 +148,7 @@ def is_content(slot: str) -> bool:
     return not header and not any(label in ASIDE or label.endswith("!") for label in inside)
 
 
+@lru_cache(maxsize=10_000)
 def in_article(slot: str) -> bool:
     return bool({"article", "main"} & set(slot[1:].split("/")))
 

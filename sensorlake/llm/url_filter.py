@@ -97,11 +97,10 @@ def judge(urls: DataFrame, rules: DataFrame, url_col: str = "url", default: str
     strongest = possible.join(rules, ["key", "rule_host", "rule_path"]).groupBy("url").agg(
         F.max(F.struct(F.char_length("key"), F.char_length("rule_host"), F.col("key").alias("rule"), "verdict")).alias("best")
     )
-    verdicts = strongest.select(F.col("url").alias("_url"), F.col("best.rule").alias("_rule"), F.col("best.verdict").alias("_verdict"))
-    return urls.join(verdicts, F.col(url_col) == F.col("_url"), "left").select(
-        *other_columns(urls, "host", "path", "rule", "verdict"),
-        host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"),
-        F.col("_rule").alias("rule"), F.coalesce("_verdict", F.lit(default)).alias("verdict"),
+    verdicts = strongest.select("url", "best.rule", "best.verdict")
+    rows = urls.select(F.struct(*other_columns(urls, "host", "path", "rule", "verdict")).alias("row"), F.col(url_col).alias("url"))
+    return rows.join(verdicts, "url", "left").select(
+        "row.*", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )
 
 

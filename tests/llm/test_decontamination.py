@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from sensorlake.llm.decontamination import contaminated, decontaminate
+from sensorlake.llm.decontamination import BLOCK_RADIUS, BLOCKS, RADIUS, contaminated, decontaminate
 
 
 def shingles(text):
@@ -48,10 +48,18 @@ def test_finds_every_item_with_one_word_changed(spark):
     assert found == len(docs)
 
 
+def test_blocks_find_every_fingerprint_within_the_radius():
+    rng = random.Random(2)
+    assert sum(bits for _, bits in BLOCKS) == 64
+    for _ in range(5000):
+        changed = sum(1 << bit for bit in rng.sample(range(64), RADIUS))
+        assert any((changed >> first & (1 << bits) - 1).bit_count() <= BLOCK_RADIUS for first, bits in BLOCKS)
+
+
 def test_drops_only_the_rows_that_hold_an_item(spark):
     item = "one two three four five six seven eight"
     rows = [(1, f"so {item} then", 1), (1, "another text of the same document", 2), (2, None, 3), (2, None, 3)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, item long")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _doc long")
     benchmark = spark.createDataFrame([(1, item), (1, item)], "item_id long, text string")
-    assert sorted(r["item"] for r in decontaminate(docs, benchmark).collect()) == [2, 3, 3]
+    assert sorted(r["_doc"] for r in decontaminate(docs, benchmark).collect()) == [2, 3, 3]
     assert decontaminate(docs, benchmark.limit(0)).count() == 4
