@@ -7,8 +7,12 @@ gender and script, and surnames keep their vowels and consonants in place, so
 that they can be spoken.  A permutation gives different values different surrogates and
 equal values the same one in every document, without a shared table, and
 never leaves a value as it is.  A result that is no valid value is enciphered
-again until it passes; that keeps the mapping one to one.  Only given names
-outside the lists may share a surrogate.
+again until it passes; that keeps the mapping one to one.  A given name outside
+the lists gets a listed one and a second one made from its own letters, so that
+no two people become one.
+
+Names are found after a title, or where a listed first name comes before a
+capitalised word.
 """
 
 from __future__ import annotations
@@ -36,7 +40,7 @@ ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзийк
 # Surnames keep vowels and consonants apart.
 NAME_ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 
-# First names by script and gender, for names after a title.
+# First names by script and gender: what is drawn from, and what tells a name without a title.
 FIRST_NAMES = {
     "latin female": ["Alice", "Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Nora", "Sofia"],
     "latin male": ["Adam", "Carlos", "David", "Felix", "Hugo", "James", "John", "Martin", "Paul", "Thomas"],
@@ -50,7 +54,7 @@ FIRST_NAMES = {
 # Titles that come before a person's name.
 TITLES = {
     "Mr": "male", "Mrs": "female", "Ms": "female", "Miss": "female", "Dr": "", "Herr": "male", "Frau": "female",
-    "Monsieur": "male", "Madame": "female", "Señor": "male", "Señora": "female", "г-н": "male", "г-жа": "female",
+    "Prof": "", "Professor": "", "Sir": "male", "Lady": "female", "Monsieur": "male", "Madame": "female", "Señor": "male", "Señora": "female", "г-н": "male", "г-жа": "female",
 }
 
 # A name is up to four capitalised parts, with hyphens, apostrophes, initials
@@ -67,9 +71,12 @@ _PHONES = [
     r"(?<![\w.+-])0[1-9]\d{8,9}(?!\w)",
 ]
 
+_LISTED = frozenset(name for names in FIRST_NAMES.values() for name in names)
+
 # What is looked for, by type; the first type to match at a place wins.
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    # From the start of a run and without steps back, so that long runs take no longer than their length.
+    "email": r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|(?:(?<=token = \")|(?<=token=\")|(?<=password=)|(?<=password = ))[^\s\"]{8,}",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w.]*\d)",
     "phone": "|".join(_PHONES),
@@ -93,7 +100,9 @@ MARKS = {
 def _pattern(kinds: tuple[str, ...]) -> re.Pattern:
     # A look-behind has a fixed width, so there is one for each title and dot.
     titles = "|".join(f"(?<=\\b{re.escape(t)}{dot} )" for t in TITLES for dot in ("", r"\."))
-    named = PATTERNS | {"name": f"(?:{titles}){PATTERNS['name']}"}
+    # The look-ahead skips most places before the list is tried.
+    listed = rf"(?<![\w'’-])(?=[^\W\d_a-zа-яё])(?=(?:{'|'.join(sorted(_LISTED))}) {_SMALL}*{_PART})"
+    named = PATTERNS | {"name": f"(?:{titles}|{listed}){PATTERNS['name']}"}
     return re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in named.items() if kind in kinds))
 
 
@@ -153,7 +162,11 @@ def _surname(key: bytes, name: str) -> str:
 
 
 def _given_name(key: bytes, name: str, gender: str) -> str:
-    """A listed name of the same script, and of the gender of ``name`` or else of the title."""
+    """A listed name of the same script, and of the gender of ``name`` or else of the title.
+
+    The lists are short, so an unlisted name also keeps a permutation of its
+    own letters as a second name, which is never a listed one.
+    """
     for group, names in FIRST_NAMES.items():
         if name in names:
             order = sorted(names, key=lambda n: _number(key, group, n))
@@ -161,7 +174,10 @@ def _given_name(key: bytes, name: str, gender: str) -> str:
     names = [n for group, listed in FIRST_NAMES.items() if group.split(" ")[0] == _script(name[0]) and gender in ("", group.split(" ")[1]) for n in listed]
     if not names or name.endswith("."):
         return _surname(key, name)
-    return names[_number(key, "given name", name) % len(names)]
+    own = _surname(key, name)
+    while own in _LISTED:
+        own = _surname(key, own)
+    return f"{names[_number(key, 'given name', name) % len(names)]} {own}"
 
 
 def encipher(key: bytes, tweak: str, value: str, alphabets: tuple[str, ...] = ALPHABETS) -> str:
@@ -192,6 +208,12 @@ def _checksum(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def name_surrogates(key: bytes, name: str, gender: str = "") -> list[str]:
+    """The replacement of each word of a name; the small words of a surname stay."""
+    *given, last = name.split(" ")
+    return [g if g.islower() else _given_name(key, g, gender) for g in given] + [_surname(key, last)]
+
+
 def surrogate(key: bytes, kind: str, value: str, gender: str = "") -> str:
     """The replacement of one detected value; ``gender`` is that of a name's title."""
     if kind == "ip":
@@ -220,18 +242,16 @@ def surrogate(key: bytes, kind: str, value: str, gender: str = "") -> str:
         shown = iter(first + last)
         return re.sub(r"\d", lambda _: next(shown), value)
     if kind == "name":
-        *given, last = value.split(" ")
-        # The small words of a surname stay.
-        return " ".join([g if g.islower() else _given_name(key, g, gender) for g in given] + [_surname(key, last)])
+        return " ".join(name_surrogates(key, value, gender))
     if re.fullmatch("[0-9a-f]+", value):
         return encipher(key, kind, value, HEX)
     return ("AKIA" if value.startswith("AKIA") else "") + encipher(key, kind, value.removeprefix("AKIA"))
 
 
-def name_parts(name: str, replacement: str) -> dict[str, str]:
+def name_parts(name: str, replacements: list[str]) -> dict[str, str]:
     """The surrogate of each part of a name that may be mentioned alone."""
     return {
-        old: new for old, new in zip(name.split(" "), replacement.split(" "))
+        old: new for old, new in zip(name.split(" "), replacements)
         if len(old) > 1 and not old.endswith(".") and not old.islower()
     }
 
@@ -243,10 +263,13 @@ def replace_all(key: bytes, pattern: re.Pattern, text: str) -> tuple[str, int]:
     replacements = []
     parts: dict[str, str] = {}
     for m in found:
-        title = re.search(r"(\S+?)\.? $", text[max(0, m.start() - 12) : m.start()]) if m.lastgroup == "name" else None
-        replacements.append(surrogate(key, m.lastgroup, m[0], TITLES.get(title[1].lstrip("(\"'«„“"), "") if title else ""))
-        if m.lastgroup == "name":
-            parts = name_parts(m[0], replacements[-1]) | parts
+        if m.lastgroup != "name":
+            replacements.append(surrogate(key, m.lastgroup, m[0]))
+            continue
+        title = re.search(r"(\S+?)\.? $", text[max(0, m.start() - 12) : m.start()])
+        new = name_surrogates(key, m[0], TITLES.get(title[1].lstrip("(\"'«„“"), "") if title else "")
+        replacements.append(" ".join(new))
+        parts = name_parts(m[0], new) | parts
     mention = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(parts, key=len, reverse=True)))})(?!\w)") if parts else None
     out, at, count = [], 0, len(found)
     for m, replacement in zip([*found, None], [*replacements, ""]):
@@ -269,6 +292,8 @@ def replacer(key: bytes) -> Callable[[Column], Column]:
 
         def swapped(text: str | None) -> tuple[str | None, int]:
             kinds = tuple(kind for kind, mark in marks.items() if text and mark.search(text))
+            if text and "name" not in kinds and not _LISTED.isdisjoint(re.findall(r"\w+", text)):
+                kinds += ("name",)
             if not kinds:
                 return text, 0
             if kinds not in patterns:
@@ -281,13 +306,18 @@ def replacer(key: bytes) -> Callable[[Column], Column]:
 
 
 def pseudonymize(docs: DataFrame, key: bytes = DEFAULT_KEY, text_col: str = "text") -> DataFrame:
-    """``docs`` with personal data in ``text_col`` replaced; null stays null."""
+    """``docs`` with personal data in ``text_col`` replaced; all rows and columns stay.
+
+    Null and empty texts stay as they are.  Time grows with the length of a
+    text, also where it has no spaces.
+    """
     return docs.withColumn(text_col, replacer(key)(F.col(text_col))["text"])
 
 
 def with_lengths(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
     """``docs`` with ``length_col`` counting the characters of the text as it is."""
-    return docs.withColumn(length_col, F.char_length(text_col).cast(docs.schema[length_col].dataType))
+    kind = docs.schema[length_col].dataType if length_col in docs.columns else "long"
+    return docs.withColumn(length_col, F.char_length(text_col).cast(kind))
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

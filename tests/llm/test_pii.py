@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from sensorlake.llm.pii import FIRST_NAMES, pseudonymize, surrogate
+from sensorlake.llm.pii import FIRST_NAMES, pseudonymize, surrogate, with_lengths
 
 KEY = b"a key for tests"
 
@@ -67,6 +67,27 @@ def test_given_names_follow_the_title(spark, title, name, group):
     assert found[1] in FIRST_NAMES[group] and found[2] != name.split()[1]
 
 
+def test_different_people_stay_different():
+    given = "Abigail Beatrice Wilhelmina Charlotte Dorothy Edith Florence Gertrude Harriet Ingrid Maria Anna".split()
+    names = [f"{g} {last}" for g in given for last in ("Roe", "Doe", "Poe")]
+    found = {surrogate(KEY, "name", n, "female") for n in names}
+    assert len(found) == len(names)
+    assert all(n.split()[0] in FIRST_NAMES["latin female"] for n in found)
+
+
+@pytest.mark.parametrize("text", ["John Smith wrote it.", "It was by Prof. Jane Smith.", "(Maria van der Smith)"])
+def test_names_without_a_common_title(spark, text):
+    found = pseudonymize(spark.createDataFrame([(text,)], "text string"), KEY).first()[0]
+    assert not re.search("John|Jane|Maria|Smith", found) and found[-1] == text[-1]
+
+
+def test_long_runs_without_spaces(spark):
+    run = "iVBORw0KGgo" * 100_000
+    docs = spark.createDataFrame([(f"{run} jane.roe@mail.test {run}@",)], "text string")
+    found = with_lengths(pseudonymize(docs, KEY)).first()
+    assert found["text"].startswith(run) and "jane.roe" not in found["text"] and found["n_chars"] == len(found["text"])
+
+
 def test_no_name_stays_as_it_is():
     names = ["王小明", "王", "محمد علي", "김민수", "Ö", "Ng", "Éa", *(a + b for a in "ABCDEFGHIJ" for b in "aeioubcdfg")]
     found = [surrogate(KEY, "name", n) for n in names]
