@@ -304,9 +304,13 @@ HAVING count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) >=
 def redelivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files holding exact re-deliveries: rows, distinct sequence numbers and extra copies."""
     landed = read_landed_readings(spark, data_dir).select("file_name", "ingest_seq")
+    # Nearly every pair occurs once, so rows are dealt out before they are counted;
+    # a fixed number of parts keeps each part's counts small.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    copies = landed.repartition(parts, "file_name", "ingest_seq").groupBy("file_name", "ingest_seq").count()
     return (
-        landed.groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("ingest_seq").alias("distinct_seq"))
+        copies.groupBy("file_name")
+        .agg(F.sum("count").alias("rows"), F.count(F.lit(1)).alias("distinct_seq"))
         .withColumn("extra_copies", F.col("rows") - F.col("distinct_seq"))
         .where(F.col("extra_copies") > 0)
     )
