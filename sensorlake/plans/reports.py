@@ -29,6 +29,7 @@ from sensorlake.operators import (
     latest_per_group,
     stored_order,
 )
+from sensorlake.operators.dedup import RAW_KEY
 from sensorlake.operators.quarantine import split_readings
 from sensorlake.operators.series import previous_in_series, trailing_stats
 from sensorlake.plans.common import finite, lenient_clean
@@ -329,7 +330,9 @@ FROM readings_landed GROUP BY file_name HAVING count(*) > count(DISTINCT ingest_
 
 def dedup_last_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-arrived row per raw (station_id, parameter, date_time) text."""
-    return keep_last_arrival(read_landed_readings(spark, data_dir))
+    # All columns are kept and most keys occur once: dealt out by key first, so that
+    # no task sorts a whole input split.
+    return keep_last_arrival(read_landed_readings(spark, data_dir).repartition(*RAW_KEY))
 
 
 DEDUP_LAST_ARRIVAL_SQL = """

@@ -27,7 +27,7 @@ def test_flagship_pushes_filters_and_limits_before_shuffles(spark, sf):
     assert "ReadSchema: struct<ingest_seq:bigint,station_id:string,parameter:string,date_time:string,value:string>" in plan
 
 
-@pytest.mark.parametrize("name", ["redelivered_rows"])
+@pytest.mark.parametrize("name", ["dedup_last_arrival", "redelivered_rows"])
 def test_rows_are_dealt_out_before_they_are_sorted_or_counted(spark, sf, name):
     # Else a task holds a whole input split in memory, however large.
     plan = plan_of(getattr(reports, name)(spark, sf))
