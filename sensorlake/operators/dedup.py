@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RAW_KEY = ("station_id", "parameter", "date_time")
+#: Neighbouring arrivals that are shuffled together, as a power of two.
+BLOCK_BITS = 12
 
 
 def keep_last_arrival(df: DataFrame, key: Sequence[str] = RAW_KEY, order_col: str = "ingest_seq") -> DataFrame:
@@ -30,5 +32,11 @@ def keep_first_arrival(df: DataFrame, key: Sequence[str] = RAW_KEY, order_col: s
 
 
 def distinct_arrivals(df: DataFrame, order_col: str = "ingest_seq") -> DataFrame:
-    """One row per ``order_col`` value: exact re-deliveries counted once."""
-    return df.dropDuplicates([order_col])
+    """One row per ``order_col`` value: exact re-deliveries counted once.
+
+    Rows are dealt out before they are sorted, so no task sorts a whole input
+    split.  Copies share a block of neighbouring arrivals, whose rows resemble
+    each other and so compress well.
+    """
+    blocks = df.withColumn("_block", F.shiftright(order_col, BLOCK_BITS)).repartition("_block")
+    return blocks.dropDuplicates(["_block", order_col]).drop("_block")

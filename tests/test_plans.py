@@ -5,8 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.operators import dense_positions, stored_order
+from sensorlake.operators import dense_positions, distinct_arrivals, stored_order
 from sensorlake.plans import catalog, readings, reports
+from sensorlake.sources import read_landed_readings
 
 
 def plan_of(df) -> str:
@@ -35,6 +36,12 @@ def test_rows_are_dealt_out_before_they_are_sorted_or_counted(spark, sf, name):
     assert "FileScan" in below and "Sort" not in below and "Aggregate" not in below
 
 
+def test_re_deliveries_are_dropped_after_the_shuffle(spark, sf):
+    plan = plan_of(distinct_arrivals(read_landed_readings(spark, sf)))
+    below = plan[plan.rindex("Exchange"):]
+    assert plan.count("Exchange") == 1 and "Sort" not in below and "Aggregate" not in below
+
+
 def test_no_python_evaluation_in_cleaning_or_reports(spark, sf):
     for df in [
         readings.latest_clean_readings(spark, sf),
