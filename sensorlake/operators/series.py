@@ -2,14 +2,14 @@
 
 A window partitioned by series alone sends a whole series to one task, and
 one station may hold a large share of all readings.  These operators split
-each series into chunks (calendar days of the reading time) and give every
+each series into chunks (calendar months of the reading time) and give every
 chunk the ``k`` rows that precede it in its series as read-only context.  A
 window partitioned by ``(series, chunk)`` over chunk rows plus context then
 sees the same ``k`` preceding rows as a window over the whole series.
 
 The context rows are found without moving the series: each chunk's last
 ``k`` rows (a map-side limited window) and a per-chunk summary (one row per
-series and day) are enough to route every tail row to the few later chunks
+series and month) are enough to route every tail row to the few later chunks
 that need it.
 """
 
@@ -35,13 +35,14 @@ def with_preceding_context(
 ) -> DataFrame:
     """Rows of ``df`` plus, per (series, chunk), the ``k`` rows preceding the chunk.
 
-    Adds ``_chunk`` (the day of ``time_col``) and ``_is_context``.  Context
+    Adds ``_chunk`` (the month of ``time_col``) and ``_is_context``.  Context
     rows carry the chunk they serve as ``_chunk``.  ``time_col`` followed by
     ``tie_cols`` must order the rows of a series totally.
     """
     # Read three times below (tails, chunk summary, the rows themselves): written
     # once, so the input is computed once and no executor has to keep it.
-    rows = written(df.withColumn(CHUNK, F.to_date(time_col)), "series")
+    # A month holds many more rows than the ``k`` that each chunk gets as context.
+    rows = written(df.withColumn(CHUNK, F.trunc(F.to_date(time_col), "month")), "series")
     # Last k rows of every chunk (planned with a partial WindowGroupLimit).
     from_end = Window.partitionBy(*series, CHUNK).orderBy(*[F.col(c).desc() for c in (time_col, *tie_cols)])
     tails = rows.withColumn("_r_end", F.row_number().over(from_end)).where(F.col("_r_end") <= k)

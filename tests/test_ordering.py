@@ -52,6 +52,16 @@ def test_chunked_windows_equal_series_windows(spark):
         assert (g.prior_sd is None and r.sd is None) or abs(g.prior_sd - r.sd) < 1e-9
 
 
+def test_sparse_series_get_few_context_rows(spark):
+    from sensorlake.operators.series import with_preceding_context
+
+    # One reading a day for a year.
+    rows = [("a", dt.datetime(2026, 1, 1) + dt.timedelta(days=i), float(i)) for i in range(365)]
+    both = with_preceding_context(spark.createDataFrame(rows, "s string, t timestamp_ntz, v double"), ["s"], "t", 8)
+    assert both.where("not _is_context").count() == 365
+    assert both.where("_is_context").count() == 11 * 8
+
+
 def test_previous_value_with_tied_times_equals_lag(spark):
     from sensorlake.operators.series import previous_value
 
