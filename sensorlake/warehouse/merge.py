@@ -42,7 +42,9 @@ def merge_corrections(warehouse: Warehouse, clean: DataFrame) -> MergeResult:
     version = warehouse.version()
     stored_time = format_stored_time("date_time").alias("date_time")
     latest = clean.groupBy("station_id", "parameter", stored_time).agg(F.max_by("value", "ingest_seq").alias("new_value"))
-    months = [r[0] for r in clean.select(month_of(format_stored_time("date_time"))).distinct().collect()]
+    # Used twice: for its months and for the merge.
+    latest = warehouse.stage(latest, "latest")
+    months = [r[0] for r in latest.select(month_of("date_time")).distinct().collect()]
     same = [F.col(f"l.{c}").eqNullSafe(F.col(f"s.{c}")) for c in FACT_KEY]
     merged = latest.alias("l").join(warehouse.read_facts(months).alias("s"), same[0] & same[1] & same[2], "full").select(
         "id", *[F.coalesce(f"l.{c}", f"s.{c}").alias(c) for c in FACT_KEY], "value", "new_value",

@@ -183,3 +183,21 @@ def test_repairing_a_repaired_dimension_changes_nothing(spark):
     assert {tuple(r) for r in once.collect()} == {("a_1", "B", 2, 1), ("a_2", "Upper", 2, 0), ("a_3", "Own", 2, 0), ("a_4", "New", 0, 1)}
     twice = repaired_stations(once.select("station_id", "station_name"), rows, feed)
     assert {tuple(r)[:2] for r in twice.collect()} == {tuple(r)[:2] for r in once.collect()}
+
+
+def test_a_merge_computes_the_readings_once(spark, tmp_path):
+    from sensorlake.warehouse.merge import merge_corrections
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    columns = "ingest_seq long, station_id string, parameter string, value double"
+    rows = [(i, "s", "ph", float(i)) for i in range(20)]
+    clean = spark.createDataFrame(rows, columns).mapInPandas(counted, columns)
+    clean = clean.withColumn("date_time", F.lit("2026-05-03 10:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.col("ingest_seq").cast("int")))
+    assert merge_corrections(Warehouse(spark, str(tmp_path / "wh")), clean).inserted == 20
+    assert seen.value == 20
