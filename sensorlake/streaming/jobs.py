@@ -24,7 +24,7 @@ from sensorlake import schemas
 from sensorlake.functions import ntz_to_epoch_micros
 from sensorlake.operators import all_clean_readings, type_readings
 from sensorlake.operators.dedup import RAW_KEY
-from sensorlake.streaming.tables import BatchTable, VersionedTable
+from sensorlake.streaming.tables import BatchTable, SeenKeys, VersionedTable
 from sensorlake.warehouse import Warehouse, append_new_facts
 
 LATEST_SCHEMA = T.StructType(
@@ -75,26 +75,22 @@ def first_arrivals(
 ) -> DataFrame:
     """Each raw key's first-arrived row (lowest ``ingest_seq``), emitted once.
 
-    Files must land in ``ingest_seq`` order.  The keys seen so far, with their
-    first rows, are kept in Spark's state store, so a micro-batch neither reads
-    the sink nor grows with it.  Each stream remembers its own keys: two streams
-    into one sink may both pass on a key that both receive.
+    Files must land in ``ingest_seq`` order.  The keys passed on so far are kept
+    beside the checkpoint, by the month they name, so a micro-batch reads only
+    the keys of its own months and never the sink.  Each stream remembers its
+    own keys: two streams into one sink may both pass on a key that both receive.
     """
     sink = BatchTable(spark, out_dir, schemas.LANDED_READINGS)
-    # All rows of a micro-batch carry its time, which its checkpoint keeps for
-    # a retry: a key is new when no earlier batch has contributed to it.
-    rows = read_landing(spark, landing_dir, max_files_per_trigger).withColumn("batch_time", F.current_timestamp())
-    row = F.struct(*schemas.LANDED_READINGS.fieldNames())
-    seen = rows.groupBy(*RAW_KEY).agg(
-        F.min_by(row, "ingest_seq").alias("first"), F.min("batch_time").alias("first_time"), F.max("batch_time").alias("last_time")
-    )
+    seen = SeenKeys(spark, f"{checkpoint_dir}/seen_keys", schemas.LANDED_READINGS, RAW_KEY, "date_time")
 
     def process(batch: DataFrame, epoch: int) -> None:
         tag = _batch_tag(spark, checkpoint_dir, epoch)
         if not sink.has_batch(tag):
-            sink.append(batch.where("first_time = last_time").select("first.*"), tag)
+            sink.append(seen.first_unseen(batch, "ingest_seq"), tag)
+        # A stop between the two writes leaves the keys to the retry.
+        seen.add(sink.read_batch(tag), epoch)
 
-    _run(seen.writeStream.outputMode("update").foreachBatch(process), checkpoint_dir)
+    _run(read_landing(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(process), checkpoint_dir)
     return sink.read()
 
 

@@ -4,14 +4,17 @@ Landed rows are made up for the tests.
 """
 
 import os
+import re
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.operators import keep_first_arrival
+from sensorlake.operators.dedup import RAW_KEY
 from sensorlake.streaming import first_arrivals, landed_to_facts, latest_per_series
-from sensorlake.streaming.tables import BatchTable
+from sensorlake.streaming.tables import BatchTable, SeenKeys
 from sensorlake.warehouse import Warehouse
 
 
@@ -63,6 +66,31 @@ def test_seen_keys_are_not_looked_up_in_the_sink(spark, monkeypatch):
     assert len(reads) == 1  # the result, after the last micro-batch
 
 
+def test_seen_keys_of_other_months_are_not_read(spark, tmp_path):
+    seen = SeenKeys(spark, str(tmp_path / "seen"), schemas.LANDED_READINGS, RAW_KEY, "date_time")
+    rows = landed(spark)
+    june = rows.withColumn("date_time", F.regexp_replace("date_time", "-05-", "-06-"))
+    seen.add(rows, 0)
+    seen.add(june, 1)
+    seen.add(june.limit(0), 2)
+    new = june.withColumn("station_id", F.lit("new"))
+    found = seen.first_unseen(june.unionByName(new), "ingest_seq")
+    assert sorted(r.ingest_seq for r in found.collect()) == sorted(r.ingest_seq for r in keep_first_arrival(new).collect())
+    assert re.search(r"PartitionFilters: \[[^]]*months", found._jdf.queryExecution().toString())
+
+
+def test_first_arrivals_after_a_stop_between_rows_and_keys(spark, monkeypatch):
+    def job(landing, base):
+        with monkeypatch.context() as m:
+            m.setattr(SeenKeys, "add", lambda *_: 1 / 0)
+            with pytest.raises(Exception):
+                first_arrivals(spark, landing, f"{base}/out", f"{base}/ck")
+        return first_arrivals(spark, landing, f"{base}/out", f"{base}/ck")
+
+    got = sorted(r.ingest_seq for r in run_split(spark, job, 2, 0).collect())
+    assert got == sorted(r.ingest_seq for r in keep_first_arrival(landed(spark)).collect())
+
+
 def test_latest_per_series_prefers_newest_then_later_arrival(spark):
     def job(landing, base):
         return latest_per_series(spark, landing, f"{base}/out", f"{base}/ck", max_files_per_trigger=1)
