@@ -75,9 +75,18 @@ def compact_facts(warehouse: Warehouse, small: int = SMALL_FILE) -> list[str]:
     """Rewrite the months whose facts lie in several files smaller than ``small`` bytes.
 
     Returns these months.  A table attached from elsewhere is moved into the
-    months, too.  Each rewritten month has one file, or files of about twice the
-    small size, sorted by key.
+    months, too.  A rewritten month has files of a quarter more than the small
+    size and one file for the rest, sorted by key, so that no task sorts more
+    than one such file, however large the month.
     """
+    changed = again = _compact_once(warehouse, small)
+    for _ in range(2):
+        # Sorted rows may take less room than expected; now their size is known.
+        again = again and _compact_once(warehouse, small)
+    return changed
+
+
+def _compact_once(warehouse: Warehouse, small: int) -> list[str]:
     version = warehouse.version()
     paths = [f["path"] for f in version["folders"]]
     if not paths:
@@ -92,9 +101,10 @@ def compact_facts(warehouse: Warehouse, small: int = SMALL_FILE) -> list[str]:
     if not crowded and not attached:
         return []
     facts = warehouse.read_facts(None if attached else crowded)
-    row_bytes = sum(r["size"] for r in sizes) / max(1, sum(r["rows"] for r in sizes))
+    old = [r for r in sizes if attached or r["folder"] in crowded]
+    row_bytes = sum(r["size"] for r in old) / max(1, sum(r["rows"] for r in old))
     counts = facts.groupBy(month_of("date_time").alias("month")).count().collect()
-    wanted = {r["month"]: max(1, int(r["count"] * row_bytes / (2 * small))) for r in counts}
+    wanted = {r["month"]: r["count"] * row_bytes / (1.25 * small) for r in counts}
     folders = warehouse.write_folders(facts, files=wanted)
     version["folders"] = [f for f in version["folders"] if not attached and f["month"] not in crowded] + folders
     warehouse.publish(version)

@@ -22,6 +22,7 @@ that still use them.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -156,19 +157,24 @@ class Warehouse:
             rest = rest.where(inside | F.col("date_time").isNull() if None in months else inside)
         return facts.unionByName(rest) if by_month else rest
 
-    def write_folders(self, df: DataFrame, within: str | None = None, files: dict[str | None, int] | None = None) -> list[dict]:
+    def write_folders(self, df: DataFrame, within: str | None = None, files: dict[str | None, float] | None = None) -> list[dict]:
         """Write fact rows as a new batch that no version names yet; returns its month folders.
 
         ``within`` names a column whose values get folders of their own.
-        ``files`` gives the number of files of each month.
+        ``files`` gives the number of files of each month; with 2.5, the third
+        file gets half as many rows as the others.
         """
         number = 1 + max((_number(b) for b in self.folders.children(self.measurements_dir)), default=0)
         path = f"{self.measurements_dir}/b{number:09d}"
         levels = [within, "month"] if within else ["month"]
         out = df.select(*schemas.MEASUREMENTS.fieldNames(), *levels[:-1], month_of("date_time").alias("month"))
         if files:
-            share = F.coalesce(*[F.when(F.col("month").eqNullSafe(F.lit(m)), F.pmod(F.xxhash64("id"), F.lit(n))) for m, n in files.items()])
-            out = out.repartition(sum(files.values()), "month", share).sortWithinPartitions("month", "station_id", "parameter", "date_time")
+            part, file_no, total = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20), [], 0
+            for m, n in files.items():
+                file_no.append(F.when(F.col("month").eqNullSafe(F.lit(m)), F.floor(part * n) + total))
+                total += max(1, math.ceil(n))
+            # One task per file: hashing the months could deal several files to one task.
+            out = out.repartitionById(total, F.coalesce(*file_no).cast("int")).sortWithinPartitions("month", "station_id", "parameter", "date_time")
         else:
             # Few files per month, however many tasks made the rows; large months are split.
             out = out.hint("rebalance", *levels)

@@ -11,6 +11,7 @@ from sensorlake.operators.asof import join_in_force, validity_periods
 from sensorlake.plans.upkeep import repaired_stations
 from sensorlake.warehouse import Warehouse, insert_new_facts
 from sensorlake.warehouse.merge import compact_facts, merge_corrections
+from sensorlake.warehouse.store import month_of
 
 MONTHS = ["2026-01", "2026-02", "2026-03"]
 
@@ -132,6 +133,25 @@ def test_large_months_are_split(spark, tmp_path):
     assert len(MONTHS) < len(files) < 60
 
 
+def test_no_file_of_a_large_month_is_much_above_the_small_size(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.init()
+    for month, n in (("2026-01", 30000), ("2026-02", 18000), ("2026-03", 200)):
+        rows = spark.range(n).select(
+            F.col("id"), F.format_string("s%d", F.col("id") % 7).alias("station_id"), F.lit("ph").alias("parameter"),
+            F.format_string(month + "-%02d 06:%02d:00", F.col("id") % 28 + 1, F.col("id") % 60).alias("date_time"), F.rand(1).alias("value"),
+        )
+        for part in rows.randomSplit([1.0] * 3, 1):
+            wh.write_batch(part)
+    small = 100_000
+    compact_facts(wh, small)
+    assert wh.read_facts().count() == 48200
+    sizes = wh.read_facts().groupBy(month_of("date_time").alias("month"), "_metadata.file_path", "_metadata.file_size").count().collect()
+    assert max(r["file_size"] for r in sizes) < 1.5 * small
+    for month in MONTHS:
+        assert sum(r["file_size"] < small for r in sizes if r["month"] == month) <= 1
+
+
 def test_second_writer_fails_instead_of_losing_rows(spark, tmp_path):
     wh = stored(spark, tmp_path / "wh", batches=1)
     stale = wh.version()
