@@ -11,7 +11,7 @@ def normalize_text(col: Column | str) -> Column:
     Applying it twice equals applying it once.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.translate(c, " ", "_"))
+    return F.lower(F.replace(c, F.lit(" "), F.lit("_")))
 
 
 def station_key(col: Column | str) -> Column:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 READING_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})[Tt ](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)([Zz]|[+-]\d{2}:\d{2})?\z"
 )
+# The usual layout, which a cast reads as it stands.
+PLAIN_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}\z"
 
 
 def _col(col: Column | str) -> Column:
@@ -26,7 +28,8 @@ def parse_reading_time(col: Column | str) -> Column:
 
     One regular-expression test checks the layout; the offset is then cut
     off by position (the layout is known) and the wall clock cast, which
-    rejects impossible dates such as 30 February.
+    rejects impossible dates such as 30 February.  Times without fraction and
+    offset, nearly all, skip the cutting, which costs more than the rest.
     """
     c = _col(col)
     n = F.length(c)
@@ -36,7 +39,8 @@ def parse_reading_time(col: Column | str) -> Column:
         .otherwise(F.lit(0))
     )
     wall = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, F.lit(12), n - 11 - offset_len))
-    return F.when(c.rlike(READING_TIME_PATTERN), wall.try_cast("timestamp_ntz"))
+    plain = F.when(c.rlike(PLAIN_TIME_PATTERN), c.try_cast("timestamp_ntz"))
+    return plain.when(c.rlike(READING_TIME_PATTERN), wall.try_cast("timestamp_ntz"))
 
 
 def _second_micros(ts: Column) -> Column:

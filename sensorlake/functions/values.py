@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
-# Characters a decimal number may contain.  Text made only of these is a
+# Text made only of the characters that a decimal number may contain.  It is a
 # decimal exactly when Java's double parser accepts it (no suffix, hex,
 # Infinity or NaN forms can be spelled with them).
-DECIMAL_CHARS = "0123456789+-.eE"
+DECIMAL_CHARS = r"^[0-9+\-.eE]+\z"
 WHITE_SPACE = " \t\n\r\f\u000b"
 
 
@@ -25,7 +25,7 @@ def _trimmed(col: Column | str) -> Column:
 
 
 def _only_decimal_chars(t: Column) -> Column:
-    return (F.length(t) > 0) & (F.translate(t, DECIMAL_CHARS, "") == "")
+    return t.rlike(DECIMAL_CHARS)
 
 
 def _decimal(t: Column) -> Column:

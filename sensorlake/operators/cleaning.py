@@ -30,7 +30,7 @@ from sensorlake.functions import (
     parse_reading_time,
     parse_strict_value,
 )
-from sensorlake.operators.dedup import keep_last_arrival
+from sensorlake.operators.dedup import FACT_HASH, RAW_KEY, dealt_by_fact, keep_last_arrival
 from sensorlake.operators.ranking import latest_per_group
 from sensorlake.operators.validation import normalize_column_names
 
@@ -75,6 +75,13 @@ def type_readings(df: DataFrame, strict: bool = False, carry: Sequence[str] = ()
     )
 
 
+def _raw_rows(raw: DataFrame) -> DataFrame:
+    raw = normalize_column_names(raw)
+    if missing := [c for c in RAW_COLUMNS if c not in raw.columns]:
+        raise ValueError(f"missing required columns: {missing}")
+    return raw.select(*RAW_COLUMNS)
+
+
 def clean_readings(
     raw: DataFrame,
     *,
@@ -88,10 +95,7 @@ def clean_readings(
     Headers may be spelled ``Station ID`` and the like; a missing column
     fails before any row is read.
     """
-    raw = normalize_column_names(raw)
-    if missing := [c for c in RAW_COLUMNS if c not in raw.columns]:
-        raise ValueError(f"missing required columns: {missing}")
-    rows = raw.select(*RAW_COLUMNS)
+    rows = _raw_rows(raw)
     if parameters is not None:
         rows = select_parameters(rows, parameters)
     typed = type_readings(keep_last_arrival(rows), strict=strict)
@@ -103,3 +107,9 @@ def clean_readings(
 def all_clean_readings(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Every clean row: the chain without the per-series cut."""
     return clean_readings(raw, strict=strict, per_series_limit=None)
+
+
+def clean_readings_to_load(raw: DataFrame) -> DataFrame:
+    """:func:`all_clean_readings`, lying as a load into the fact table needs them, with ``FACT_HASH``."""
+    rows = keep_last_arrival(dealt_by_fact(_raw_rows(raw)), key=(FACT_HASH, *RAW_KEY))
+    return type_readings(rows, carry=(FACT_HASH,))

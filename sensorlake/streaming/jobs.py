@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 from sensorlake import schemas
 from sensorlake.functions import ntz_to_epoch_micros
-from sensorlake.operators import all_clean_readings, type_readings
+from sensorlake.operators import type_readings
+from sensorlake.operators.cleaning import RAW_COLUMNS, clean_readings_to_load
 from sensorlake.operators.dedup import RAW_KEY
 from sensorlake.streaming.tables import BatchTable, SeenKeys, VersionedTable
 from sensorlake.warehouse import Warehouse, append_new_facts
@@ -183,7 +184,9 @@ def landed_to_facts(
     def process(batch: DataFrame, epoch: int) -> None:
         tag = (_stream_id(spark, checkpoint_dir), epoch)
         if not warehouse.has_batch(tag):
-            append_new_facts(warehouse, all_clean_readings(batch), tag)
+            append_new_facts(warehouse, clean_readings_to_load(batch), tag)
 
-    _run(read_landing(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(process), checkpoint_dir)
+    # A micro-batch reads every column of its stream.
+    landed = read_landing(spark, landing_dir, max_files_per_trigger).select(*RAW_COLUMNS)
+    _run(landed.writeStream.foreachBatch(process), checkpoint_dir)
     return warehouse.read_facts()

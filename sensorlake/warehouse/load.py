@@ -24,8 +24,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.config import work_root
+from sensorlake.config import work_root, written
 from sensorlake.functions import format_stored_time, normalize_text
+from sensorlake.operators.dedup import FACT_HASH, fact_hash
 from sensorlake.operators.ranking import dense_positions_counted, stored_order
 from sensorlake.warehouse.store import Warehouse, month_of
 
@@ -60,7 +61,9 @@ def first_per_key(offered: DataFrame, leading: Sequence[Column] = ()) -> DataFra
     rows before that (e.g. the landing day of a replay).
     """
     keyed = offered.withColumn("stored_time", format_stored_time("date_time"))
-    w = Window.partitionBy("station_id", "parameter", "stored_time").orderBy(
+    if FACT_HASH not in offered.columns:
+        keyed = keyed.withColumn(FACT_HASH, fact_hash("station_id", "parameter", "stored_time")).repartition(FACT_HASH)
+    w = Window.partitionBy(FACT_HASH, "station_id", "parameter", "stored_time").orderBy(
         *leading, F.col("date_time").desc(), F.col("ingest_seq").asc()
     )
     return keyed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
@@ -72,8 +75,11 @@ def _not_stored(candidates: DataFrame, existing: DataFrame | Warehouse) -> DataF
         months = [r[0] for r in candidates.select(month_of("stored_time")).distinct().collect()]
         existing = existing.read_facts(months)
     return candidates.alias("c").join(
-        existing.select(*FACT_KEY).alias("e"),
-        _null_safe("c", "e", ("station_id", "parameter")) & F.col("c.stored_time").eqNullSafe(F.col("e.date_time")),
+        existing.select(*FACT_KEY, fact_hash(*FACT_KEY).alias(FACT_HASH)).alias("e"),
+        # The number comes first, so that sorting seldom compares texts.
+        (F.col(f"c.{FACT_HASH}") == F.col(f"e.{FACT_HASH}"))
+        & _null_safe("c", "e", ("station_id", "parameter"))
+        & F.col("c.stored_time").eqNullSafe(F.col("e.date_time")),
         "left_anti",
     )
 
@@ -100,7 +106,8 @@ def insert_new_facts(
     if id_start is None:
         stored = existing.max_fact_id() if isinstance(existing, Warehouse) else existing.agg(F.max("id")).first()[0]
         id_start = (stored or 0) + 1
-    new = _not_stored(candidates, existing)
+    # Numbering reads its rows twice, first for their ranges.
+    new = written(_not_stored(candidates, existing), "new-facts")
     numbered, n = dense_positions_counted(new, [*leading, *stored_order()], name="id", start=id_start)
     candidates.unpersist()
     rows = numbered.select(

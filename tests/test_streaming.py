@@ -11,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.operators import keep_first_arrival
+from sensorlake.operators import all_clean_readings, keep_first_arrival
+from sensorlake.operators.cleaning import clean_readings_to_load
 from sensorlake.operators.dedup import RAW_KEY
 from sensorlake.streaming import first_arrivals, landed_to_facts, latest_per_series
 from sensorlake.streaming.tables import BatchTable, SeenKeys
 from sensorlake.warehouse import Warehouse
+from sensorlake.warehouse.load import first_per_key
 
 
 def landed(spark):
@@ -110,3 +112,15 @@ def test_landed_to_facts_restart_does_not_duplicate(spark):
     keys = [(r.station_id, r.parameter, r.date_time) for r in out.collect()]
     assert len(keys) == len(set(keys))
     assert sorted(r.id for r in out.collect()) == list(range(1, len(keys) + 1))
+
+
+def test_readings_to_load_are_shuffled_once(spark):
+    rows = landed(spark)
+    # Another spelling of the same facts, and times that differ in the fraction only.
+    other = rows.select(*[F.col(c) + 60 if c == "ingest_seq" else F.lower(c).alias(c) if c == "parameter" else F.concat(c, F.lit(".5Z")).alias(c) if c == "date_time" else F.col(c) for c in rows.columns])
+    rows = rows.unionByName(other.toDF(*rows.columns))
+    found = first_per_key(clean_readings_to_load(rows))
+    expected = first_per_key(all_clean_readings(rows))
+    assert sorted(r.ingest_seq for r in found.collect()) == sorted(r.ingest_seq for r in expected.collect())
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Window [") == 2
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
